@@ -17,7 +17,9 @@ from curbside.schema import HEATMAP_DESCRIPTIONS, HEATMAP_ROUTES, REPORT_YEARS
 from curbside.sources.citations import read_citations, read_report, write_report
 from curbside.workspace import shared_dir
 
-SERIES_ORDER = [F.desc("value"), F.asc_nulls_last("label")]
+def series_order():
+    """File order of a chart series: value descending, then label (NULLs last)."""
+    return [F.desc("value"), F.asc_nulls_last("label")]
 
 
 def _series_back(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +33,7 @@ def _cells_back(spark: SparkSession, path: str) -> DataFrame:
 def route_ticket_report(spark: SparkSession, csv_path: str, out_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` routes by tickets -> ``out_dir`` (label, value in rank order); returns the file's rows."""
     report = topk.top_routes(read_citations(spark, csv_path), k)
-    write_report(report, out_dir, SERIES_ORDER)
+    write_report(report, out_dir, series_order())
     return _series_back(spark, out_dir)
 
 
@@ -148,7 +150,7 @@ def reports_from_cube(cube: DataFrame, years: Sequence[int] = REPORT_YEARS) -> d
     )
     fines = grand.select("total_fine", millions("total_fine", 1).alias("millions"))
     return {
-        "top_routes": (top_routes, SERIES_ORDER),
+        "top_routes": (top_routes, series_order()),
         "violation_heatmap": (heat, ["rowid", "columnid"]),
         "top_make_colors": (make_colors, ["_rank"]),
         "total_tickets": (totals, []),

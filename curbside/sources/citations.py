@@ -30,6 +30,8 @@ def read_citations(spark: SparkSession, path: str, sep: str = ",", multi_line: b
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -45,6 +47,8 @@ def write_citations_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -67,6 +71,8 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] | No
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
