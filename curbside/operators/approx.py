@@ -49,6 +49,7 @@ def route_heavy_hitters(df: DataFrame, share: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("tickets")
     )
     total = counted.agg(F.sum("tickets")).scalar()
-    return counted.filter(
-        F.col("route").isNotNull() & (F.col("tickets") >= F.lit(share) * total)
-    ).select("route", "tickets")
+    # The NULL-route test reads the count, so it is not pushed below the
+    # aggregate and both branches keep one identical, reusable shuffle.
+    reported = F.when(F.col("route").isNotNull(), F.col("tickets"))
+    return counted.filter(reported >= F.lit(share) * total).select("route", "tickets")
