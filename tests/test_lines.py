@@ -106,3 +106,17 @@ def test_token_windows(spark):
     got = by_end(windows.window_token_counts(rows).filter(F.col("window_end") == F.timestamp_seconds(F.lit(2))).collect(),
                  lambda r: (r.token, r.occurrences))
     assert got == {2: [("", 3), ("a", 4), ("b", 2)]}
+
+
+def test_shaping_helpers(spark, valid):
+    from curbside.operators.shaping import explode_tokens, to_messages, with_millions
+
+    counts = windows.window_count_by_code(valid)
+    msgs = sorted(r.value for r in to_messages(counts, "real3", "tickets", key="violation_code").filter("window_end = timestamp_seconds(12)").collect())
+    assert msgs == ["(A,1)", "(B,2)"]
+    bare = {r.value for r in to_messages(windows.window_line_count(valid), "real1", "tickets").collect()}
+    assert bare == {"1", "3"}
+    df = spark.createDataFrame([(1234500,)], "n long")
+    assert with_millions(df, "n", "m").first().m == 1.235
+    assert with_millions(df, "n", "m", truncate=True).first().m == 1.0
+    assert explode_tokens(valid, ",").count() == 17 + 17 + 17 + 19
