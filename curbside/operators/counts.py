@@ -118,3 +118,20 @@ def citation_summary(df: DataFrame, column: str = "fine_amount") -> DataFrame:
         "total_fine",
         millions("total_fine", 1).alias("fine_millions"),
     )
+
+
+def tickets_by_issue_hour(df: DataFrame, column: str = "issue_time") -> DataFrame:
+    """Rows per hour of day from the ``HHMM`` issue time text ('839' is 08:39).
+
+    Times that are not 1 to 4 ASCII digits, or whose hour or minute is out of
+    range, have no hour and are left out.
+    """
+    t = F.col(column)
+    value = F.when(t.rlike(r"^[0-9]{1,4}\z"), t.cast("int"))
+    hour, minute = (value / 100).cast("int"), value % 100
+    return (
+        df.select(F.when((hour < 24) & (minute < 60), hour).alias("hour"))
+        .filter(F.col("hour").isNotNull())
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("tickets"))
+    )

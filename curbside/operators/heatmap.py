@@ -77,3 +77,20 @@ def computed_violation_heatmap(df: DataFrame, routes: int = 4, descriptions: int
         .join(F.broadcast(top_cols), "columnid", "left_semi")
         .select("rowid", "columnid", "value")
     )
+
+
+def heatmap_pivot(
+    df: DataFrame,
+    routes: Sequence[str] = HEATMAP_ROUTES,
+    descriptions: Sequence[str] = HEATMAP_DESCRIPTIONS,
+) -> DataFrame:
+    """The heat map as a wide table: one row per chosen route, one column per description.
+
+    Column names are the descriptions in snake_case; a pair that never occurs
+    is NULL, a pair whose rows all lack a ticket is 0.
+    """
+    from curbside.sources.citations import snake_case
+
+    chosen = filter_values(df, route=routes, violation_description=descriptions)
+    wide = chosen.groupBy("route").pivot("violation_description", list(descriptions)).agg(F.count("ticket_number"))
+    return wide.select("route", *[F.col(f"`{d}`").alias(snake_case(d)) for d in descriptions])

@@ -62,3 +62,33 @@ def null_profile(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(blank, F.col("_n"))), F.lit(0)).cast("long").alias("blank_values"),
         F.count("value").alias("distinct_values"),
     )
+
+
+def fine_mismatch_audit(df: DataFrame) -> DataFrame:
+    """Rows whose numeric fine differs from the usual fine of their violation code.
+
+    The usual fine of a code is its most frequent numeric fine (ties: the
+    smaller amount).  Counting (code, fine) pairs first keeps every window
+    partition to the distinct fines of one code; the per-code table is joined
+    back, broadcast only when its row count is small.
+    """
+    from pyspark.sql import Window
+
+    from curbside.functions.fines import numeric_fine
+    from curbside.operators.sizing import broadcast_if_small
+
+    priced = df.withColumn("fine", numeric_fine("fine_amount")).filter(
+        F.col("violation_code").isNotNull() & F.col("fine").isNotNull()
+    )
+    pairs = priced.groupBy("violation_code", "fine").agg(F.count(F.lit(1)).alias("_n"))
+    first = Window.partitionBy("violation_code").orderBy(F.desc("_n"), F.asc("fine"))
+    usual = (
+        pairs.withColumn("_r", F.row_number().over(first))
+        .filter(F.col("_r") == 1)
+        .select("violation_code", F.col("fine").alias("usual_fine"))
+    )
+    return (
+        priced.join(broadcast_if_small(usual), "violation_code")
+        .filter(F.col("fine") != F.col("usual_fine"))
+        .select("ticket_number", "violation_code", "fine_amount", "fine", "usual_fine")
+    )

@@ -161,3 +161,13 @@ def metric_messages(metrics: DataFrame, threshold: int = 50, topics: dict[str, s
 def live_metric_messages(lines: DataFrame, threshold: int = 50, topics: dict[str, str] | None = None, **window) -> DataFrame:
     """The live metric messages of ``lines`` (batch, or stream with a watermark)."""
     return metric_messages(metric_partials(lines, **window), threshold, topics)
+
+
+def plate_state_share(lines: DataFrame, home_state: str = "CA", **window) -> DataFrame:
+    """Per window: valid lines, lines whose plate state is not ``home_state``, and their share."""
+    valid = parsed(lines).filter("is_valid")
+    away = F.coalesce(F.col("plate_state") != F.lit(home_state), F.lit(True))
+    counts = windowed(
+        valid, [], [F.count(F.lit(1)).alias("lines"), F.count_if(away).alias("out_of_state")], **window
+    )
+    return counts.withColumn("share", F.col("out_of_state") / F.col("lines"))

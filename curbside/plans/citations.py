@@ -138,3 +138,15 @@ def approx_route_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.citation_summary(citations(spark, data_dir))
+
+
+def tickets_by_issue_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.tickets_by_issue_hour(citations(spark, data_dir))
+
+
+def fine_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fine_mismatch_audit(citations(spark, data_dir))
+
+
+def route_heatmap_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heatmap.heatmap_pivot(citations(spark, data_dir))

@@ -140,3 +140,7 @@ def running_tickets_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = batch_schema(state.running_code_counts(stream))
     state.run_running_counts(stream, f"{work}/counts", f"{work}/checkpoint")
     return state.read_running_counts(spark, f"{work}/counts", schema)
+
+
+def plate_state_share_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.plate_state_share(citation_lines(spark, data_dir), "CA")
