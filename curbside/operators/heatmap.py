@@ -12,6 +12,7 @@ from curbside.operators.filters import filter_values
 from curbside.operators.sizing import broadcast_if_small
 from curbside.operators.topk import rank_order
 from curbside.schema import HEATMAP_DESCRIPTIONS, HEATMAP_ROUTES
+from curbside.workspace import shared_dir
 
 
 def violation_heatmap(
@@ -51,11 +52,13 @@ def select_heatmap_cells(df: DataFrame, pairs: DataFrame) -> DataFrame:
 def computed_violation_heatmap(df: DataFrame, routes: int = 4, descriptions: int = 5) -> DataFrame:
     """Heat map of the busiest non-NULL routes against the commonest non-NULL descriptions.
 
-    One aggregation gives all cells; the top lists are derived from the cells
-    (the shuffle is reused), and are at most ``routes`` and ``descriptions``
+    One aggregation gives all cells (one row per distinct pair), checkpointed
+    to the shared folder so the citations are scanned once; the top lists are
+    derived from the cells and are at most ``routes`` and ``descriptions``
     rows, so broadcasting them is bounded.
     """
-    cells = route_violation_counts(df)
+    shared_dir(df.sparkSession)
+    cells = route_violation_counts(df).checkpoint(eager=True)
     top_rows = (
         cells.filter(F.col("rowid").isNotNull())
         .groupBy("rowid")
@@ -73,8 +76,8 @@ def computed_violation_heatmap(df: DataFrame, routes: int = 4, descriptions: int
         .select("columnid")
     )
     return (
-        cells.join(F.broadcast(top_rows), "rowid", "left_semi")
-        .join(F.broadcast(top_cols), "columnid", "left_semi")
+        cells.join(F.broadcast(top_rows), "rowid")
+        .join(F.broadcast(top_cols), "columnid")
         .select("rowid", "columnid", "value")
     )
 

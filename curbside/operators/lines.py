@@ -77,8 +77,16 @@ def late_lines(lines: DataFrame, allowance_seconds: float = 2.0, block: int = 1_
     small per-block table, and only the rows of one block are ordered together.
     Batch only (it orders by offset).
     """
-    msgs = lines.select(*MESSAGE_ID, "ts").dropDuplicates(MESSAGE_ID)
-    msgs = msgs.withColumn("_block", F.floor(F.col("kafka_offset") / F.lit(block)))
+    # Keys made non-nullable so both branches below plan identically and the
+    # one hash exchange on (partition, block) is reused.  That exchange serves
+    # the dedup, the in-block window and the join back.
+    block_of = F.coalesce(F.floor(F.col("kafka_offset") / F.lit(block)), F.lit(-1))
+    msgs = (
+        lines.select(F.coalesce("kafka_partition", F.lit(-1)).alias("kafka_partition"), "kafka_offset", "ts")
+        .withColumn("_block", block_of)
+        .repartition("kafka_partition", "_block")
+        .dropDuplicates(["kafka_partition", "_block", "kafka_offset"])
+    )
     block_max = msgs.groupBy("kafka_partition", "_block").agg(F.max("ts").alias("_block_max"))
     earlier_blocks = Window.partitionBy("kafka_partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select(
