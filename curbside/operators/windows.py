@@ -19,6 +19,26 @@ from curbside.functions.tokens import split_tokens
 from curbside.schema import METRIC_TOPICS, WINDOW_SIZE, WINDOW_SLIDE
 
 
+_UNIT_MICROS = {
+    "microsecond": 1,
+    "millisecond": 1_000,
+    "second": 1_000_000,
+    "minute": 60_000_000,
+    "hour": 3_600_000_000,
+    "day": 86_400_000_000,
+}
+
+
+def duration_micros(text: str) -> int:
+    """'10 seconds' -> 10_000_000 (one number and one unit)."""
+    number, unit = text.split()
+    return int(float(number) * _UNIT_MICROS[unit.lower().rstrip("s")])
+
+
+def _merge(kind: str, name: str) -> Column:
+    return {"sum": F.sum, "max": F.max, "min": F.min}[kind](name).alias(name)
+
+
 def windowed(
     df: DataFrame,
     keys: Sequence[str | Column],
@@ -27,13 +47,36 @@ def windowed(
     slide: str = WINDOW_SLIDE,
     watermark: str | None = None,
     ts: str = "ts",
+    merges: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Group by sliding window and ``keys``; returns ``window_end, keys..., aggs...``."""
+    """Group by sliding window and ``keys``; returns ``window_end, keys..., aggs...``.
+
+    With ``merges`` (output name -> 'sum', 'max' or 'min', i.e. how two
+    partial values combine) a batch frame is aggregated per slide-long pane
+    first, and only the pane rows are copied into the ``size / slide`` windows
+    that contain them.  A key that is hot within a pane then costs one row, not
+    one per input row and window.  Streams and other aggregates use Spark's
+    sliding ``window()`` directly.
+    """
     if watermark:
         df = df.withWatermark(ts, watermark)
-    grouped = df.groupBy(F.window(ts, size, slide).alias("_w"), *keys).agg(*aggs)
-    rest = [c for c in grouped.columns if c != "_w"]
-    return grouped.select(F.col("_w.end").alias("window_end"), *rest)
+    size_us, slide_us = duration_micros(size), duration_micros(slide)
+    use_panes = merges is not None and not df.isStreaming and size_us % slide_us == 0
+    if not use_panes:
+        grouped = df.groupBy(F.window(ts, size, slide).alias("_w"), *keys).agg(*aggs)
+        rest = [c for c in grouped.columns if c != "_w"]
+        return grouped.select(F.col("_w.end").alias("window_end"), *rest)
+    panes = df.groupBy(F.window(ts, slide).alias("_p"), *keys).agg(*aggs)
+    rest = [c for c in panes.columns if c != "_p"]
+    copies = F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))
+    spread = panes.select(F.explode(copies).alias("_i"), "_p", *rest).select(
+        F.timestamp_micros(F.unix_micros(F.col("_p.end")) + F.col("_i") * F.lit(slide_us)).alias("window_end"),
+        *rest,
+    )
+    names = [c for c in rest if c in merges]
+    group_keys = [c for c in rest if c not in merges]
+    merged = spread.groupBy("window_end", *group_keys).agg(*[_merge(merges[n], n) for n in names])
+    return merged.select("window_end", *rest)
 
 
 def parsed(lines: DataFrame) -> DataFrame:
@@ -43,36 +86,40 @@ def parsed(lines: DataFrame) -> DataFrame:
 
 def window_line_count(lines: DataFrame, **window) -> DataFrame:
     """Messages per window, valid or not, repeats included."""
-    return windowed(lines, [], [F.count(F.lit(1)).alias("tickets")], **window)
+    return windowed(lines, [], [F.count(F.lit(1)).alias("tickets")], merges={"tickets": "sum"}, **window)
 
 
 def window_fines_over_threshold(lines: DataFrame, threshold: int = 50, **window) -> DataFrame:
     """Per window and violation code, the 64-bit sum of valid fines when strictly over ``threshold``."""
     valid = parsed(lines).filter("is_valid")
-    sums = windowed(valid, ["violation_code"], [F.sum(F.col("fine").cast("long")).alias("total_fine")], **window)
+    sums = windowed(
+        valid, ["violation_code"], [F.sum(F.col("fine").cast("long")).alias("total_fine")], merges={"total_fine": "sum"}, **window
+    )
     return sums.filter(F.col("total_fine") > F.lit(threshold))
 
 
 def window_count_by_code(lines: DataFrame, **window) -> DataFrame:
     valid = parsed(lines).filter("is_valid")
-    return windowed(valid, ["violation_code"], [F.count(F.lit(1)).alias("tickets")], **window)
+    return windowed(valid, ["violation_code"], [F.count(F.lit(1)).alias("tickets")], merges={"tickets": "sum"}, **window)
 
 
 def window_max_fine_by_state(lines: DataFrame, **window) -> DataFrame:
     valid = parsed(lines).filter("is_valid")
-    return windowed(valid, ["plate_state"], [F.max("fine").alias("max_fine")], **window)
+    return windowed(valid, ["plate_state"], [F.max("fine").alias("max_fine")], merges={"max_fine": "max"}, **window)
 
 
 def window_count_by_ticket(lines: DataFrame, **window) -> DataFrame:
     """Messages per window and ticket (text before the first comma), invalid lines included."""
     tickets = lines.select("ts", first_field("value").alias("ticket_number"))
-    return windowed(tickets, ["ticket_number"], [F.count(F.lit(1)).alias("occurrences")], **window)
+    return windowed(
+        tickets, ["ticket_number"], [F.count(F.lit(1)).alias("occurrences")], merges={"occurrences": "sum"}, **window
+    )
 
 
 def window_token_counts(lines: DataFrame, sep: str = ",", **window) -> DataFrame:
     """Occurrences of each ``sep``-separated token per window."""
     tokens = lines.select("ts", F.explode(split_tokens("value", sep)).alias("token"))
-    return windowed(tokens, ["token"], [F.count(F.lit(1)).alias("occurrences")], **window)
+    return windowed(tokens, ["token"], [F.count(F.lit(1)).alias("occurrences")], merges={"occurrences": "sum"}, **window)
 
 
 def window_stats_by_code(lines: DataFrame, **window) -> DataFrame:
@@ -87,6 +134,7 @@ def window_stats_by_code(lines: DataFrame, **window) -> DataFrame:
             F.min("fine").alias("min_fine"),
             F.max("fine").alias("max_fine"),
         ],
+        merges={"tickets": "sum", "total_fine": "sum", "min_fine": "min", "max_fine": "max"},
         **window,
     )
 
@@ -125,6 +173,7 @@ def metric_partials(lines: DataFrame, **window) -> DataFrame:
         rows,
         ["metric", "key"],
         [F.count(F.lit(1)).alias("n"), F.sum("fine").alias("total"), F.max("fine").alias("top")],
+        merges={"n": "sum", "total": "sum", "top": "max"},
         **window,
     )
 
@@ -168,6 +217,10 @@ def plate_state_share(lines: DataFrame, home_state: str = "CA", **window) -> Dat
     valid = parsed(lines).filter("is_valid")
     away = F.coalesce(F.col("plate_state") != F.lit(home_state), F.lit(True))
     counts = windowed(
-        valid, [], [F.count(F.lit(1)).alias("lines"), F.count_if(away).alias("out_of_state")], **window
+        valid,
+        [],
+        [F.count(F.lit(1)).alias("lines"), F.count_if(away).alias("out_of_state")],
+        merges={"lines": "sum", "out_of_state": "sum"},
+        **window,
     )
     return counts.withColumn("share", F.col("out_of_state") / F.col("lines"))

@@ -92,3 +92,18 @@ def test_latest_record_per_key_applies_updates_and_deletes(spark, scratch):
     state.run_latest_records(stream, table, ck)
     got = sorted((r.key, r.id, r.name) for r in state.read_latest_records(spark, table, schema).collect())
     assert got == [("1", 1, "a2"), ("3", 3, None)]
+
+
+def test_watermarked_append_emits_closed_windows_once(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    rows = topic_rows(spark, VALID)
+    # A valid row far in the future moves the watermark past every window above.
+    flush = topic_rows(spark, [(1000, "T0,d,,,,Z,,,,,,,,,Q,,1")], first_offset=10)
+    add_file(rows, src, "f1")
+    add_file(flush, src, "f2")
+    from curbside.streaming.runner import run_to_folder
+
+    messages = windows.live_metric_messages(stream_of(spark, src), watermark="2 seconds")
+    run_to_folder(messages, out, ck)
+    got = message_set(read_folder(spark, out, messages.schema))
+    assert got == message_set(windows.live_metric_messages(rows))
