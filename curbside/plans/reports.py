@@ -7,6 +7,7 @@ in report order, so reruns never append and chart tools read one file.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,8 +69,9 @@ def violation_heatmap_report(
     cells = heatmap.violation_heatmap(read_citations(spark, csv_path), routes, descriptions)
     shared_dir(spark)
     cells = cells.checkpoint(eager=True)
-    for path in out_dirs:
-        write_report(cells, path, ["rowid", "columnid"])
+    with ThreadPoolExecutor(max_workers=max(1, len(out_dirs))) as pool:
+        for job in [pool.submit(write_report, cells, path, ["rowid", "columnid"]) for path in out_dirs]:
+            job.result()
     return _cells_back(spark, out_dirs[0])
 
 
@@ -77,10 +79,16 @@ def citation_summary_report(spark: SparkSession, csv_path: str, out_dir: str) ->
     """Headline figures -> four folders under ``out_dir``: totals, 2015, 2017, fines."""
     shared_dir(spark)
     summary = counts.citation_summary(read_citations(spark, csv_path)).checkpoint(eager=True)
-    write_report(summary.select("tickets", "tickets_millions"), f"{out_dir}/totals")
-    write_report(summary.select("tickets_2015", "millions_2015"), f"{out_dir}/2015")
-    write_report(summary.select("tickets_2017", "millions_2017"), f"{out_dir}/2017")
-    write_report(summary.select("total_fine", "fine_millions"), f"{out_dir}/fines")
+    folders = {
+        "totals": ["tickets", "tickets_millions"],
+        "2015": ["tickets_2015", "millions_2015"],
+        "2017": ["tickets_2017", "millions_2017"],
+        "fines": ["total_fine", "fine_millions"],
+    }
+    with ThreadPoolExecutor(max_workers=len(folders)) as pool:
+        jobs = [pool.submit(write_report, summary.select(*cols), f"{out_dir}/{name}") for name, cols in folders.items()]
+        for job in jobs:
+            job.result()
     return summary
 
 
@@ -169,9 +177,15 @@ def publish_reports(citations: DataFrame, out_dir: str) -> DataFrame:
     spark = citations.sparkSession
     shared_dir(spark)
     cube = report_cube(citations).checkpoint(eager=True)
-    written = []
-    for name, (frame, order) in reports_from_cube(cube).items():
+
+    def publish(name: str, frame: DataFrame, order: list) -> tuple[str, int]:
         path = f"{out_dir}/{name}"
         write_report(frame, path, order)
-        written.append((name, read_report(spark, path).count()))
+        return name, read_report(spark, path).count()
+
+    # The six reports are small, independent jobs over the checkpointed
+    # aggregate; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        jobs = [pool.submit(publish, name, frame, order) for name, (frame, order) in reports_from_cube(cube).items()]
+        written = [job.result() for job in jobs]
     return spark.createDataFrame(written, "report STRING, rows BIGINT")
