@@ -35,6 +35,16 @@ def duration_micros(text: str) -> int:
     return int(float(number) * _UNIT_MICROS[unit.lower().rstrip("s")])
 
 
+def spread_panes(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
+    """Copy each pane row (column ``_p`` from a tumbling window) into every window containing it."""
+    rest = [c for c in panes.columns if c != "_p"]
+    copies = F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))
+    return panes.select(F.explode(copies).alias("_i"), "_p", *rest).select(
+        F.timestamp_micros(F.unix_micros(F.col("_p.end")) + F.col("_i") * F.lit(slide_us)).alias("window_end"),
+        *rest,
+    )
+
+
 def _merge(kind: str, name: str) -> Column:
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](name).alias(name)
 
@@ -68,11 +78,7 @@ def windowed(
         return grouped.select(F.col("_w.end").alias("window_end"), *rest)
     panes = df.groupBy(F.window(ts, slide).alias("_p"), *keys).agg(*aggs)
     rest = [c for c in panes.columns if c != "_p"]
-    copies = F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))
-    spread = panes.select(F.explode(copies).alias("_i"), "_p", *rest).select(
-        F.timestamp_micros(F.unix_micros(F.col("_p.end")) + F.col("_i") * F.lit(slide_us)).alias("window_end"),
-        *rest,
-    )
+    spread = spread_panes(panes, size_us, slide_us)
     names = [c for c in rest if c in merges]
     group_keys = [c for c in rest if c not in merges]
     merged = spread.groupBy("window_end", *group_keys).agg(*[_merge(merges[n], n) for n in names])
@@ -139,10 +145,29 @@ def window_stats_by_code(lines: DataFrame, **window) -> DataFrame:
     )
 
 
-def approx_window_distinct_tickets(lines: DataFrame, rsd: float = 0.01, **window) -> DataFrame:
-    """HyperLogLog++ estimate of distinct tickets per window."""
-    tickets = lines.select("ts", first_field("value").alias("ticket"))
-    return windowed(tickets, [], [F.approx_count_distinct("ticket", rsd).alias("distinct_tickets")], **window)
+def window_ticket_sketches(lines: DataFrame, lg_k: int = 12, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Per window, a mergeable HyperLogLog sketch of ticket texts (``window_end, sketch``).
+
+    One sketch is built per slide-long pane and copied into the windows that
+    contain the pane.  Sketches of disjoint inputs (micro-batches) merge with
+    :func:`merge_ticket_sketches`.
+    """
+    # The sketch skips empty strings, and '' is a ticket of its own here: a
+    # fixed prefix keeps every ticket non-empty and distinct tickets distinct.
+    tickets = lines.select("ts", F.concat(F.lit("#"), first_field("value")).alias("ticket"))
+    panes = tickets.groupBy(F.window("ts", slide).alias("_p")).agg(F.hll_sketch_agg("ticket", lg_k).alias("sketch"))
+    spread = spread_panes(panes, duration_micros(size), duration_micros(slide))
+    return merge_ticket_sketches(spread)
+
+
+def merge_ticket_sketches(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("window_end").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def approx_window_distinct_tickets(lines: DataFrame, lg_k: int = 12, **window) -> DataFrame:
+    """HyperLogLog estimate of distinct tickets per window (relative error about 1.6% at lg_k 12)."""
+    sketches = window_ticket_sketches(lines, lg_k, **window)
+    return sketches.select("window_end", F.hll_sketch_estimate("sketch").alias("distinct_tickets"))
 
 
 def tumbling_token_counts(lines: DataFrame, size: str = "2 seconds", ts: str = "arrived_at", sep: str = " ", line: str = "line") -> DataFrame:
