@@ -30,8 +30,8 @@ def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = run_dir(spark, "invalid_line_quarantine")
     clean, quarantine = ops.split_valid_invalid(citation_lines(spark, data_dir))
-    clean.write.mode("overwrite").parquet(f"{work}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{work}/quarantine")
+    clean.write.parquet(f"{work}/clean")
+    quarantine.write.parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine")
 
 

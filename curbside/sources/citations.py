@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from curbside.schema import CITATION_COLUMNS, CITATION_CSV_HEADER
+from curbside.sources.outputs import save_mode
 
 
 def snake_case(name: str) -> str:
@@ -40,10 +41,10 @@ def read_citations(spark: SparkSession, path: str, sep: str = ",", multi_line: b
 
 
 def write_citations_csv(df: DataFrame, path: str) -> None:
-    """Write citations as a header CSV folder with the published header names."""
+    """Write citations as a header CSV folder with the published header names (see :func:`write_report` on reruns)."""
     renamed = df.select([df[c].alias(h) for c, h in zip(CITATION_COLUMNS, CITATION_CSV_HEADER)])
     (
-        renamed.write.mode("overwrite")
+        renamed.write.mode(save_mode(path))
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -54,7 +55,10 @@ def write_citations_csv(df: DataFrame, path: str) -> None:
 
 
 def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None) -> None:
-    """Overwrite ``path`` with one header CSV file holding ``df``.
+    """Write ``df`` to the folder ``path`` as one header CSV file.
+
+    Rerunning a job in the same process overwrites the folders it wrote; a
+    folder left by anything else is never removed, and the write fails.
 
     Reports are small (top-k lists, heat-map cells, headline figures), so a
     single file is what chart tools expect.  When ``order_by`` is given the rows
@@ -67,7 +71,7 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] | No
         single = single.sortWithinPartitions(*order_by)
     single = single.select([c for c in df.columns if not c.startswith("_")])
     (
-        single.write.mode("overwrite")
+        single.write.mode(save_mode(path))
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

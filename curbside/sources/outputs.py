@@ -1,0 +1,38 @@
+"""Output folders: never remove a folder this process did not create.
+
+A report folder is overwritten on a rerun only when this process created it
+earlier; a folder that already exists otherwise makes the write fail instead
+of being removed.  Streaming batch folders are never rewritten: a batch whose
+folder holds a commit marker was written by an earlier attempt and is skipped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+_CREATED: set[str] = set()
+
+
+def _key(path: str) -> str:
+    return path.rstrip("/")
+
+
+def save_mode(path: str) -> str:
+    """'overwrite' for a folder this process created before, else 'errorifexists'."""
+    key = _key(path)
+    if key in _CREATED:
+        return "overwrite"
+    _CREATED.add(key)
+    return "errorifexists"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write job into ``folder`` completed (its _SUCCESS marker exists)."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

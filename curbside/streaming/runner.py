@@ -4,8 +4,9 @@ Two sink styles are used by the jobs:
 
 * ``run_to_folder`` -- Spark's exactly-once Parquet file sink (append only).
 * ``run_batches`` -- ``foreachBatch`` writing each micro-batch's result to
-  ``<table>/batch_id=<n>`` with overwrite.  A replayed batch rewrites the same
-  folder, so the table is exactly-once after a restart from the checkpoint.
+  ``<table>/batch_id=<n>``.  A batch replayed after a restart finds the commit
+  marker of its earlier write and is skipped, so the table is exactly-once
+  without removing anything.
   Jobs that must count rows however late store per-batch partial aggregates
   this way and merge them when the table is read: no state store grows with
   the stream.
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from curbside.sources.outputs import committed
+
 Trigger = dict
 
 
@@ -57,8 +60,11 @@ def run_batches(
     """Write ``per_batch(micro_batch)`` of every micro-batch to ``table/batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{table}/batch_id={batch_id}"
+        if committed(batch.sparkSession, target):
+            return
         result = per_batch(batch) if per_batch else batch
-        result.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        result.write.mode("append").parquet(target)
 
     writer = (
         stream.writeStream.outputMode(output_mode)

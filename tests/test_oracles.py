@@ -1,4 +1,4 @@
-"""Every plan that has reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Every plan that has DuckDB SQL beside it returns exactly what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
