@@ -75,13 +75,13 @@ def fine_mismatch_audit(df: DataFrame) -> DataFrame:
 
     The usual fine of a code is its most frequent numeric fine (ties: the
     smaller amount).  Counting (code, fine) pairs first keeps every window
-    partition to the distinct fines of one code; the per-code table is joined
-    back, broadcast only when its row count is small.
+    partition to the distinct fines of one code.  The per-code table is joined
+    back with a plain join: adaptive execution measures it at run time and
+    broadcasts it only when it is small, without a second scan to count it.
     """
     from pyspark.sql import Window
 
     from curbside.functions.fines import numeric_fine
-    from curbside.operators.sizing import broadcast_if_small
 
     priced = df.withColumn("fine", numeric_fine("fine_amount")).filter(
         F.col("violation_code").isNotNull() & F.col("fine").isNotNull()
@@ -94,7 +94,7 @@ def fine_mismatch_audit(df: DataFrame) -> DataFrame:
         .select("violation_code", F.col("fine").alias("usual_fine"))
     )
     return (
-        priced.join(broadcast_if_small(usual), "violation_code")
+        priced.join(usual, "violation_code")
         .filter(F.col("fine") != F.col("usual_fine"))
         .select("ticket_number", "violation_code", "fine_amount", "fine", "usual_fine")
     )

@@ -63,9 +63,14 @@ def run_metric_partials(
     dedup: bool = False,
     trigger: dict | None = None,
     wait: bool = True,
+    dedup_watermark: str | None = None,
 ):
-    """Store per-micro-batch metric partials of a line stream in ``table``."""
-    source = deduplicated(lines) if dedup else lines
+    """Store per-micro-batch metric partials of a line stream in ``table``.
+
+    With ``dedup`` repeated deliveries are dropped first; ``dedup_watermark``
+    bounds that state to the given delay (retries arrive within seconds).
+    """
+    source = deduplicated(lines, dedup_watermark) if dedup else lines
     return run_batches(source, table, checkpoint, metric_partials, trigger=trigger, wait=wait)
 
 
