@@ -135,3 +135,20 @@ def tickets_by_issue_hour(df: DataFrame, column: str = "issue_time") -> DataFram
         .groupBy("hour")
         .agg(F.count(F.lit(1)).alias("tickets"))
     )
+
+
+def fines_by_make(df: DataFrame) -> DataFrame:
+    return fines_by(df, "make")
+
+
+def agency_summary(df: DataFrame, column: str = "fine_amount") -> DataFrame:
+    """Per issuing agency: tickets, numeric fine total and distinct routes (exact).
+
+    The distinct route count is planned as a two-level aggregate, first on
+    (agency, route) and then on agency, both combined map-side.
+    """
+    return df.groupBy("agency").agg(
+        tickets(),
+        F.sum(numeric_fine(column)).alias("total_fine"),
+        F.count_distinct("route").alias("routes"),
+    )

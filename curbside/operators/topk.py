@@ -77,3 +77,16 @@ def top_per_group(df: DataFrame, group: str, key: str, k: int) -> DataFrame:
 
 def top_makes_per_route(df: DataFrame, k: int = 3) -> DataFrame:
     return top_per_group(df, "route", "make", k)
+
+
+def street_of(location: str = "location"):
+    """Street part of an address: leading house number removed, trimmed, upper case."""
+    return F.upper(F.trim(F.regexp_replace(F.col(location), r"^\s*[0-9]+[A-Za-z]?\s+", "")))
+
+
+def location_hotspots(df: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` streets with the most tickets (NULL or blank locations left out)."""
+    streets = df.select(street_of().alias("street"), "ticket_number").filter(
+        F.col("street").isNotNull() & (F.col("street") != F.lit(""))
+    )
+    return top_groups(streets, ["street"], k).select("street", "tickets")

@@ -150,3 +150,15 @@ def fine_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_heatmap_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmap.heatmap_pivot(citations(spark, data_dir))
+
+
+def fines_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.fines_by_make(citations(spark, data_dir))
+
+
+def agency_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.agency_summary(citations(spark, data_dir))
+
+
+def location_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.location_hotspots(citations(spark, data_dir), 20)
