@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.lines import MESSAGE_ID, archive_rows
-from curbside.streaming.runner import run_batches
 
 
 def event_date(ts: str = "ts"):
