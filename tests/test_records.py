@@ -125,3 +125,19 @@ def test_latest_per_key_batch(spark):
     ).selectExpr("kafka_partition", "kafka_offset", "timestamp_seconds(sec) as ts", "key", "value")
     got = [(r.key, r.id) for r in ops.current_records(ops.latest_per_key(msgs)).collect()]
     assert got == [("k", 2)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_files_to_messages_plan(spark, data_root, folder):
+    from curbside.plans.records import record_files_to_messages
+
+    data_dir = f"{data_root}/{folder}"
+    raw = [r.line for r in read_table(spark, data_dir, "record_lines").collect() if r.line != ""]
+    fields = ("id", "name", "year", "rating", "duration")
+    want = []
+    for line in raw:
+        record = dict(zip(fields, py_record(line)))
+        key = None if record["id"] is None else str(record["id"])
+        want.append((key, json.dumps({k: v for k, v in record.items() if v is not None}, sort_keys=True)))
+    got = [(r.key, json.dumps(json.loads(r.value), sort_keys=True)) for r in record_files_to_messages(spark, data_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
