@@ -107,3 +107,24 @@ def test_watermarked_append_emits_closed_windows_once(spark, scratch):
     run_to_folder(messages, out, ck)
     got = message_set(read_folder(spark, out, messages.schema))
     assert got == message_set(windows.live_metric_messages(rows))
+
+
+def test_early_updates_converge_to_final_values(spark, scratch):
+    src, table, ck = f"{scratch}/src", f"{scratch}/revisions", f"{scratch}/ck"
+    for i, part in enumerate((VALID[:2], VALID[2:3], VALID[3:])):
+        add_file(topic_rows(spark, part, first_offset=10 * i), src, f"f{i}")
+    stream = stream_of(spark, src)
+    schema = batch_schema(windows.live_metric_messages(stream))
+    metrics.run_early_updates(stream, table, ck)
+    revisions = read_folder(spark, table, schema).collect()
+    assert len({r.batch_id for r in revisions}) == 3
+
+    def ident(r):
+        key = r.value.split(",")[0] if r.value.startswith("(") else None
+        return (int(r.window_end.timestamp()), r.topic, key)
+
+    newest = {}
+    for r in sorted(revisions, key=lambda r: r.batch_id):
+        newest[ident(r)] = r.value
+    final = {ident(r): r.value for r in windows.live_metric_messages(topic_rows(spark, VALID)).collect()}
+    assert newest == final
