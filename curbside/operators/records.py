@@ -41,9 +41,9 @@ def record_line_problems(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def encode_records(records: DataFrame) -> DataFrame:
-    """Typed records -> messages ``key`` (id as text, NULL when NULL), ``value`` (compact JSON)."""
-    return records.select(F.col("id").cast("string").alias("key"), encode_json().alias("value"))
+def encode_records(records: DataFrame, key: str = "id") -> DataFrame:
+    """Typed records -> messages ``key`` (the ``key`` field as text, NULL when NULL), ``value`` (compact JSON)."""
+    return records.select(F.col(key).cast("string").alias("key"), encode_json().alias("value"))
 
 
 def decode_records(messages: DataFrame, time_column: str = "ts") -> DataFrame:

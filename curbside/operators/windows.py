@@ -109,9 +109,10 @@ def window_count_by_code(lines: DataFrame, **window) -> DataFrame:
     return windowed(valid, ["violation_code"], [F.count(F.lit(1)).alias("tickets")], merges={"tickets": "sum"}, **window)
 
 
-def window_max_fine_by_state(lines: DataFrame, **window) -> DataFrame:
+def window_max_fine_by_state(lines: DataFrame, key: str = "plate_state", **window) -> DataFrame:
+    """Per window, the largest valid fine for each value of ``key`` (a parsed field; position 5 by default)."""
     valid = parsed(lines).filter("is_valid")
-    return windowed(valid, ["plate_state"], [F.max("fine").alias("max_fine")], merges={"max_fine": "max"}, **window)
+    return windowed(valid, [key], [F.max("fine").alias("max_fine")], merges={"max_fine": "max"}, **window)
 
 
 def window_count_by_ticket(lines: DataFrame, **window) -> DataFrame:

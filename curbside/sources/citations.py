@@ -54,9 +54,14 @@ def write_citations_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None) -> None:
+def write_report(
+    df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None, single_file: bool = True
+) -> None:
     """Write ``df`` to the folder ``path`` as one header CSV file.
 
+    ``single_file=False`` keeps the frame's partitions (one file each, each
+    sorted by ``order_by``) for outputs too large for one task.
+
     Rerunning a job in the same process overwrites the folders it wrote; a
     folder left by anything else is never removed, and the write fails.
 
@@ -66,7 +71,7 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] | No
     Columns whose name starts with an underscore only order the rows and are
     not written.
     """
-    single = df.repartition(1)
+    single = df.repartition(1) if single_file else df
     if order_by:
         single = single.sortWithinPartitions(*order_by)
     single = single.select([c for c in df.columns if not c.startswith("_")])
