@@ -98,3 +98,17 @@ def fine_mismatch_audit(df: DataFrame) -> DataFrame:
         .filter(F.col("fine") != F.col("usual_fine"))
         .select("ticket_number", "violation_code", "fine_amount", "fine", "usual_fine")
     )
+
+
+def plate_expiry_audit(df: DataFrame, column: str = "plate_expiry_date") -> DataFrame:
+    """Per plate state: rows, missing expiry texts, and expiry texts that are not a YYYYMM month.
+
+    A valid text is six ASCII digits whose last two are a month from 01 to 12.
+    """
+    text = F.col(column)
+    valid = text.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z")
+    return df.groupBy("rp_state_plate").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(text.isNull()).alias("missing"),
+        F.count_if(text.isNotNull() & ~valid).alias("invalid"),
+    )

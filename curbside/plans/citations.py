@@ -162,3 +162,7 @@ def agency_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.location_hotspots(citations(spark, data_dir), 20)
+
+
+def plate_expiry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.plate_expiry_audit(citations(spark, data_dir))
