@@ -152,3 +152,12 @@ def agency_summary(df: DataFrame, column: str = "fine_amount") -> DataFrame:
         F.sum(numeric_fine(column)).alias("total_fine"),
         F.count_distinct("route").alias("routes"),
     )
+
+
+def tickets_by_weekday(df: DataFrame, column: str = "issue_date") -> DataFrame:
+    """Rows per ISO day of the week (1 = Monday) of the issue date; unreadable dates left out."""
+    from curbside.functions.dates import issue_day
+
+    day = issue_day(column)
+    weekday = ((F.dayofweek(day) + F.lit(5)) % 7 + 1).alias("weekday")
+    return df.select(weekday).filter(F.col("weekday").isNotNull()).groupBy("weekday").agg(F.count(F.lit(1)).alias("tickets"))

@@ -166,3 +166,7 @@ def location_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plate_expiry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.plate_expiry_audit(citations(spark, data_dir))
+
+
+def tickets_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.tickets_by_weekday(citations(spark, data_dir))

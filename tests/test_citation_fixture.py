@@ -166,3 +166,8 @@ def test_report_round_trip(spark, cites, tmp_path):
     back = read_report(spark, out).collect()
     assert [(r.label, int(r.value)) for r in back] == [(r.label, r.value) for r in top.collect()]
     assert back[0].label == "00600"
+
+
+def test_weekdays_from_three_layouts(cites):
+    got = {r.weekday: r.tickets for r in counts.tickets_by_weekday(cites).collect()}
+    assert got == {1: 3, 2: 4, 3: 2}
