@@ -64,9 +64,10 @@ def windowed(
     With ``merges`` (output name -> 'sum', 'max' or 'min', i.e. how two
     partial values combine) a batch frame is aggregated per slide-long pane
     first, and only the pane rows are copied into the ``size / slide`` windows
-    that contain them.  A key that is hot within a pane then costs one row, not
-    one per input row and window.  Streams and other aggregates use Spark's
-    sliding ``window()`` directly.
+    that contain them.  A key that repeats within a pane then costs one row,
+    not one per input row and window; for keys that are nearly unique per pane
+    leave ``merges`` out, since the pane step would only add a shuffle.
+    Streams and other aggregates use Spark's sliding ``window()`` directly.
     """
     if watermark:
         df = df.withWatermark(ts, watermark)
@@ -116,11 +117,13 @@ def window_max_fine_by_state(lines: DataFrame, key: str = "plate_state", **windo
 
 
 def window_count_by_ticket(lines: DataFrame, **window) -> DataFrame:
-    """Messages per window and ticket (text before the first comma), invalid lines included."""
+    """Messages per window and ticket (text before the first comma), invalid lines included.
+
+    A ticket rarely repeats within one pane, so per-pane aggregation would
+    only add a shuffle; rows go straight into their windows.
+    """
     tickets = lines.select("ts", first_field("value").alias("ticket_number"))
-    return windowed(
-        tickets, ["ticket_number"], [F.count(F.lit(1)).alias("occurrences")], merges={"occurrences": "sum"}, **window
-    )
+    return windowed(tickets, ["ticket_number"], [F.count(F.lit(1)).alias("occurrences")], **window)
 
 
 def window_token_counts(lines: DataFrame, sep: str = ",", **window) -> DataFrame:
