@@ -50,6 +50,29 @@ def split_valid_invalid(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid_lines(lines), quarantine_lines(lines)
 
 
+def triaged_lines(lines: DataFrame) -> DataFrame:
+    """Every message once with its parsed fields, ``reason`` (NULL when valid) and ``outcome``.
+
+    Writing this one frame partitioned by ``outcome`` gives the clean and the
+    quarantine tables from a single scan of the topic.
+    """
+    reason = invalid_reason("value")
+    parsed = lines.select(
+        *MESSAGE_ID, "ts", "value", *parsed_columns("value"), reason.alias("reason")
+    )
+    return parsed.select(
+        *MESSAGE_ID,
+        "ts",
+        "value",
+        "ticket_number",
+        "plate_state",
+        "violation_code",
+        "fine",
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+
+
 def dedup_redeliveries(lines: DataFrame) -> DataFrame:
     """One row per message (equal ts, key and value), keeping the first copy's position.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.operators import lines as ops
 from curbside.operators import windows
@@ -24,15 +25,27 @@ def parse_citation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write valid parsed lines to ``clean`` and invalid ones to ``quarantine``; return the quarantine.
+    """Write valid parsed lines and invalid lines with a reason; return the quarantine.
 
-    Both outputs come from one scan of the input.
+    One scan and one write: the triaged lines are stored partitioned by
+    outcome, so ``outcome=clean`` is the clean table and
+    ``outcome=quarantine`` the quarantine table.
     """
     work = run_dir(spark, "invalid_line_quarantine")
-    clean, quarantine = ops.split_valid_invalid(citation_lines(spark, data_dir))
-    clean.write.parquet(f"{work}/clean")
-    quarantine.write.parquet(f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/quarantine")
+    triaged = ops.triaged_lines(citation_lines(spark, data_dir))
+    triaged.write.partitionBy("outcome").parquet(f"{work}/lines")
+    stored = spark.read.schema(triaged.schema).parquet(f"{work}/lines")
+    return stored.filter(F.col("outcome") == "quarantine").select(
+        "kafka_partition", "kafka_offset", "ts", "value", "reason"
+    )
+
+
+def clean_lines_table(spark: SparkSession, lines_table: str) -> DataFrame:
+    """The clean side of a triaged lines table written by :func:`invalid_line_quarantine`."""
+    stored = spark.read.parquet(lines_table)
+    return stored.filter(F.col("outcome") == "clean").select(
+        "kafka_partition", "kafka_offset", "ts", "ticket_number", "plate_state", "violation_code", "fine"
+    )
 
 
 def redelivered_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

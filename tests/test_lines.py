@@ -120,3 +120,13 @@ def test_shaping_helpers(spark, valid):
     assert with_millions(df, "n", "m").first().m == 1.235
     assert with_millions(df, "n", "m", truncate=True).first().m == 1.0
     assert explode_tokens(valid, ",").count() == 17 + 17 + 17 + 19
+
+
+def test_triage_matches_split(spark):
+    mixed = topic_rows(spark, VALID + [(5, v) for v in INVALID])
+    triaged = ops.triaged_lines(mixed)
+    assert triaged.filter("outcome = 'clean'").count() == 4
+    quarantine = triaged.filter("outcome = 'quarantine'").select("kafka_partition", "kafka_offset", "ts", "value", "reason")
+    assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, ops.quarantine_lines(mixed).collect()))
+    clean = triaged.filter("outcome = 'clean'").select("kafka_partition", "kafka_offset", "ts", "ticket_number", "plate_state", "violation_code", "fine")
+    assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, ops.valid_lines(mixed).collect()))
