@@ -82,3 +82,16 @@ def test_window_distinct_within_five_percent(spark, data_root, folder):
     for end, tickets in exact.items():
         true = len({t for t in tickets if t is not None})
         assert abs(got[end] - true) <= 0.05 * true
+
+
+def test_window_sketches_merge_across_batches(spark, data_root):
+    from pyspark.sql import functions as F
+
+    lines = read_table(spark, f"{data_root}/sf0.01", "citation_lines")
+    first = lines.filter(F.col("kafka_partition") < 4)
+    second = lines.filter(F.col("kafka_partition") >= 4)
+    merged = windows.merge_ticket_sketches(
+        windows.window_ticket_sketches(first).unionByName(windows.window_ticket_sketches(second))
+    ).select("window_end", F.hll_sketch_estimate("sketch").alias("n"))
+    whole = windows.approx_window_distinct_tickets(lines).withColumnRenamed("distinct_tickets", "n")
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
