@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.lines import MESSAGE_ID, archive_rows
+from curbside.sources.outputs import path_exists
 
 
 def event_date(ts: str = "ts"):
@@ -15,11 +15,13 @@ def event_date(ts: str = "ts"):
 
 
 def _existing_ids(batch: DataFrame, table: str, dates: list) -> DataFrame | None:
-    try:
-        existing = batch.sparkSession.read.parquet(table)
-    except AnalysisException:
+    """Message ids already archived under the given dates; only those date folders are read."""
+    spark = batch.sparkSession
+    folders = [f"{table}/event_date={d.isoformat()}" for d in dates]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
         return None
-    return existing.filter(F.col("event_date").isin(dates)).select(*MESSAGE_ID)
+    return spark.read.option("basePath", table).parquet(*folders).select(*MESSAGE_ID)
 
 
 def append_new(batch: DataFrame, batch_id: int, table: str) -> None:
