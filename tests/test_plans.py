@@ -7,7 +7,8 @@ import io
 
 import pytest
 
-from curbside.operators import approx, filters, heatmap, topk
+from curbside.operators import approx, filters, heatmap, topk, windows
+from curbside.operators import lines as line_ops
 from curbside.plans import citations, lines, records, text
 from curbside.plans.reports import report_cube
 from curbside.sources.tables import read_table
@@ -79,3 +80,26 @@ def test_heavy_hitters_reuse_the_count(spark, data_dir):
     df.collect()
     plan = plan_text(df)
     assert "ReusedExchange" in plan or scans(plan) == 1
+
+
+def scans_of(plan: str, table: str) -> int:
+    """Parquet scan nodes reading ``table`` in a formatted plan."""
+    details = plan.split("\n\n")
+    return sum(1 for block in details if ") Scan parquet" in block and f"{table}.parquet" in block)
+
+
+@pytest.mark.parametrize(
+    "build, table",
+    [
+        (lambda s, d: citations.citation_summary(s, d), "citations"),
+        (lambda s, d: citations.tickets_by_year(s, d), "citations"),
+        (lambda s, d: citations.citation_null_profile(s, d), "citations"),
+        (lambda s, d: citations.select_heatmap_cells(s, d), "citations"),
+        (lambda s, d: lines.window_stats_by_code(s, d), "citation_lines"),
+        (lambda s, d: lines.window_token_counts(s, d), "citation_lines"),
+        (lambda s, d: windows.live_metric_messages(read_table(s, d, "citation_lines")), "citation_lines"),
+        (lambda s, d: line_ops.triaged_lines(read_table(s, d, "citation_lines")), "citation_lines"),
+    ],
+)
+def test_single_scan(spark, data_dir, build, table):
+    assert scans_of(plan_text(build(spark, data_dir)), table) == 1
