@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="curbside", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
 

@@ -29,10 +29,12 @@ def count_tickets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def tickets_by_route(df: DataFrame) -> DataFrame:
+    """``route, tickets`` for every route value, NULL included."""
     return count_tickets(df, ["route"])
 
 
 def tickets_by_violation(df: DataFrame) -> DataFrame:
+    """``violation_description, tickets`` for every description, NULL included."""
     return count_tickets(df, ["violation_description"])
 
 
@@ -87,10 +89,12 @@ def fines_by(df: DataFrame, key: str, column: str = "fine_amount") -> DataFrame:
 
 
 def fines_by_route(df: DataFrame) -> DataFrame:
+    """``route, tickets, total_fine`` per route."""
     return fines_by(df, "route")
 
 
 def fines_by_violation(df: DataFrame) -> DataFrame:
+    """``violation_description, tickets, total_fine`` per description."""
     return fines_by(df, "violation_description")
 
 
@@ -138,6 +142,7 @@ def tickets_by_issue_hour(df: DataFrame, column: str = "issue_time") -> DataFram
 
 
 def fines_by_make(df: DataFrame) -> DataFrame:
+    """``make, tickets, total_fine`` per vehicle make."""
     return fines_by(df, "make")
 
 

@@ -17,6 +17,7 @@ from curbside.operators.counts import count_tickets
 
 
 def rank_order(keys: Sequence[str], count: str = "tickets"):
+    """Sort order of a ranking: tickets descending, then the keys ascending with NULLs last."""
     return [F.desc(count)] + [F.asc_nulls_last(k) for k in keys]
 
 
@@ -40,10 +41,12 @@ def to_series(df: DataFrame, keys: Sequence[str], value: str = "tickets", sep: s
 
 
 def top_routes(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest routes as a ``label, value`` chart series."""
     return to_series(top_groups(df, ["route"], k), ["route"])
 
 
 def top_makes(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most ticketed makes as a ``label, value`` chart series."""
     return to_series(top_groups(df, ["make"], k), ["make"])
 
 
@@ -53,6 +56,7 @@ def top_make_colors(df: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_violations(df: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` commonest descriptions with their tickets."""
     return top_groups(df, ["violation_description"], k)
 
 
@@ -76,6 +80,7 @@ def top_per_group(df: DataFrame, group: str, key: str, k: int) -> DataFrame:
 
 
 def top_makes_per_route(df: DataFrame, k: int = 3) -> DataFrame:
+    """For each route, its ``k`` most ticketed makes with their rank."""
     return top_per_group(df, "route", "make", k)
 
 

@@ -106,6 +106,7 @@ def window_fines_over_threshold(lines: DataFrame, threshold: int = 50, **window)
 
 
 def window_count_by_code(lines: DataFrame, **window) -> DataFrame:
+    """Per window and violation code, the number of valid lines."""
     valid = parsed(lines).filter("is_valid")
     return windowed(valid, ["violation_code"], [F.count(F.lit(1)).alias("tickets")], merges={"tickets": "sum"}, **window)
 
@@ -165,6 +166,7 @@ def window_ticket_sketches(lines: DataFrame, lg_k: int = 12, size: str = WINDOW_
 
 
 def merge_ticket_sketches(sketches: DataFrame) -> DataFrame:
+    """Union the ticket sketches of the same window (from disjoint inputs)."""
     return sketches.groupBy("window_end").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 

@@ -17,10 +17,12 @@ TABLE = "citation_lines"
 
 
 def citation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured topic of citation lines in ``data_dir``."""
     return read_table(spark, data_dir, TABLE)
 
 
 def parse_citation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message typed by position, with a validity flag."""
     return ops.parse_citation_lines(citation_lines(spark, data_dir))
 
 
@@ -49,42 +51,52 @@ def clean_lines_table(spark: SparkSession, lines_table: str) -> DataFrame:
 
 
 def redelivered_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per message (equal time, key and value) with its number of copies."""
     return ops.dedup_redeliveries(citation_lines(spark, data_dir))
 
 
 def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages more than 2 s older than the newest earlier one of their partition."""
     return ops.late_lines(citation_lines(spark, data_dir), 2.0)
 
 
 def window_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per 10 s window sliding by 2 s."""
     return windows.window_line_count(citation_lines(spark, data_dir))
 
 
 def window_fines_over_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and code, sums of valid fines over 50."""
     return windows.window_fines_over_threshold(citation_lines(spark, data_dir), 50)
 
 
 def window_count_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and code, valid lines."""
     return windows.window_count_by_code(citation_lines(spark, data_dir))
 
 
 def window_max_fine_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and plate state, the largest valid fine."""
     return windows.window_max_fine_by_state(citation_lines(spark, data_dir))
 
 
 def window_count_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and ticket, messages."""
     return windows.window_count_by_ticket(citation_lines(spark, data_dir))
 
 
 def window_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, occurrences of each comma-separated token."""
     return windows.window_token_counts(citation_lines(spark, data_dir), ",")
 
 
 def window_stats_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and code: count, sum, min and max of valid fines."""
     return windows.window_stats_by_code(citation_lines(spark, data_dir))
 
 
 def approx_window_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, an estimate of distinct tickets."""
     return windows.approx_window_distinct_tickets(citation_lines(spark, data_dir))
 
 
@@ -104,6 +116,7 @@ def live_citation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_metrics_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four live metrics after dropping repeated deliveries, from a stream."""
     return _metric_feed(spark, data_dir, "live_metrics_deduplicated", dedup=True)
 
 
@@ -156,4 +169,5 @@ def running_tickets_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plate_state_share_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, valid lines and the share with a plate state other than CA."""
     return windows.plate_state_share(citation_lines(spark, data_dir), "CA")

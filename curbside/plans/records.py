@@ -13,14 +13,17 @@ from curbside.workspace import run_dir
 
 
 def read_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of every non-empty record line, with file and line number."""
     return ops.parse_record_lines(read_table(spark, data_dir, "record_lines"))
 
 
 def record_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record lines that break the five-field schema, with the reason."""
     return ops.record_line_problems(read_table(spark, data_dir, "record_lines"))
 
 
 def record_decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay messages that do not decode cleanly, with the reason."""
     return ops.decode_quarantine(read_table(spark, data_dir, "record_messages"))
 
 

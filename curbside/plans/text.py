@@ -12,10 +12,12 @@ from curbside.workspace import run_dir
 
 
 def explode_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per space-separated token with its file, line and position."""
     return ops.explode_line_tokens(read_table(spark, data_dir, "text_lines"))
 
 
 def word_count_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every space-separated token over all lines."""
     return ops.word_counts(read_table(spark, data_dir, "text_lines"))
 
 

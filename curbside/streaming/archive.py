@@ -42,6 +42,7 @@ def append_new(batch: DataFrame, batch_id: int, table: str) -> None:
 
 
 def run_archive(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, wait: bool = True):
+    """Start (and by default finish) the archive stream of valid lines into ``table``."""
     writer = (
         lines.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda b, i: append_new(b, i, table))

@@ -53,6 +53,7 @@ def deduplicated(lines: DataFrame, watermark: str | None = None) -> DataFrame:
 
 
 def metric_partials_schema(lines: DataFrame) -> StructType:
+    """Schema of the partials table written by :func:`run_metric_partials`."""
     return batch_schema(lines, metric_partials)
 
 

@@ -22,6 +22,7 @@ def run_running_counts(lines: DataFrame, table: str, checkpoint: str, trigger: d
 
 
 def read_running_counts(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The newest full table of running counts."""
     return read_latest_batch(spark, table, schema)
 
 
@@ -31,6 +32,7 @@ def run_latest_records(messages: DataFrame, table: str, checkpoint: str, trigger
 
 
 def latest_schema(messages: DataFrame) -> StructType:
+    """Schema of the table written by :func:`run_latest_records`."""
     return batch_schema(messages, latest_per_key)
 
 

@@ -16,6 +16,7 @@ def start_directory_tail(spark: SparkSession, folder: str, checkpoint: str | Non
 
 
 def tumbling_word_partials(lines: DataFrame, size: str = "2 seconds") -> DataFrame:
+    """Word counts of one input per tumbling window of arrival time."""
     return tumbling_token_counts(lines, size=size)
 
 
@@ -25,4 +26,5 @@ def run_word_count_feed(lines: DataFrame, table: str, checkpoint: str, size: str
 
 
 def merge_word_counts(partials: DataFrame) -> DataFrame:
+    """Sum word counts of the same window and token from several batches."""
     return partials.groupBy("window_end", "token").agg(F.sum("occurrences").alias("occurrences"))
