@@ -97,10 +97,11 @@ def citation_summary_report(spark: SparkSession, csv_path: str, out_dir: str) ->
 def report_cube(citations: DataFrame) -> DataFrame:
     """All report figures from one scan: a grouping-sets aggregate.
 
-    Grouping sets ``(route, violation_description)``, ``(make, color)``,
-    ``(year4)`` and ``()`` count tickets, rows and numeric fines.  ``level``
-    tells the sets apart (a NULL key of the data is not a rolled-up NULL).
-    The result has one row per distinct key combination, not per citation.
+    Grouping sets ``(route, violation_description)``, ``(make, color)`` and
+    ``(year4)`` count tickets, rows and numeric fines; the grand totals are
+    the sum of the ``year4`` groups, which cover every row.  ``level`` tells
+    the sets apart (a NULL key of the data is not a rolled-up NULL).  The
+    result has one row per distinct key combination, not per citation.
     """
     prepared = citations.select(
         "route",
@@ -113,7 +114,7 @@ def report_cube(citations: DataFrame) -> DataFrame:
     )
     keys = ["route", "violation_description", "make", "color", "year4"]
     return prepared.groupingSets(
-        [["route", "violation_description"], ["make", "color"], ["year4"], []],
+        [["route", "violation_description"], ["make", "color"], ["year4"]],
         *keys,
     ).agg(
         F.grouping_id(*keys).alias("level"),
@@ -137,7 +138,9 @@ def reports_from_cube(cube: DataFrame, years: Sequence[int] = REPORT_YEARS) -> d
     cells = cube.filter(F.col("level") == _level("route", "violation_description"))
     pairs = cube.filter(F.col("level") == _level("make", "color"))
     by_year = cube.filter(F.col("level") == _level("year4"))
-    grand = cube.filter(F.col("level") == _level())
+    grand = by_year.agg(
+        F.coalesce(F.sum("tickets"), F.lit(0)).cast("long").alias("tickets"), F.sum("total_fine").alias("total_fine")
+    )
 
     per_route = cells.groupBy("route").agg(F.sum("tickets").alias("tickets"))
     top_routes = topk.to_series(per_route.orderBy(*topk.rank_order(["route"])).limit(10), ["route"])

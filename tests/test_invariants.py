@@ -78,3 +78,17 @@ def test_report_set_equals_single_queries(spark, cites, tmp_path):
         assert back.columns == frame.columns, name
         assert got == want, name
         assert written[name] == len(want)
+
+
+def test_report_set_on_empty_input(spark, tmp_path):
+    path = tmp_path / "empty.csv"
+    path.write_text("Ticket number,Issue Date,Make,Color,Route,Violation code,Violation Description,Fine amount\n")
+    out = str(tmp_path / "reports")
+    written = {r.report: r.rows for r in publish_reports(read_citations(spark, str(path)), out).collect()}
+    assert written == {
+        "top_routes": 0, "violation_heatmap": 0, "top_make_colors": 0,
+        "total_tickets": 1, "tickets_by_year": 4, "total_fines": 1,
+    }
+    totals = read_report(spark, f"{out}/total_tickets").first()
+    assert (totals.tickets, totals.millions) == ("0", "0.0")
+    assert read_report(spark, f"{out}/total_fines").first().total_fine is None
