@@ -11,6 +11,7 @@ they are open, for dashboards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.operators.windows import live_metric_messages, merge_metric_partials, metric_messages, metric_partials
@@ -104,3 +105,19 @@ def run_early_updates(
     """
     revisions = live_metric_messages(lines, threshold, watermark=watermark)
     return run_batches(revisions, table, checkpoint, None, output_mode="update", trigger=trigger, wait=wait)
+
+
+def newest_revisions(revisions: DataFrame) -> DataFrame:
+    """What a dashboard shows: the newest revision of each window, topic and metric key.
+
+    The key is the text before the comma of a '(key,n)' value; bare counts have
+    none.  A fine sum that falls back to the threshold or below after being
+    sent keeps its last sent value, as the published topic would.
+    """
+    key = F.when(F.col("value").startswith("("), F.regexp_extract("value", r"^\((.*),[^,]*\)$", 1))
+    return (
+        revisions.withColumn("_key", key)
+        .groupBy("window_end", "topic", "_key")
+        .agg(F.max_by("value", "batch_id").alias("value"))
+        .select("window_end", "topic", "value")
+    )

@@ -128,3 +128,5 @@ def test_early_updates_converge_to_final_values(spark, scratch):
         newest[ident(r)] = r.value
     final = {ident(r): r.value for r in windows.live_metric_messages(topic_rows(spark, VALID)).collect()}
     assert newest == final
+    shown = metrics.newest_revisions(read_folder(spark, table, schema))
+    assert sorted(ident(r) + (r.value,) for r in shown.collect()) == sorted(k + (v,) for k, v in final.items())
