@@ -96,13 +96,16 @@ def window_line_count(lines: DataFrame, **window) -> DataFrame:
     return windowed(lines, [], [F.count(F.lit(1)).alias("tickets")], merges={"tickets": "sum"}, **window)
 
 
-def window_fines_over_threshold(lines: DataFrame, threshold: int = 50, **window) -> DataFrame:
-    """Per window and violation code, the 64-bit sum of valid fines when strictly over ``threshold``."""
+def window_fines_over_threshold(lines: DataFrame, threshold: int | None = 50, **window) -> DataFrame:
+    """Per window and violation code, the 64-bit sum of valid fines when strictly over ``threshold``.
+
+    ``threshold=None`` keeps every sum (the partial form, to merge across batches).
+    """
     valid = parsed(lines).filter("is_valid")
     sums = windowed(
         valid, ["violation_code"], [F.sum(F.col("fine").cast("long")).alias("total_fine")], merges={"total_fine": "sum"}, **window
     )
-    return sums.filter(F.col("total_fine") > F.lit(threshold))
+    return sums if threshold is None else sums.filter(F.col("total_fine") > F.lit(threshold))
 
 
 def window_count_by_code(lines: DataFrame, **window) -> DataFrame:

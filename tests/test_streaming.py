@@ -130,3 +130,33 @@ def test_early_updates_converge_to_final_values(spark, scratch):
     assert newest == final
     shown = metrics.newest_revisions(read_folder(spark, table, schema))
     assert sorted(ident(r) + (r.value,) for r in shown.collect()) == sorted(k + (v,) for k, v in final.items())
+
+
+def test_window_partials_merge_to_batch_results(spark, scratch):
+    from curbside.streaming import windows as stream_windows
+
+    src = f"{scratch}/src"
+    late = topic_rows(spark, [(2, "T8,d,,,,X,,,,,,,,,A,,40")], first_offset=20)
+    for i, part in enumerate((VALID[:2], VALID[2:])):
+        add_file(topic_rows(spark, part, first_offset=10 * i), src, f"f{i}")
+    add_file(late, src, "late")
+    everything = topic_rows(spark, VALID).union(late)
+    cases = [
+        (windows.window_stats_by_code, ["violation_code"],
+         {"tickets": "sum", "total_fine": "sum", "min_fine": "min", "max_fine": "max"}, windows.window_stats_by_code(everything)),
+        (lambda b: windows.window_fines_over_threshold(b, None), ["violation_code"], {"total_fine": "sum"},
+         windows.window_fines_over_threshold(everything, 50)),
+    ]
+    for n, (partial, keys, merges, want) in enumerate(cases):
+        table, ck = f"{scratch}/t{n}", f"{scratch}/ck{n}"
+        stream = stream_of(spark, src)
+        schema = stream_windows.partials_schema(stream, partial)
+        stream_windows.run_window_partials(stream, table, ck, partial)
+        got = stream_windows.read_window_metric(spark, table, schema, keys, merges)
+        if n == 1:
+            got = got.filter("total_fine > 50")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+        merged_to = f"{scratch}/merged{n}"
+        stream_windows.merge_into_new_table(spark, table, schema, keys, merges, merged_to)
+        again = stream_windows.read_window_metric(spark, merged_to, schema, keys, merges)
+        assert again.count() == stream_windows.read_window_metric(spark, table, schema, keys, merges).count()
