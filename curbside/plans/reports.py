@@ -1,7 +1,9 @@
 """Batch report jobs: read a citation CSV file, publish chart-ready CSV report folders.
 
-Each report folder is overwritten with a single header CSV file whose rows are
-in report order, so reruns never append and chart tools read one file.
+Each report folder holds a single header CSV file whose rows are in report
+order, so chart tools read one file.  A rerun in the same process overwrites
+the folders it wrote and never appends; folders left by anything else are not
+removed (see ``sources.citations.write_report``).
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from curbside.schema import HEATMAP_DESCRIPTIONS, HEATMAP_ROUTES, REPORT_YEARS
 from curbside.sources.citations import read_citations, read_report, write_report
 from curbside.workspace import shared_dir
 
+
 def series_order():
     """File order of a chart series: value descending, then label (NULLs last)."""
     return [F.desc("value"), F.asc_nulls_last("label")]
