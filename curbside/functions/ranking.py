@@ -17,7 +17,11 @@ from curbside.workspace import shared_dir
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order`` (which must be a total order)."""
+    """Add ``name`` = 1, 2, ... following ``order`` (which must be a total order).
+
+    The range-partitioned rows are checkpointed to the shared folder right away
+    (one job at call time), which fixes partition numbers for the offsets.
+    """
     shared_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(*order)
