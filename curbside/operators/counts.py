@@ -166,3 +166,27 @@ def tickets_by_weekday(df: DataFrame, column: str = "issue_date") -> DataFrame:
     day = issue_day(column)
     weekday = ((F.dayofweek(day) + F.lit(5)) % 7 + 1).alias("weekday")
     return df.select(weekday).filter(F.col("weekday").isNotNull()).groupBy("weekday").agg(F.count(F.lit(1)).alias("tickets"))
+
+
+def meter_share_by_route(df: DataFrame) -> DataFrame:
+    """Per route: rows, rows with a meter id (not NULL, not blank) and their share."""
+    meter = F.col("meter_id")
+    metered = meter.isNotNull() & ~meter.rlike(r"^ *\z")
+    return (
+        df.groupBy("route")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(metered).alias("metered"))
+        .withColumn("share", F.col("metered") / F.col("rows"))
+    )
+
+
+def fines_by_month(df: DataFrame, column: str = "fine_amount") -> DataFrame:
+    """Per issue month ('yyyy-MM' of the issue date in any of its layouts): rows and numeric fine total."""
+    from curbside.functions.dates import issue_day
+
+    month = F.date_format(issue_day("issue_date"), "yyyy-MM").alias("month")
+    return (
+        df.select(month, numeric_fine(column).alias("fine"))
+        .filter(F.col("month").isNotNull())
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("tickets"), F.sum("fine").alias("total_fine"))
+    )

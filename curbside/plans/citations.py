@@ -211,3 +211,13 @@ def plate_expiry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def tickets_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per ISO weekday of the issue date."""
     return counts.tickets_by_weekday(citations(spark, data_dir))
+
+
+def meter_ticket_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: rows, metered rows and their share."""
+    return counts.meter_share_by_route(citations(spark, data_dir))
+
+
+def fine_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per issue month: rows and numeric fine total."""
+    return counts.fines_by_month(citations(spark, data_dir))
