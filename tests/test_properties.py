@@ -74,3 +74,40 @@ def test_line_positions_model(spark, lines):
         assert (row.ticket_number, row.plate_state, row.violation_code) == (at(0), at(5), at(14))
         assert row.fine == py_int(at(16))
         assert row.is_valid == (py_int(at(16)) is not None)
+
+
+def py_issue_day(text):
+    import datetime as dt
+
+    if text is None:
+        return None
+    for pattern, fmt, part in (
+        (r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2})?", "%Y-%m-%d", text[:10]),
+        (r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "%m/%d/%Y", text),
+    ):
+        if re.fullmatch(pattern, text):
+            try:
+                return dt.datetime.strptime(part, fmt).date()
+            except ValueError:
+                return None
+    return None
+
+
+DATE_TEXT = st.one_of(
+    st.tuples(st.integers(1990, 2030), st.integers(1, 13), st.integers(1, 31), st.sampled_from(["iso", "isoT", "us"])).map(
+        lambda t: f"{t[0]:04d}-{t[1]:02d}-{t[2]:02d}" if t[3] == "iso"
+        else f"{t[0]:04d}-{t[1]:02d}-{t[2]:02d}T00:00:00" if t[3] == "isoT"
+        else f"{t[1]:02d}/{t[2]:02d}/{t[0]:04d}"
+    ),
+    TEXT,
+    st.none(),
+)
+
+
+@SETTINGS
+@given(st.lists(DATE_TEXT, min_size=1, max_size=40))
+def test_issue_day_model(spark, values):
+    from curbside.functions.dates import issue_day
+
+    rows = frame(spark, values).select("i", issue_day("v").alias("d")).orderBy("i").collect()
+    assert [r.d for r in rows] == [py_issue_day(v) for v in values]
