@@ -43,13 +43,14 @@ def test_clean_plus_quarantine_is_everything(spark):
 
 
 def test_signed_and_boundary_fines(spark):
+    # Lines and messages made up for the test.
     rows = topic_rows(spark, [(1, "a,,,,,S,,,,,,,,,C,,-2147483648"), (1, "a,,,,,S,,,,,,,,,C,,+7"), (1, "a,,,,,S,,,,,,,,,C,,٣")])
     fines = [r.fine for r in ops.parse_citation_lines(rows).collect()]
     assert fines == [-2147483648, 7, None]
 
 
 def test_redelivery_dedup(spark):
-    # The same message delivered three times at later offsets, once more on another partition.
+    # Made-up messages: one delivered three times at later offsets, once more on another partition.
     a = topic_rows(spark, [(1, "x,1"), (1, "x,1"), (2, "y,2")], partition=1, first_offset=10)
     b = topic_rows(spark, [(1, "x,1")], partition=0, first_offset=11)
     got = sorted(tuple(r) for r in ops.dedup_redeliveries(a.union(b)).select("kafka_partition", "kafka_offset", "value", "copies").collect())
@@ -95,6 +96,7 @@ def test_live_messages_batch(valid):
 
 
 def test_fine_sum_of_exactly_threshold_is_not_sent(spark):
+    # Lines and messages made up for the test.
     rows = topic_rows(spark, [(1, "a,,,,,S,,,,,,,,,C,,30"), (1, "a,,,,,S,,,,,,,,,C,,20")])
     assert windows.window_fines_over_threshold(rows, 50).count() == 0
     only = windows.live_metric_messages(rows, topics={"fine_sum": "averageFine"})
@@ -102,6 +104,7 @@ def test_fine_sum_of_exactly_threshold_is_not_sent(spark):
 
 
 def test_token_windows(spark):
+    # Lines and messages made up for the test.
     rows = topic_rows(spark, [(1, "a,b,a"), (1, "a,,b,,"), (1, ",a"), (1, ",,"), (1, "")])
     got = by_end(windows.window_token_counts(rows).filter(F.col("window_end") == F.timestamp_seconds(F.lit(2))).collect(),
                  lambda r: (r.token, r.occurrences))

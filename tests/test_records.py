@@ -106,6 +106,7 @@ def test_encode_leaves_out_null_fields(spark):
 
 
 def test_json_round_trip_and_junk(spark):
+    # Lines and messages made up for the test.
     lines = spark.createDataFrame(
         [("1,Alpha,1994,3.9,4568",), ('2,"Beta, Two",2001,,90',), (',Gamma,1987,2.5,60',), ('7," x ""q"" ",1e3,-0.5,2147483648',)],
         "line string",
@@ -119,6 +120,7 @@ def test_json_round_trip_and_junk(spark):
 
 
 def test_latest_per_key_batch(spark):
+    # Lines and messages made up for the test.
     msgs = spark.createDataFrame(
         [(0, 1, 5.0, "k", '{"id":1}'), (1, 1, 5.0, "k", '{"id":2}'), (0, 2, 4.0, "k", None), (0, 3, 1.0, None, '{"id":9}')],
         "kafka_partition int, kafka_offset long, sec double, key string, value string",

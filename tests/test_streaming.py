@@ -76,6 +76,7 @@ def test_running_counts_complete_mode(spark, scratch):
 
 
 def test_latest_record_per_key_applies_updates_and_deletes(spark, scratch):
+    # Lines and messages made up for the test.
     src, table, ck = f"{scratch}/src", f"{scratch}/changes", f"{scratch}/ck"
     one = spark.createDataFrame(
         [(0, 0, 1.0, "1", '{"id":1,"name":"a"}'), (0, 1, 1.0, "2", '{"id":2,"name":"b"}'), (0, 2, 2.0, "3", '{"id":3}')],
