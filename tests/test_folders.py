@@ -66,3 +66,20 @@ def test_library_and_tests_stand_alone():
     for folder in ("curbside", "tests"):
         for path in (root / folder).rglob("*.py"):
             assert not pattern.search(path.read_text()), path
+
+
+def test_relay_resumes_without_loss_or_repeats(spark, data_root, tmp_path):
+    lines = read_table(spark, f"{data_root}/sf0.001", "record_lines")
+    first = lines.filter("line_number <= 5")
+    second = lines.filter("line_number > 5")
+    src = str(tmp_path / "lines")
+    first.coalesce(1).write.parquet(src)
+    for step in range(2):
+        stream = spark.readStream.schema(lines.schema).parquet(src)
+        run_relay(stream, str(tmp_path / "topic"), str(tmp_path / "rows"), str(tmp_path / "ck"))
+        if step == 0:
+            second.coalesce(1).write.mode("append").parquet(src)
+    got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "rows")).drop("timestamp").collect()), key=repr)
+    want = sorted(map(tuple, rec_ops.parse_record_lines(lines, keep=()).collect()), key=repr)
+    assert got == want
+    assert spark.read.parquet(str(tmp_path / "topic")).count() == len(want)
