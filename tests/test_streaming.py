@@ -68,9 +68,13 @@ def test_archive_keeps_each_message_once(spark, scratch):
 def test_running_counts_complete_mode(spark, scratch):
     src, table, ck = f"{scratch}/src", f"{scratch}/counts", f"{scratch}/ck"
     add_file(topic_rows(spark, VALID[:2]), src, "f1")
-    add_file(topic_rows(spark, VALID[2:], first_offset=2), src, "f2")
     schema = batch_schema(state.running_code_counts(stream_of(spark, src)))
     state.run_running_counts(stream_of(spark, src), table, ck)
+    first = {r.violation_code: r.tickets for r in state.read_running_counts(spark, table, schema).collect()}
+    assert first == {"A": 2}
+    # Stop, add input, resume from the same checkpoint: the state carries on.
+    add_file(topic_rows(spark, VALID[2:], first_offset=2), src, "f2")
+    state.run_running_counts(stream_of(spark, src), table, ck)
     got = {r.violation_code: r.tickets for r in state.read_running_counts(spark, table, schema).collect()}
     assert got == {"A": 2, "B": 2}
 
