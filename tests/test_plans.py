@@ -103,3 +103,17 @@ def scans_of(plan: str, table: str) -> int:
 )
 def test_single_scan(spark, data_dir, build, table):
     assert scans_of(plan_text(build(spark, data_dir)), table) == 1
+
+
+@pytest.mark.parametrize(
+    "module, name",
+    [(lines, "parse_citation_lines"), (lines, "window_stats_by_code"), (records, "read_record_files"), (citations, "total_fines")],
+)
+def test_row_work_is_code_generated(spark, data_dir, module, name):
+    df = getattr(module, name)(spark, data_dir)
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    # "*(n)" marks operators compiled into whole-stage generated code.
+    assert "*(" in out.getvalue()

@@ -97,6 +97,12 @@ def test_latest_record_per_key_applies_updates_and_deletes(spark, scratch):
     state.run_latest_records(stream, table, ck)
     got = sorted((r.key, r.id, r.name) for r in state.read_latest_records(spark, table, schema).collect())
     assert got == [("1", 1, "a2"), ("3", 3, None)]
+    # Resume after a stop: a newer message brings key 2 back.
+    back = spark.createDataFrame([(0, 6, 9.0, "2", '{"id":2,"name":"b2"}')], "kafka_partition int, kafka_offset long, sec double, key string, value string")
+    add_file(back.selectExpr("kafka_partition", "kafka_offset", "timestamp_seconds(sec) as ts", "key", "value"), src, "f3")
+    state.run_latest_records(stream_of(spark, src), table, ck)
+    got = sorted((r.key, r.id, r.name) for r in state.read_latest_records(spark, table, schema).collect())
+    assert got == [("1", 1, "a2"), ("2", 2, "b2"), ("3", 3, None)]
 
 
 def test_watermarked_append_emits_closed_windows_once(spark, scratch):
