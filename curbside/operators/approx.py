@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +38,26 @@ def approx_fine_quantiles_by_code(df: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def route_heavy_hitters(df: DataFrame, share: float = 0.01) -> DataFrame:
-    """Routes holding at least ``share`` of all tickets, with their ticket counts.
+def route_heavy_hitters(df: DataFrame, share: float = 0.01, max_items: int = 10_000) -> DataFrame:
+    """Routes holding at least ``share`` of all tickets, with estimated ticket counts.
 
-    One pass: tickets are counted per route with a map-side partial step (a hot
-    route costs one row per task, not its rows), and the grand total is a
-    scalar subquery over the same counts, whose shuffle Spark reuses.  Counts
-    are exact, so they meet any error allowance.  The NULL route counts toward
-    the total but is not reported.
+    One pass with bounded memory: a single aggregate counts the tickets (N) and
+    builds a mergeable frequent-items sketch of their routes
+    (``approx_top_k``, tracking up to ``max_items`` routes per sketch; exact
+    while fewer distinct routes exist).  Its count error stays within a few
+    ten-thousandths of N at the default size, so reporting every route whose
+    estimate reaches 95% of the share keeps all routes at the share and none
+    below 90% of it.  The NULL route counts toward N but is not reported.
     """
-    counted = df.filter(F.col("ticket_number").isNotNull()).groupBy("route").agg(
-        F.count(F.lit(1)).alias("tickets")
+    keep = 0.95 * share
+    k = min(max_items, math.ceil(1 / keep) + 1)
+    summary = df.filter(F.col("ticket_number").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(route, {k}, {int(max_items)})").alias("top"),
+    )
+    items = summary.select("n", F.explode("top").alias("t")).select(
+        F.col("t.item").alias("route"), F.col("t.count").cast("long").alias("tickets"), "n"
     )
-    total = counted.agg(F.sum("tickets")).scalar()
-    # The NULL-route test reads the count, so it is not pushed below the
-    # aggregate and both branches keep one identical, reusable shuffle.
-    reported = F.when(F.col("route").isNotNull(), F.col("tickets"))
-    return counted.filter(reported >= F.lit(share) * total).select("route", "tickets")
+    return items.filter(
+        F.col("route").isNotNull() & (F.col("tickets") >= F.lit(keep) * F.col("n"))
+    ).select("route", "tickets")
