@@ -3,7 +3,7 @@
 Each micro-batch's window aggregates are stored per batch (see
 ``streaming.runner.run_batches``) and merged when read with the same merge
 rules the operators use for panes: counts and sums add, maxima and minima
-combine.  No state store grows with the stream.
+combine, distinct-count sketches union.  No state store grows with the stream.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 from curbside.sources.outputs import save_mode
 from curbside.streaming.runner import batch_schema, read_batches, run_batches
 
-_MERGE = {"sum": F.sum, "max": F.max, "min": F.min}
+# How partial values of two batches combine: counts and sums add, extremes
+# combine, HLL sketches union.
+_MERGE = {"sum": F.sum, "max": F.max, "min": F.min, "hll": F.hll_union_agg}
 
 
 def run_window_partials(

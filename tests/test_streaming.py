@@ -171,3 +171,20 @@ def test_window_partials_merge_to_batch_results(spark, scratch):
         stream_windows.merge_into_new_table(spark, table, schema, keys, merges, merged_to)
         again = stream_windows.read_window_metric(spark, merged_to, schema, keys, merges)
         assert again.count() == stream_windows.read_window_metric(spark, table, schema, keys, merges).count()
+
+
+def test_window_sketch_partials_merge(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from curbside.streaming import windows as stream_windows
+
+    src, table, ck = f"{scratch}/src", f"{scratch}/t", f"{scratch}/ck"
+    add_file(topic_rows(spark, VALID[:2]), src, "f1")
+    add_file(topic_rows(spark, VALID[2:], first_offset=2), src, "f2")
+    stream = stream_of(spark, src)
+    schema = stream_windows.partials_schema(stream, windows.window_ticket_sketches)
+    stream_windows.run_window_partials(stream, table, ck, windows.window_ticket_sketches)
+    merged = stream_windows.read_window_metric(spark, table, schema, [], {"sketch": "hll"})
+    got = merged.select("window_end", F.hll_sketch_estimate("sketch").alias("n"))
+    want = windows.approx_window_distinct_tickets(topic_rows(spark, VALID)).withColumnRenamed("distinct_tickets", "n")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
