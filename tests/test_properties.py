@@ -111,3 +111,24 @@ def test_issue_day_model(spark, values):
 
     rows = frame(spark, values).select("i", issue_day("v").alias("d")).orderBy("i").collect()
     assert [r.d for r in rows] == [py_issue_day(v) for v in values]
+
+
+ROWS = st.lists(
+    st.tuples(st.floats(-60, 60, allow_nan=False).map(lambda x: round(x, 3)), st.sampled_from(["a", "b", None]), st.integers(-100, 100)),
+    min_size=1,
+    max_size=60,
+)
+
+
+@SETTINGS
+@given(ROWS, st.sampled_from([("10 seconds", "2 seconds"), ("6 seconds", "3 seconds"), ("4 seconds", "4 seconds")]))
+def test_pane_windows_equal_direct_windows(spark, rows, sizes):
+    from curbside.operators.windows import windowed
+
+    size, slide = sizes
+    df = spark.createDataFrame(rows, "sec double, k string, v int").selectExpr("timestamp_seconds(sec) as ts", "k", "v")
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")]
+    merges = {"n": "sum", "s": "sum", "lo": "min", "hi": "max"}
+    pane = windowed(df, ["k"], aggs, size=size, slide=slide, merges=merges)
+    direct = windowed(df, ["k"], aggs, size=size, slide=slide)
+    assert sorted(map(tuple, pane.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
