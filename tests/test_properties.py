@@ -132,3 +132,28 @@ def test_pane_windows_equal_direct_windows(spark, rows, sizes):
     pane = windowed(df, ["k"], aggs, size=size, slide=slide, merges=merges)
     direct = windowed(df, ["k"], aggs, size=size, slide=slide)
     assert sorted(map(tuple, pane.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+
+
+FIELD = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from([" ", ",", '"', "0", "6", "A", "é", "駐", "/", "."]), min_size=0, max_size=8),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(*[FIELD] * 3), min_size=1, max_size=20))
+def test_citation_csv_round_trip(spark, rows):
+    import tempfile
+
+    from curbside.schema import CITATION_COLUMNS
+    from curbside.sources.citations import read_citations, write_citations_csv
+
+    full = [(a, None, None, None, None, None, None, None, None, None, None, b, c) + (None,) * 6 for a, b, c in rows]
+    df = spark.createDataFrame(full, ", ".join(f"{c} string" for c in CITATION_COLUMNS))
+    path = tempfile.mkdtemp(prefix="csv-round-") + "/citations"
+    write_citations_csv(df, path)
+    back = read_citations(spark, path)
+    assert back.columns == CITATION_COLUMNS
+    got = sorted(((r.ticket_number, r.location, r.route) for r in back.collect()), key=repr)
+    want = sorted(((a or None, b or None, c or None) for a, b, c in rows), key=repr)
+    assert got == want
