@@ -190,3 +190,33 @@ def fines_by_month(df: DataFrame, column: str = "fine_amount") -> DataFrame:
         .groupBy("month")
         .agg(F.count(F.lit(1)).alias("tickets"), F.sum("fine").alias("total_fine"))
     )
+
+
+def route_month_trend(df: DataFrame) -> DataFrame:
+    """Per route and issue month: tickets, the previous calendar month's tickets (0 if none) and the change.
+
+    Months come from the issue date in any of its layouts; rows without a
+    readable date are left out.  The window runs over one row per route and
+    month, never over raw rows.
+    """
+    from pyspark.sql import Window
+
+    from curbside.functions.dates import issue_day
+
+    day = issue_day("issue_date")
+    monthly = (
+        df.select("route", F.trunc(day, "month").alias("_m"), "ticket_number")
+        .filter(F.col("_m").isNotNull())
+        .groupBy("route", "_m")
+        .agg(tickets())
+    )
+    w = Window.partitionBy("route").orderBy("_m")
+    prev_month, prev_tickets = F.lag("_m").over(w), F.lag("tickets").over(w)
+    previous = F.when(prev_month == F.add_months(F.col("_m"), -1), prev_tickets).otherwise(F.lit(0)).cast("long")
+    return monthly.select(
+        "route",
+        F.date_format("_m", "yyyy-MM").alias("month"),
+        "tickets",
+        previous.alias("previous"),
+        (F.col("tickets") - previous).alias("change"),
+    )

@@ -221,3 +221,8 @@ def meter_ticket_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame
 def fine_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per issue month: rows and numeric fine total."""
     return counts.fines_by_month(citations(spark, data_dir))
+
+
+def route_ticket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and issue month: tickets and the change from the month before."""
+    return counts.route_month_trend(citations(spark, data_dir))
