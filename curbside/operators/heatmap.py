@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.counts import route_violation_counts
 from curbside.operators.filters import filter_values
-from curbside.operators.sizing import broadcast_if_small
+from curbside.operators.sizing import is_small
 from curbside.operators.topk import rank_order
 from curbside.schema import HEATMAP_DESCRIPTIONS, HEATMAP_ROUTES
 from curbside.workspace import shared_dir
@@ -39,14 +39,17 @@ def select_heatmap_cells(df: DataFrame, pairs: DataFrame) -> DataFrame:
     listed = pairs.select(
         F.col("route").alias("rowid"), F.col("violation_description").alias("columnid")
     )
-    wanted = broadcast_if_small(listed.distinct())
+    # One size check covers both uses: the distinct list is never larger.
+    small = is_small(listed)
+    wanted = F.broadcast(listed.distinct()) if small else listed.distinct()
     narrowed = df.join(
         wanted.withColumnRenamed("rowid", "route").withColumnRenamed("columnid", "violation_description"),
         ["route", "violation_description"],
         "left_semi",
     )
     cells = route_violation_counts(narrowed)
-    return cells.join(broadcast_if_small(listed), ["rowid", "columnid"]).select("rowid", "columnid", "value")
+    listed_side = F.broadcast(listed) if small else listed
+    return cells.join(listed_side, ["rowid", "columnid"]).select("rowid", "columnid", "value")
 
 
 def computed_violation_heatmap(df: DataFrame, routes: int = 4, descriptions: int = 5) -> DataFrame:
