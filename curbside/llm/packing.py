@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from curbside.llm.batches import map_texts
 
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 class WordTokenizer:
     """Token ids as little-endian 32-bit integers, found once per distinct word.
 
-    For tokenizers that never join text across a space or line feed.
+    For lower-case tokenizers that join no text across a space or line feed,
+    take punctuation after a letter by itself, and mark the last token of a
+    word with ``</w>``.
     """
 
     def __init__(self, path: str):
@@ -34,19 +36,42 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words``: those of letters in long lines, which costs half, the others one by one."""
+        plain = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        for start in range(0, len(plain), 1000):
+            part = plain[start : start + 1000]
+            ids = self._ids([" ".join(part)])[0]
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                self.known.update((w, data[4 * a : 4 * b]) for w, a, b in zip(part, [0, *ends], ends))
+            else:  # a letter came apart when it was normalised
+                others += part
+        for start in range(0, len(others), 1000):
+            part = others[start : start + 1000]
+            self.known.update(zip(part, (ids.tobytes() for ids in self._ids(part))))
+
+    def encode(self, text: bytes) -> bytes:
+        words = text.lower().replace(b"\n", b" ").decode().split(" ")
         known = self.known
-        new = [w for w in set(words) if w not in known]
-        if len(known) + len(new) > CACHED_WORDS:
+        new = {w for w in set(words) if w not in known}
+        if len(known) + 2 * len(new) > CACHED_WORDS:
             known.clear()
-            new = list(set(words))
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            new = set(words)
+        if new:
+            marked = [w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
+            self._learn([w for w in (new.difference(marked) | {w[:-1] for w in marked} | {".", ","}) if w not in known])
+            known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)
         return b"".join(map(known.__getitem__, words))
 
 
@@ -80,7 +105,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
         encode = _tokenizer(tokenizer_path).encode
         out: dict[str, list] = {k: [] for k in ("row", "start", "length", "ids", "doc_tokens")}
         for row, text in enumerate(texts):
-            ids = encode(text.decode()) + end
+            ids = encode(text) + end
             start = 0
             for length in piece_lengths(len(ids) // 4, sequence_length):
                 for k, v in zip(out, (row, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4)):

@@ -9,7 +9,7 @@ import pytest
 
 from curbside.llm.packing import pack_documents, piece_lengths
 
-TEXTS = [None, "", " ", "Plain words, it's 12 o'clock.", "é́  x y\x1cz\tq\n\nr", "<|endoftext|> inside", "word " * 5000, "a" * 9000]
+TEXTS = [None, "", " ", "Plain words, it's 12 o'clock.", "é́  x y\x1cz\tq\n\nr", "<|endoftext|> inside", "word " * 5000, "İstanbul ΣΑΣ ς. K. don't., x., a.b, É, e\u0301. ..., 7. q\u0301, I\u0307.", "a" * 9000]
 
 
 @pytest.fixture(scope="module")
