@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.llm.decontamination import benchmark_matches
 from curbside.llm.exact_dedup import exact_duplicates
+from curbside.llm.language import fit_language_model, identify_languages
 from curbside.llm.packing import pack_documents
 from curbside.llm.simhash_dedup import near_duplicates
+from curbside.llm.toxicity import fit_toxicity_model, score_toxicity
 from curbside.sources.tables import read_table
 
 
@@ -18,6 +21,11 @@ def word_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is held out from learning: the share ``part`` of ``parts`` by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all that are equal but for white space."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -34,3 +42,28 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the place and similarity of each."""
+    return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = fit_toxicity_model(docs.join(labels, "doc_id").where(~held_out(3, 1)))
+    return _with_held_out(score_toxicity(docs, model), 3, 1)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~held_out(4, 2)).select("text", "lang"))
+    return _with_held_out(identify_languages(docs, model), 4, 2)
+
+
+def _with_held_out(scores: DataFrame, parts: int, part: int) -> DataFrame:
+    first, *others = scores.columns
+    return scores.select(first, F.coalesce(held_out(parts, part), F.lit(False)).alias("held_out"), *others)
