@@ -11,6 +11,7 @@ from curbside.llm.decontamination import benchmark_matches
 from curbside.llm.exact_dedup import exact_duplicates
 from curbside.llm.language import fit_language_model, identify_languages
 from curbside.llm.packing import pack_documents
+from curbside.llm.repeats import remove_repeats
 from curbside.llm.simhash_dedup import near_duplicates
 from curbside.llm.toxicity import fit_toxicity_model, score_toxicity
 from curbside.sources.tables import read_table
@@ -49,6 +50,12 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is passages of 200 bytes or more that stand elsewhere too."""
+    rest = remove_repeats(read_table(spark, data_dir, "documents"))
+    return rest.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
