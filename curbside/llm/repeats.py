@@ -6,10 +6,10 @@ first.  Each window of that length is filed under the 32 bytes with the lowest
 hash in it, which equal windows share.  Neighbouring windows filed under the
 same place form a stretch.  Stretches that are equal as a whole need no sort.
 The others under one key form a suffix bucket: buckets are sorted one after
-another by the next 57 bytes, and ties among them are resolved by ranks of a
-difference cover, computed once: any two suffixes have two positions at the same
-small distance that both lie in the cover.  Thus no suffix is ever compared
-further than its first bytes, and memory stays within one block of buckets.
+another by the first and last 57 of these bytes, and ties among them are resolved
+by ranks of a difference cover, computed once: any two suffixes have two positions
+at the same small distance that both lie in the cover.  Thus long strings are
+compared for one position in seven only, and memory stays within one block.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def repeated_windows(texts: list[bytes]) -> list[np.ndarray]:
         strings = np.lib.stride_tricks.sliding_window_view(data, length)[places]
         return np.unique(strings.view(f"S{length}").ravel(), return_inverse=True)[1]
 
-    head = ranks(at, PERIOD)
+    # Both ends of a window, which the cover's strings between them overlap whatever the distance.
+    head = np.unique(ranks(at, PERIOD) << 32 | ranks(at + SPAN - PERIOD, PERIOD), return_inverse=True)[1]
     cover = np.flatnonzero(np.isin(np.arange(len(data) - rest + 1) % PERIOD, COVER))
     rank = np.zeros(len(data), np.int64)
     rank[cover] = ranks(cover, rest)
