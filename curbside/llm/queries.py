@@ -59,8 +59,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.join(labels, "doc_id").where(~held_out(3, 1)))
+    model = fit_toxicity_model(docs.select("doc_id", "text"), read_table(spark, data_dir, "labels").where(~held_out(3, 1)))
     return _with_held_out(score_toxicity(docs, model), 3, 1)
 
 

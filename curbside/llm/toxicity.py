@@ -198,14 +198,17 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -30, 30)))
 
 
-def fit_toxicity_model(labelled: DataFrame, per_label: int = 2500, longest: int = 20_000) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of about ``per_label`` texts of either label.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 2500, longest: int = 20_000) -> ToxicityModel:
+    """Learn from the texts of about ``per_label`` rows of ``labels`` with either value of ``toxic`` (0 or 1).
 
-    Rows with a NULL text or label, and texts over ``longest`` characters, are passed over.
+    The sample is drawn before the join with ``docs`` (by ``doc_id``), so only
+    its texts move.  Rows with a NULL text or label, and texts over ``longest``
+    characters, are passed over.
     """
-    usable = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= longest)).select("toxic", "text")
+    usable = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    sample = usable.sampleBy("toxic", {k: min(1.0, per_label / n) for k, n in counts.items()}, seed=11) if counts else usable
+    chosen = usable.sampleBy("toxic", {k: min(1.0, per_label / n) for k, n in counts.items()}, seed=11) if counts else usable
+    sample = docs.join(F.broadcast(chosen), "doc_id").where(F.length("text") <= longest).select("toxic", "text")
     rows = sorted(set(map(tuple, sample.collect())))
     texts = {label: without_copies([t for y, t in rows if y == label]) for label in (0, 1)}
     model = ToxicityModel(learn_terms(texts[1], texts[0]))

@@ -79,8 +79,10 @@ def test_toxicity_of_held_out_documents(spark, data_root):
 
 
 def test_odd_texts_and_missing_labels(spark):
-    labelled = spark.createDataFrame([("a text", None), (None, 1)], "text string, toxic int")
-    assert {r.score for r in score_toxicity(_odd(spark), fit_toxicity_model(labelled)).collect()} == {0.5}
+    labels = spark.createDataFrame([(3, None), (0, 1), (99, 1)], "doc_id long, toxic int")
+    for table in (labels, labels.where("false")):
+        model = fit_toxicity_model(_odd(spark).select("doc_id", "text"), table)
+        assert {r.score for r in score_toxicity(_odd(spark), model).collect()} == {0.5}
 
 
 @pytest.mark.parametrize("word", ["grumbo", "grumbos", "grubmo", "grumb", "grimbo", "ggrumbo", "xrumbo", "grumxo", "grum", "grumboo", "zif", "zifo", "zof", "", "plain"])
