@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.decontamination import benchmark_matches
 from curbside.llm.exact_dedup import exact_duplicates
+from curbside.llm.hidden_markov import score_texts
 from curbside.llm.language import fit_language_model, identify_languages
 from curbside.llm.packing import pack_documents
 from curbside.llm.repeats import remove_repeats
@@ -63,6 +64,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_held_out(score_toxicity(docs, model), 3, 1)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them, beside that of its single words."""
+    docs = read_table(spark, data_dir, "documents")
+    return _with_held_out(score_texts(docs, docs.where(~held_out(7, 2))), 7, 2)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of them."""
     docs = read_table(spark, data_dir, "documents")
