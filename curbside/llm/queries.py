@@ -11,6 +11,7 @@ from curbside.llm.decontamination import benchmark_matches
 from curbside.llm.exact_dedup import exact_duplicates
 from curbside.llm.hidden_markov import score_texts
 from curbside.llm.language import fit_language_model, identify_languages
+from curbside.llm.line_dedup import repeated_lines
 from curbside.llm.packing import pack_documents
 from curbside.llm.repeats import remove_repeats
 from curbside.llm.simhash_dedup import near_duplicates
@@ -57,6 +58,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rest.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
 
+def lines_to_remove(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that an equal or similar line of the documents precedes."""
+    return repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
