@@ -15,10 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.llm.batches import stored
+
 #: A run of at least 12 letters, digits or signs used in keys, with a digit in it.
-_VALUE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}"
+_VALUE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
 #: The same with the word before it and up to four signs between them.
-_CANDIDATE = rf"(?:[^\s=:\"']{{1,40}}[\s=:\"']{{1,4}})?{_VALUE}"
+_CANDIDATE = rf"(?:(?<![^\s=:\"'])[^\s=:\"']{{1,40}}+[\s=:\"']{{1,4}}+)?{_VALUE}"
 MEASURES = ["length", "digits", "capitals", "changes", "variety", "dictionary", "assigned"]
 
 
@@ -30,7 +32,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """
     path = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
     matches = F.regexp_extract_all(F.col("text"), F.lit(_CANDIDATE), F.lit(0))
-    found = docs.select("doc_id", path.alias("path"), F.posexplode(matches).alias("number", "match"))
+    found = docs.where(F.col("text").rlike("[0-9]")).select("doc_id", path.alias("path"), F.posexplode(matches).alias("number", "match"))
     value = F.regexp_extract("match", f"({_VALUE})$", 1)
     found = found.withColumn("value", value)
     before = F.substring(F.col("match"), F.lit(1), F.length("match") - F.length("value"))
@@ -70,7 +72,7 @@ def fit_secret_model(findings: DataFrame, rows: int = 5_000, words: int = 200) -
     eight letters.  Findings with a NULL among their columns are passed over.
     Both labels must occur.
     """
-    usable = findings.select("value", "before", "path", "secret").dropna()
+    usable = stored(findings.select("value", "before", "path", "secret").dropna())
     number = usable.count()
     sample = usable.sample(min(1.0, rows / max(1, number)), seed=13)
     word = F.lower(F.regexp_extract("before", "^([A-Za-z]{3,8})[^A-Za-z]", 1)).alias("word")
