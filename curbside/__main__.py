@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("servers")
     live.add_argument("source_topics")
     live.add_argument("checkpoint")
-    live.add_argument("--watermark", default="2 seconds")
+    live.add_argument("watermark", help="longest delay of a message that still counts, such as '1 hour'")
 
     relay = commands.add_parser("relay", help="relay record CSV files to JSON messages and print them back")
     relay.add_argument("folder")

@@ -16,7 +16,12 @@ def numeric_fine(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     trimmed = F.trim(c)
-    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+    return finite(F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double")))
+
+
+def finite(number: Column) -> Column:
+    """``number``, or NULL where it is beyond the range of DOUBLE, as ``1e999`` is."""
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def millions(value: Column | str, scale: int = 3) -> Column:

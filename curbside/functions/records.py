@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbside.functions.fines import DECIMAL_PATTERN
+from curbside.functions.fines import DECIMAL_PATTERN, finite
 from curbside.functions.lines import strict_int
 from curbside.schema import RECORD_FIELDS
 
@@ -24,7 +24,7 @@ def raw_record(line: Column | str) -> Column:
 
 def strict_double(text: Column) -> Column:
     """Text -> DOUBLE when it is a decimal number, else NULL."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
 
 
 def typed_fields(raw: Column) -> list[Column]:

@@ -153,7 +153,7 @@ def window_stats_by_code(lines: DataFrame, **window) -> DataFrame:
     )
 
 
-def window_ticket_sketches(lines: DataFrame, lg_k: int = 12, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
+def window_ticket_sketches(lines: DataFrame, lg_k: int = 14, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Per window, a mergeable HyperLogLog sketch of ticket texts (``window_end, sketch``).
 
     One sketch is built per slide-long pane and copied into the windows that
@@ -173,8 +173,8 @@ def merge_ticket_sketches(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("window_end").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
-def approx_window_distinct_tickets(lines: DataFrame, lg_k: int = 12, **window) -> DataFrame:
-    """HyperLogLog estimate of distinct tickets per window (relative error about 1.6% at lg_k 12)."""
+def approx_window_distinct_tickets(lines: DataFrame, lg_k: int = 14, **window) -> DataFrame:
+    """HyperLogLog estimate of distinct tickets per window (relative error about 0.8% at lg_k 14)."""
     sketches = window_ticket_sketches(lines, lg_k, **window)
     return sketches.select("window_end", F.hll_sketch_estimate("sketch").alias("distinct_tickets"))
 

@@ -44,7 +44,7 @@ def write_citations_csv(df: DataFrame, path: str) -> None:
     """Write citations as a header CSV folder with the published header names (see :func:`write_report` on reruns)."""
     renamed = df.select([df[c].alias(h) for c, h in zip(CITATION_COLUMNS, CITATION_CSV_HEADER)])
     (
-        renamed.write.mode(save_mode(path))
+        renamed.write.mode(save_mode(renamed.sparkSession, path))
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -76,7 +76,7 @@ def write_report(
         single = single.sortWithinPartitions(*order_by)
     single = single.select([c for c in df.columns if not c.startswith("_")])
     (
-        single.write.mode(save_mode(path))
+        single.write.mode(save_mode(single.sparkSession, path))
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

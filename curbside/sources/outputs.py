@@ -17,12 +17,17 @@ def _key(path: str) -> str:
     return path.rstrip("/")
 
 
-def save_mode(path: str) -> str:
-    """'overwrite' for a folder this process created before, else 'errorifexists'."""
+def save_mode(spark: SparkSession, path: str) -> str:
+    """'overwrite' for a folder this process created before, else 'errorifexists'.
+
+    A folder that is there already belongs to someone else, however often a
+    write to it is tried.
+    """
     key = _key(path)
     if key in _CREATED:
         return "overwrite"
-    _CREATED.add(key)
+    if not path_exists(spark, path):
+        _CREATED.add(key)
     return "errorifexists"
 
 

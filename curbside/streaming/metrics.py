@@ -24,7 +24,7 @@ def start_live_metrics(
     servers: str,
     source_topics: str,
     checkpoint: str,
-    watermark: str = "2 seconds",
+    watermark: str,
     topics: dict[str, str] | None = None,
     threshold: int = 50,
     trigger: str = "2 seconds",
@@ -32,7 +32,8 @@ def start_live_metrics(
     """Subscribe to citation lines and publish metric messages with all-replica acks.
 
     Windows are emitted once, in append mode, when the watermark passes their
-    end; rows later than ``watermark`` are not counted.  A smaller ``topics``
+    end; rows later than ``watermark`` are not counted, so it has no default:
+    give the longest delay that producers can have.  A smaller ``topics``
     map gives the one-metric feeds, e.g. ``{"fine_sum": "averageFine"}`` or
     ``{"count": "test"}``.
     """

@@ -62,4 +62,4 @@ def merge_into_new_table(
     """
     merged = read_window_metric(spark, table, schema, keys, merges)
     target = f"{out.rstrip('/')}/batch_id=0"
-    merged.write.mode(save_mode(target)).parquet(target)
+    merged.write.mode(save_mode(merged.sparkSession, target)).parquet(target)

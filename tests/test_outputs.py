@@ -12,8 +12,9 @@ def test_foreign_folder_is_not_removed(spark, tmp_path):
     target = tmp_path / "existing"
     target.mkdir()
     (target / "keep.txt").write_text("kept")
-    with pytest.raises(Exception):
-        write_report(spark.range(3), str(target))
+    for _ in range(2):
+        with pytest.raises(Exception):
+            write_report(spark.range(3), str(target))
     assert (target / "keep.txt").read_text() == "kept"
 
 
