@@ -11,29 +11,46 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.batches import stored
+from curbside.workspace import run_dir
 
 #: Groups of words whose frequency is counted together; any order of words gives the same result.
-_GROUPS = 4096
+_GROUPS = 1 << 16
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _plain_text(docs: DataFrame) -> Column:
+    """Lower-case text with every white space but line feeds as a blank."""
+    text = F.lower(F.coalesce(docs["text"], F.lit("")))
+    for space in "\t\x0b\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
+
+
+def _words(line: str | Column) -> Column:
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """Lines of at least ``least_words`` words: where they stand, their number, their distinct words."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lines = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    words = F.split(F.lower(F.regexp_replace("line", r"^\s+|\s+$", "")), r"\s+")
-    lines = lines.withColumn("words", words).where(F.size("words") >= least_words)
-    return lines.select(F.struct("doc_id", "line_no").alias("place"), F.xxhash64("line").alias("line_id"), "words")
+    """Lines of at least ``least_words`` words: ``place``, ``line_id`` and ``line``."""
+    lines = docs.select("doc_id", F.posexplode(F.split(_plain_text(docs), "\n")).alias("line_no", "line"))
+    lines = lines.where(F.size(_words("line")) >= least_words)
+    return lines.select(F.struct("doc_id", "line_no").alias("place"), F.xxhash64("line").alias("line_id"), "line")
 
 
-def _rarity(lines: DataFrame) -> str:
-    """One character for each group of words, higher for a more frequent group."""
+def _frequencies(docs: DataFrame) -> Column:
+    """An array with the rounded logarithm of the number of words in each group."""
+    words = docs.select(F.explode(F.split(F.replace(_plain_text(docs), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
     group = F.pmod(F.xxhash64("word"), F.lit(_GROUPS)).alias("group")
-    counts = {r["group"]: r["count"] for r in lines.select(F.explode("words").alias("word")).groupBy(group).count().collect()}
-    return "".join(chr(33 + min(90, round(4 * math.log2(counts.get(g, 0) + 1) / 2))) for g in range(_GROUPS))
+    counts = {r["group"]: r["count"] for r in words.groupBy(group).count().collect()}
+    levels = ",".join(str(round(2 * math.log2(counts.get(g, 0) + 1))) for g in range(_GROUPS))
+    return F.split(F.lit(levels), ",").cast("array<tinyint>")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -49,40 +66,54 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
     come first.  Of rows that repeat a ``doc_id``, equal lines with the same
     number count as one.  NULL and empty texts have no lines to remove.
     """
+    folder = run_dir(docs.sparkSession, "line-dedup")
+    frequencies = _frequencies(docs)
+
+    def ranked(line: str) -> Column:
+        """Distinct words as numbers, from rare to common."""
+        hashes = F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
+
+        def rank(h: Column) -> Column:
+            level = F.get(frequencies, F.pmod(h, F.lit(_GROUPS)).cast("int"))
+            return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+
+        return F.sort_array(F.transform(hashes, rank))
+
     lines = _lines(docs, least_words)
-    rarity = F.lit(_rarity(lines).encode())
-
-    def ranked(word):
-        h = F.xxhash64(word)
-        group = F.pmod(h, F.lit(_GROUPS)).cast("int")
-        rank = F.ascii(F.substring(rarity, group + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(rank.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
-
-    words = F.sort_array(F.array_distinct(F.transform("words", ranked)))
-    unique = stored(
-        lines.select("line_id", "place", words.alias("words")).groupBy("line_id").agg(
-            F.min("place").alias("first"), F.count("*").alias("copies"), F.any_value("words").alias("words")
-        )
+    unique = lines.groupBy("line_id").agg(
+        F.min("place").alias("first"), F.count("*").alias("copies"), F.any_value("line").alias("line")
     )
+    unique = _written(unique, f"{folder}/lines")
+
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), (size - F.ceil(size * F.lit(threshold) - 1e-9) + 1).cast("int"))
-    keys = unique.select("line_id", "first", size.alias("size"), F.posexplode(prefix).alias("at", "word"))
+    keys = unique.select("line_id", ranked("line").alias("words"))
+    keys = keys.select("line_id", size.alias("size"), F.posexplode(prefix).alias("at", "word"))
     x, y = keys.alias("x"), keys.alias("y")
     needed = (F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)) - 1e-9
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     possible = (
         (F.col("x.word") == F.col("y.word"))
-        & (F.col("y.first") < F.col("x.first"))
+        & (F.col("x.line_id") < F.col("y.line_id"))
         & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * threshold - 1e-9)
         & (left + F.least("x.at", "y.at") >= needed)
     )
-    pairs = x.join(y, possible).select(F.col("x.line_id").alias("line_id"), F.col("y.line_id").alias("other")).distinct()
-    other = unique.select(F.col("line_id").alias("other"), F.col("first").alias("match"), F.col("words").alias("other_words"))
-    common = F.size(F.array_intersect("words", "other_words"))
-    similar = common >= (size + F.size("other_words") - common) * threshold - 1e-9
-    near = pairs.join(unique.select("line_id", "words"), "line_id").join(other, "other").where(similar)
+    pairs = x.join(y, possible).select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct()
+    pairs = _written(pairs, f"{folder}/pairs")
+
+    # Only lines with a possible partner move again.
+    partners = pairs.select(F.explode(F.array("a", "b")).alias("line_id"))
+    compared = unique.join(partners, "line_id", "left_semi").select("line_id", "first", ranked("line").alias("words"))
+    a = compared.select(F.col("line_id").alias("a"), F.col("first").alias("a_first"), F.col("words").alias("a_words"))
+    b = compared.select(F.col("line_id").alias("b"), F.col("first").alias("b_first"), F.col("words").alias("b_words"))
+    common = F.size(F.array_intersect("a_words", "b_words"))
+    similar = common >= (F.size("a_words") + F.size("b_words") - common) * threshold - 1e-9
+    near = pairs.join(a, "a").join(b, "b").where(similar).select(
+        F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line_id"),
+        F.least("a_first", "b_first").alias("match"),
+    )
     near = near.groupBy("line_id").agg(F.min("match").alias("near"))
-    known = unique.join(near, "line_id", "left").where("copies > 1 or near is not null")
+    known = unique.select("line_id", "first", "copies").join(near, "line_id", "left").where("copies > 1 or near is not null")
     known = known.select("line_id", F.least("first", "near").alias("match"))
     found = lines.select("line_id", "place").join(known, "line_id").where("match < place")
     return found.select("place.*", F.col("match.doc_id").alias("match_doc_id"), F.col("match.line_no").alias("match_line_no"))
