@@ -2,9 +2,9 @@
 
 An exact set-similarity join: the distinct words of a line are ordered from
 rare to common.  Two lines that share enough words must share one among their
-first few, so only these are joined.  Where the shared word stands, and how
-long both lines are, rules out most pairs; the rest is settled by the exact
-Jaccard similarity.
+first few, so only these are joined.  Where the shared word stands, how long
+both lines are, and a 64-bit summary of their words rule out most pairs; the
+rest is settled by the exact Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -53,6 +53,15 @@ def _frequencies(docs: DataFrame) -> Column:
     return F.split(F.lit(levels), ",").cast("array<tinyint>")
 
 
+def _parities(words: str) -> Column:
+    """64 bits, each telling whether an odd number of the words belong to it.
+
+    Two sets differ in at least as many words as these bits differ.
+    """
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
     """Lines to remove, as an equal or similar line stands earlier.
 
@@ -88,7 +97,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), (size - F.ceil(size * F.lit(threshold) - 1e-9) + 1).cast("int"))
     keys = unique.select("line_id", ranked("line").alias("words"))
-    keys = keys.select("line_id", size.alias("size"), F.posexplode(prefix).alias("at", "word"))
+    keys = keys.select("line_id", size.alias("size"), _parities("words").alias("odd"), F.posexplode(prefix).alias("at", "word"))
     x, y = keys.alias("x"), keys.alias("y")
     needed = (F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)) - 1e-9
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
@@ -97,6 +106,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
         & (F.col("x.line_id") < F.col("y.line_id"))
         & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * threshold - 1e-9)
         & (left + F.least("x.at", "y.at") >= needed)
+        & (F.bit_count(F.col("x.odd").bitwiseXOR(F.col("y.odd"))) <= F.col("x.size") + F.col("y.size") - 2 * needed)
     )
     pairs = x.join(y, possible).select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct()
     pairs = _written(pairs, f"{folder}/pairs")
