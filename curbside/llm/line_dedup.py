@@ -4,7 +4,9 @@ An exact set-similarity join: the distinct words of a line are ordered from
 rare to common.  Two lines that share enough words must share one among their
 first few, so only these are joined.  Where the shared word stands, how long
 both lines are, and a 64-bit summary of their words rule out most pairs; the
-rest is settled by the exact Jaccard similarity.
+rest is settled by the exact Jaccard similarity.  A line that is known to match
+an early line is only compared with lines before that one, so the variants of
+a frequent line are not compared with each other.
 """
 
 from __future__ import annotations
@@ -62,6 +64,18 @@ def _parities(words: str) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
+def _matches(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    """The earliest line of ``pairs`` (``later``, ``earlier``) that is similar to each later one: ``line_id``, ``match``."""
+    partners = pairs.select(F.explode(F.array("later", "earlier")).alias("line_id"))
+    words = words.join(partners, "line_id", "left_semi")
+    later = words.select(F.col("line_id").alias("later"), F.col("words").alias("own"))
+    earlier = words.select(F.col("line_id").alias("earlier"), "place", F.col("words").alias("other"))
+    common = F.size(F.array_intersect("own", "other"))
+    similar = common >= (F.size("own") + F.size("other") - common) * threshold - 1e-9
+    found = pairs.join(later, "later").join(earlier, "earlier").where(similar)
+    return found.groupBy(F.col("later").alias("line_id")).agg(F.min("place").alias("match"))
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
     """Lines to remove, as an equal or similar line stands earlier.
 
@@ -78,52 +92,55 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
     folder = run_dir(docs.sparkSession, "line-dedup")
     frequencies = _frequencies(docs)
 
-    def ranked(line: str) -> Column:
-        """Distinct words as numbers, from rare to common."""
-        hashes = F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
-
-        def rank(h: Column) -> Column:
-            level = F.get(frequencies, F.pmod(h, F.lit(_GROUPS)).cast("int"))
-            return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    def rank(h: Column) -> Column:
+        level = F.get(frequencies, F.pmod(h, F.lit(_GROUPS)).cast("int"))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-        return F.sort_array(F.transform(hashes, rank))
+    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
+    by_rarity = F.sort_array(F.transform("hashes", rank))
+    size = F.size("words")
+    prefix = F.slice("words", F.lit(1), (size - F.ceil(size * F.lit(threshold) - 1e-9) + 1).cast("int"))
 
     lines = _lines(docs, least_words)
     unique = lines.groupBy("line_id").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.any_value("line").alias("line")
+        F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("line").alias("line")
+    )
+    unique = unique.withColumn("hashes", hashes).withColumn("words", by_rarity).select(
+        "line_id", "place", "copies", "line", size.alias("size"), _parities("words").alias("odd"), prefix.alias("prefix"),
+        F.array(F.array_min("hashes"), F.array_max("hashes")).alias("ends"),
     )
     unique = _written(unique, f"{folder}/lines")
-
-    size = F.size("words")
-    prefix = F.slice("words", F.lit(1), (size - F.ceil(size * F.lit(threshold) - 1e-9) + 1).cast("int"))
-    keys = unique.select("line_id", ranked("line").alias("words"))
-    keys = keys.select("line_id", size.alias("size"), _parities("words").alias("odd"), F.posexplode(prefix).alias("at", "word"))
+    words = unique.select("line_id", "place", hashes.alias("words"))
+    place = F.struct("place.doc_id", "place.line_no").alias("place")
+
+    def alike(x: str, y: str) -> tuple[Column, Column]:
+        """The words that two similar lines must share, and whether their sizes and summaries allow that."""
+        sizes = F.col(f"{x}.size") + F.col(f"{y}.size")
+        needed = sizes * (threshold / (1 + threshold)) - 1e-9
+        near = F.least(f"{x}.size", f"{y}.size") >= F.greatest(f"{x}.size", f"{y}.size") * threshold - 1e-9
+        return needed, near & (F.bit_count(F.col(f"{x}.odd").bitwiseXOR(F.col(f"{y}.odd"))) <= sizes - 2 * needed)
+
+    # Many variants of one line mostly share their lowest or highest hash with an early one.
+    # Each is compared with the first such line; later on only lines before that match matter.
+    ends = unique.select(F.explode("ends").alias("end"), F.struct(place, "line_id", "size", "odd").alias("line"))
+    firsts = ends.groupBy("end").agg(F.min("line").alias("first"))
+    same_end = ends.join(firsts, "end").where("first.line_id != line.line_id").where(alike("line", "first")[1])
+    same_end = same_end.select(F.col("line.line_id").alias("later"), F.col("first.line_id").alias("earlier")).distinct()
+    early = _written(_matches(_written(same_end, f"{folder}/same-end"), words, threshold), f"{folder}/early")
+
+    keys = unique.join(early, "line_id", "left").select(
+        "line_id", "size", "odd", place, F.coalesce("match", place).alias("before"), F.posexplode("prefix").alias("at", "word")
+    )
     x, y = keys.alias("x"), keys.alias("y")
-    needed = (F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)) - 1e-9
+    needed, near = alike("x", "y")
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    possible = (
-        (F.col("x.word") == F.col("y.word"))
-        & (F.col("x.line_id") < F.col("y.line_id"))
-        & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * threshold - 1e-9)
-        & (left + F.least("x.at", "y.at") >= needed)
-        & (F.bit_count(F.col("x.odd").bitwiseXOR(F.col("y.odd"))) <= F.col("x.size") + F.col("y.size") - 2 * needed)
-    )
-    pairs = x.join(y, possible).select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct()
-    pairs = _written(pairs, f"{folder}/pairs")
-
-    # Only lines with a possible partner move again.
-    partners = pairs.select(F.explode(F.array("a", "b")).alias("line_id"))
-    compared = unique.join(partners, "line_id", "left_semi").select("line_id", "first", ranked("line").alias("words"))
-    a = compared.select(F.col("line_id").alias("a"), F.col("first").alias("a_first"), F.col("words").alias("a_words"))
-    b = compared.select(F.col("line_id").alias("b"), F.col("first").alias("b_first"), F.col("words").alias("b_words"))
-    common = F.size(F.array_intersect("a_words", "b_words"))
-    similar = common >= (F.size("a_words") + F.size("b_words") - common) * threshold - 1e-9
-    near = pairs.join(a, "a").join(b, "b").where(similar).select(
-        F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line_id"),
-        F.least("a_first", "b_first").alias("match"),
-    )
-    near = near.groupBy("line_id").agg(F.min("match").alias("near"))
-    known = unique.select("line_id", "first", "copies").join(near, "line_id", "left").where("copies > 1 or near is not null")
-    known = known.select("line_id", F.least("first", "near").alias("match"))
+    possible = (F.col("x.word") == F.col("y.word")) & near & (left + F.least("x.at", "y.at") >= needed)
+    pairs = x.join(y, possible & (F.col("x.place") < F.col("y.before")))
+    pairs = pairs.select(F.col("y.line_id").alias("later"), F.col("x.line_id").alias("earlier")).distinct()
+    matches = _matches(_written(pairs, f"{folder}/pairs"), words, threshold).union(early)
+    matches = matches.groupBy("line_id").agg(F.min("match").alias("match"))
+
+    known = unique.select("line_id", "place", "copies").join(matches, "line_id", "left")
+    known = known.where("copies > 1 or match is not null").select("line_id", F.least("place", "match").alias("match"))
     found = lines.select("line_id", "place").join(known, "line_id").where("match < place")
     return found.select("place.*", F.col("match.doc_id").alias("match_doc_id"), F.col("match.line_no").alias("match_line_no"))
