@@ -22,8 +22,19 @@ from curbside.workspace import run_dir
 _GROUPS = 1 << 16
 
 
+#: Makes Spark delete the shuffle files of a query when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("compression", "zstd").parquet(path)
+    """Store ``df`` as a table; nothing reads the shuffle files behind it again."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.parquet(path)
 
 
@@ -135,7 +146,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
     needed, near = alike("x", "y")
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     possible = (F.col("x.word") == F.col("y.word")) & near & (left + F.least("x.at", "y.at") >= needed)
-    pairs = x.join(y, possible & (F.col("x.place") < F.col("y.before")))
+    # The last condition follows from the others; with it both sides have the same columns and share one shuffle.
+    pairs = x.join(y, possible & (F.col("x.place") < F.col("y.before")) & (F.col("x.before") <= F.col("y.place")))
     pairs = pairs.select(F.col("y.line_id").alias("later"), F.col("x.line_id").alias("earlier")).distinct()
     matches = _matches(_written(pairs, f"{folder}/pairs"), words, threshold).union(early)
     matches = matches.groupBy("line_id").agg(F.min("match").alias("match"))
