@@ -36,11 +36,19 @@ def _class(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % CLASSES
 
 
+class _Symbols(dict):
+    """Symbols of frequent words; any other word has that of its class."""
+
+    def __missing__(self, word: bytes) -> int:
+        return 1 + _class(word)
+
+
 class HiddenMarkov:
     """Initial, transition and emission probabilities over symbols."""
 
     def __init__(self, frequent: list[bytes], states: int, share: np.ndarray):
-        self.symbols = {END: 0} | {w: CLASSES + 1 + i for i, w in enumerate(w for w in frequent if w != END)}
+        self.symbols = _Symbols({w: CLASSES + 1 + i for i, w in enumerate(w for w in frequent if w != END)})
+        self.symbols[END] = 0
         size = CLASSES + len(self.symbols)
         noise = np.random.default_rng(3).uniform(0.5, 1.5, (states, size))
         self.emission = noise * (share[:size] + 1e-9)
@@ -51,15 +59,12 @@ class HiddenMarkov:
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
         """Symbols of all texts, where each text starts, its length, and its words without a symbol of their own."""
         codes, lengths, others = [], [], []
-        known = self.symbols.get
+        symbol = self.symbols.__getitem__
         for text in texts:
             words = tokens(text)
-            found = list(map(known, words))
-            unknown = [i for i, s in enumerate(found) if s is None]
-            for i in unknown:
-                found[i] = 1 + _class(words[i])
-            others.append([words[i] for i in unknown])
-            codes.append(np.array(found, np.int32))
+            found = np.array(list(map(symbol, words)), np.int32)
+            others.append([words[i] for i in np.flatnonzero((found > 0) & (found <= CLASSES)).tolist()])
+            codes.append(found)
             lengths.append(len(found))
         sizes = np.array(lengths, np.int64)
         return np.concatenate(codes), np.cumsum(sizes) - sizes, sizes, others
@@ -69,13 +74,13 @@ class HiddenMarkov:
         codes, starts, lengths, _ = self.encode(texts)
         cuts = np.concatenate([np.arange(s, s + n, _TRAINING_CHAIN) for s, n in zip(starts, lengths)])
         sizes = np.diff(np.append(cuts, len(codes)))
-        e = self.emission.T.astype(np.float32)[codes]
-        initial = np.where(np.isin(cuts, starts)[:, None], self.initial, 1 / len(self.initial))
-        alpha, _ = chains.forward(e, cuts, sizes, initial[np.argsort(-sizes, kind="stable")], self.moves)
-        beta = chains.backward(e, cuts, sizes, self.moves)
+        e, moves = self.emission.T.astype(np.float32)[codes], self.moves.astype(np.float32)
+        initial = np.where(np.isin(cuts, starts)[:, None], self.initial, 1 / len(self.initial)).astype(np.float32)
+        alpha, _ = chains.forward(e, cuts, sizes, initial[np.argsort(-sizes, kind="stable")], moves)
+        beta = chains.backward(e, cuts, sizes, moves)
         share = chains.posteriors(alpha, beta)
         emitted = [np.bincount(codes, s, self.emission.shape[1]) for s in share.T]
-        return np.column_stack((share[starts].sum(axis=0), chains.transition_counts(e, cuts, alpha, beta, self.moves), emitted))
+        return np.column_stack((share[starts].sum(axis=0), chains.transition_counts(e, cuts, alpha, beta, moves), emitted))
 
     def update(self, counts: np.ndarray) -> None:
         """Set all probabilities from expected counts, none of them to zero."""
