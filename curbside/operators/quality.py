@@ -18,21 +18,13 @@ def distinct_citation_rows(df: DataFrame) -> DataFrame:
 def duplicate_ticket_audit(df: DataFrame, ticket: str = "ticket_number") -> DataFrame:
     """Tickets on two or more rows, with their row count and number of distinct rows.
 
-    Tickets are counted first on the narrow ticket column (combined map-side),
-    and only rows of repeated tickets are kept by a semi-join, so the wide
-    all-column aggregate sees a small share of the table.  When the semi-join
-    shuffles by ticket, both later aggregates reuse that partitioning.
+    Copies of a full row are counted first, then the rows of each ticket.  Both
+    counts combine before their shuffle, and full rows are dealt by all columns,
+    so a ticket with very many rows never gathers in one task.
     """
-    repeated = (
-        df.filter(F.col(ticket).isNotNull())
-        .groupBy(ticket)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= 2)
-        .select(ticket)
-    )
-    rows = df.join(repeated, ticket, "left_semi")
-    per_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.groupBy(ticket).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    per_row = df.filter(F.col(ticket).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_ticket = per_row.groupBy(ticket).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    return per_ticket.filter(F.col("rows") >= 2)
 
 
 def distinct_ticket_count(df: DataFrame, ticket: str = "ticket_number") -> DataFrame:
