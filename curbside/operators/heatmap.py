@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from curbside.operators.counts import route_violation_counts
 from curbside.operators.filters import filter_values
-from curbside.operators.sizing import is_small
 from curbside.operators.topk import rank_order
 from curbside.schema import HEATMAP_DESCRIPTIONS, HEATMAP_ROUTES
 from curbside.workspace import shared_dir
@@ -32,24 +31,15 @@ def violation_heatmap(
 def select_heatmap_cells(df: DataFrame, pairs: DataFrame) -> DataFrame:
     """One cell per listed ``(route, violation_description)`` pair, repeats kept.
 
-    Equal to a UNION ALL of one filter per pair, from a single scan: rows are
-    first narrowed to the listed pairs with a semi-join, counted, and joined
-    back to the list so that a pair listed twice yields its cell twice.
+    Equal to a UNION ALL of one filter per pair, from a single scan: all cells
+    are counted first, with a map-side step, and the counts then joined to the
+    list.  Each pair has one count, so no pair is hot in the join, and a pair
+    listed twice yields its cell twice.
     """
     listed = pairs.select(
         F.col("route").alias("rowid"), F.col("violation_description").alias("columnid")
     )
-    # One size check covers both uses: the distinct list is never larger.
-    small = is_small(listed)
-    wanted = F.broadcast(listed.distinct()) if small else listed.distinct()
-    narrowed = df.join(
-        wanted.withColumnRenamed("rowid", "route").withColumnRenamed("columnid", "violation_description"),
-        ["route", "violation_description"],
-        "left_semi",
-    )
-    cells = route_violation_counts(narrowed)
-    listed_side = F.broadcast(listed) if small else listed
-    return cells.join(listed_side, ["rowid", "columnid"]).select("rowid", "columnid", "value")
+    return route_violation_counts(df).join(listed, ["rowid", "columnid"]).select("rowid", "columnid", "value")
 
 
 def computed_violation_heatmap(df: DataFrame, routes: int = 4, descriptions: int = 5) -> DataFrame:
