@@ -258,3 +258,23 @@ def plate_state_share(lines: DataFrame, home_state: str = "CA", **window) -> Dat
         **window,
     )
     return counts.withColumn("share", F.col("out_of_state") / F.col("lines"))
+
+
+def window_fine_sketches(lines: DataFrame, k: int = 1000, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Per window and violation code, the valid lines (``fines``) and a mergeable quantile sketch of their fines.
+
+    One sketch is built per slide-long pane and merged into the windows that
+    contain the pane.  ``k`` bounds its size; at 1000 ranks are off by about 0.3%.
+    """
+    fines = parsed(lines).filter("is_valid").groupBy(F.window("ts", slide).alias("_p"), "violation_code")
+    panes = fines.agg(F.count(F.lit(1)).alias("fines"), F.kll_sketch_agg_bigint(F.col("fine").cast("long"), k).alias("sketch"))
+    spread = spread_panes(panes, duration_micros(size), duration_micros(slide))
+    return spread.groupBy("window_end", "violation_code").agg(
+        F.sum("fines").alias("fines"), F.kll_merge_agg_bigint("sketch", k).alias("sketch")
+    )
+
+
+def fine_quantiles(sketches: DataFrame) -> DataFrame:
+    """Median and 90th-percentile fine of each row of :func:`window_fine_sketches`."""
+    quantile = lambda rank: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("int")
+    return sketches.select("window_end", "violation_code", "fines", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))

@@ -10,6 +10,7 @@ from curbside.operators import windows
 from curbside.sources.tables import read_table, stream_table
 from curbside.sources.topics import message_text
 from curbside.streaming import archive, metrics, state
+from curbside.streaming import windows as stream_windows
 from curbside.streaming.runner import batch_schema, read_folder, run_to_folder
 from curbside.workspace import run_dir
 
@@ -102,6 +103,19 @@ def approx_window_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFr
 
 # --- streaming jobs over the topic ---------------------------------------------------
 
+def window_fine_quantiles_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and code, valid lines with their approximate median and 90th-percentile fine."""
+    work = run_dir(spark, "fine-quantiles")
+    stream = stream_table(spark, data_dir, TABLE)
+    partial = windows.window_fine_sketches
+    stream_windows.run_window_partials(stream, f"{work}/partials", f"{work}/checkpoint", partial)
+    merged = stream_windows.read_window_metric(
+        spark, f"{work}/partials", stream_windows.partials_schema(stream, partial),
+        ["violation_code"], {"fines": "sum", "sketch": "kll"},
+    )
+    return windows.fine_quantiles(merged)
+
+
 def _metric_feed(spark: SparkSession, data_dir: str, job: str, dedup: bool = False, topics=None) -> DataFrame:
     work = run_dir(spark, job)
     stream = stream_table(spark, data_dir, TABLE)

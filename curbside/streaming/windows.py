@@ -18,8 +18,8 @@ from curbside.sources.outputs import save_mode
 from curbside.streaming.runner import batch_schema, read_batches, run_batches
 
 # How partial values of two batches combine: counts and sums add, extremes
-# combine, HLL sketches union.
-_MERGE = {"sum": F.sum, "max": F.max, "min": F.min, "hll": F.hll_union_agg}
+# combine, HLL sketches union, quantile sketches merge.
+_MERGE = {"sum": F.sum, "max": F.max, "min": F.min, "hll": F.hll_union_agg, "kll": lambda name: F.kll_merge_agg_bigint(name, 1000)}
 
 
 def run_window_partials(
