@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.operators import approx, counts, filters, heatmap, quality, topk
+from curbside.operators import approx, counts, filters, heatmap, quality, topk, vehicles
 from curbside.sources.tables import read_table
 
 
@@ -226,3 +226,8 @@ def fine_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_ticket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route and issue month: tickets and the change from the month before."""
     return counts.route_month_trend(citations(spark, data_dir))
+
+
+def out_of_state_repeat_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles with out-of-state plates that were ticketed on several days."""
+    return vehicles.repeat_plates(citations(spark, data_dir), read_table(spark, data_dir, "citation_plates"))
