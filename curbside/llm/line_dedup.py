@@ -87,12 +87,13 @@ def _matches(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
     return found.groupBy(F.col("later").alias("line_id")).agg(F.min("place").alias("match"))
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1) -> DataFrame:
     """Lines to remove, as an equal or similar line stands earlier.
 
     Lines are in the order of ``doc_id`` and line number.  Similar means a
     Jaccard similarity of their distinct lower-case words of ``threshold`` or
-    more.  Lines of fewer than ``least_words`` words are left alone.
+    more.  Lines of fewer than ``least_words`` words are left alone; by default
+    only blank ones.
 
     Returns ``doc_id``, ``line_no`` (from 0), ``match_doc_id`` and
     ``match_line_no`` of the earliest line that is equal or similar.  A match

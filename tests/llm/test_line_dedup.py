@@ -15,17 +15,20 @@ def test_equals_comparison_of_all_lines(spark):
         part = line.split()
         part[rng.randrange(len(part))] = "Other"
         lines.append(" ".join(part))
+    lines += [" ".join(rng.choices(words[:12], k=rng.randint(1, 4))) for _ in range(40)]
+    lines += ["All rights reserved.", "all  rights reserved.", "reserved. all rights", "end", "END end", "all rights"]
     lines += ["", "  ", "a b c d e", " A b  c d e\t", "é é é é é", *lines[:9]]
     rng.shuffle(lines)
     texts = ["\n".join(lines[i : i + 7]) for i in range(0, len(lines), 7)] + [None, "", lines[0]]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, place string")
     got = {(r.doc_id, r.line_no): (r.match_doc_id, r.match_line_no) for r in repeated_lines(docs).collect()}
     placed = [((d, n), line.split(), set(line.lower().split())) for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n"))]
-    placed = [(p, s) for p, w, s in placed if len(w) >= 5]
+    placed = [(p, s) for p, w, s in placed if w]
     want = {}
     for i, (place, own) in enumerate(placed):
         earlier = [p for p, s in placed[:i] if len(own & s) >= 0.8 * len(own | s) - 1e-9]
         if earlier:
             want[place] = earlier[0]
     assert got == want and len(want) > 20
+    assert sum(len(own) < 5 for place, own in placed if place in want) > 10
     assert repeated_lines(docs.where("false")).count() == 0
