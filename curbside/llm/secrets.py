@@ -19,8 +19,10 @@ from curbside.llm.batches import stored
 
 #: A run of at least 12 letters, digits or signs used in keys, with a digit in it.
 _VALUE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
-#: The same with the word before it and up to four signs between them.
-_CANDIDATE = rf"(?:(?<![^\s=:\"'])[^\s=:\"']{{1,40}}+[\s=:\"']{{1,4}}+)?{_VALUE}"
+#: The word before a value with the signs after it.
+_BEFORE = r"(?<![^\s=:\"'])[^\s=:\"']{1,40}+[\s=:\"']{1,4}+"
+#: A value and what is before it.  Matches are empty, so a value can also be the word before the next one.
+_CANDIDATE = rf"(?=({_VALUE}))(?:(?<=({_BEFORE}))|)"
 MEASURES = ["length", "digits", "capitals", "changes", "variety", "dictionary", "assigned"]
 
 
@@ -31,12 +33,10 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     table's ``source``, or empty without one.  A NULL text has no candidates.
     """
     path = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
-    matches = F.regexp_extract_all(F.col("text"), F.lit(_CANDIDATE), F.lit(0))
+    value, before = (F.regexp_extract_all(F.col("text"), F.lit(_CANDIDATE), F.lit(group)) for group in (1, 2))
+    matches = F.arrays_zip(value.alias("value"), before.alias("before"))
     found = docs.where(F.col("text").rlike("[0-9]")).select("doc_id", path.alias("path"), F.posexplode(matches).alias("number", "match"))
-    value = F.regexp_extract("match", f"({_VALUE})$", 1)
-    found = found.withColumn("value", value)
-    before = F.substring(F.col("match"), F.lit(1), F.length("match") - F.length("value"))
-    return found.select("doc_id", "number", "value", before.alias("before"), "path")
+    return found.select("doc_id", "number", "match.value", "match.before", "path")
 
 
 def _measured(findings: DataFrame, dictionary: list[str]) -> DataFrame:

@@ -28,3 +28,15 @@ def test_forest_removes_false_positives(spark):
     odd = [None, "", "plain words only", "aa1234567890bb", 'token = "' + "a1" * 5000 + '"', "x=abcdefghijk1 y=abcdefghijk2"]
     rows = scan_secrets(table([(t, 0) for t in odd]).drop("source"), fit_secret_model(labels)).collect()
     assert sorted((r.doc_id, r.number, len(r.value)) for r in rows) == [(3, 0, 14), (4, 0, 10_000), (5, 0, 12), (5, 1, 12)]
+
+
+def _candidates(spark, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    return [(r.value, r.before) for r in find_candidates(docs).orderBy("number").collect()]
+
+
+def test_neighbouring_keys_are_all_found(spark):
+    # Made-up keys.
+    keys = [f"k{i}madeupkey{i}" for i in range(10, 16)]
+    for sign in " ", "\n", ":":
+        assert _candidates(spark, sign.join(keys)) == list(zip(keys, ["", *(key + sign for key in keys)]))
