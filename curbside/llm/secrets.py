@@ -1,7 +1,7 @@
 """Find secrets such as keys and passwords in texts, and tell them from harmless look-alikes.
 
-Candidates are runs of letters and digits that no ordinary word looks like.  A
-random forest, trained on findings that people or other tools have labelled,
+Candidates are runs of letters and digits that no ordinary word looks like, and
+whatever is assigned to a name.  A random forest, trained on findings that people or other tools have labelled,
 judges each by its make-up, its path and the word before it.  All work is done
 by DataFrame functions and Spark's own forest.
 """
@@ -18,25 +18,40 @@ from pyspark.sql import functions as F
 from curbside.llm.batches import stored
 
 #: A run of at least 12 letters, digits or signs used in keys, with a digit in it.
-_VALUE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
+_RUN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
+#: What stands between a name and the value assigned to it: = or : with blanks, and an opening quote.
+_ASSIGNS = r"(?<=[^\s=:])[ \t]*+[=:]++>?+[ \t]*+(?:\\*+[\"'])?+"
+#: Part of a value without quotes: no further assignment, no markup tag, and no punctuation that ends the value.
+_PART = r"(?:(?![&,;][\w.-]++[=:]|</?\w++ ?/?>)(?:[^\s\"'=:&,;.)\]}>\\]|[&,;.)\]}>\\]++(?![\s\"']|\z)))++"
+#: An assigned value: all between quotes, or up to a blank.  The bound keeps long chains of = or : linear;
+#: what follows each of these signs is a value of its own as well.
+_ASSIGNED = (
+    r"(?<=[\s=:>]\")(?:[^\"\\\n]|\\.)++(?=\")|(?<=[\s=:>]')(?:[^'\\\n]|\\.)++(?=')"
+    rf"|{_PART}(?:[=:]++{_PART}){{0,8}}+=*+"
+)
 #: The word before a value with the signs after it.
-_BEFORE = r"(?<![^\s=:\"'])[^\s=:\"']{1,40}+[\s=:\"']{1,4}+"
-#: A value and what is before it.  Matches are empty, so a value can also be the word before the next one.
-_CANDIDATE = rf"(?=({_VALUE}))(?:(?<=({_BEFORE}))|)"
+_BEFORE = r"(?<![^\s=:\"'>\\])[^\s=:\"'>\\]{1,40}+[\s=:\"'>\\]{1,20}+"
+#: An assigned value or else a run, and what is before it.  Values are not consumed, so one can also be the word
+#: before the next or hold another.
+_CANDIDATE = rf"(?:{_ASSIGNS}(?=({_ASSIGNED}))|(?=({_RUN})))(?:(?<=({_BEFORE}))|)"
 MEASURES = ["length", "digits", "capitals", "changes", "variety", "dictionary", "assigned"]
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Every candidate in whole texts: ``doc_id``, ``number`` in the text, ``value``, ``before``, ``path``.
 
+    An assigned value can hold further candidates, which are listed as well.
     ``before`` is the preceding word with the signs after it.  ``path`` is the
     table's ``source``, or empty without one.  A NULL text has no candidates.
     """
     path = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
-    value, before = (F.regexp_extract_all(F.col("text"), F.lit(_CANDIDATE), F.lit(group)) for group in (1, 2))
-    matches = F.arrays_zip(value.alias("value"), before.alias("before"))
-    found = docs.where(F.col("text").rlike("[0-9]")).select("doc_id", path.alias("path"), F.posexplode(matches).alias("number", "match"))
-    return found.select("doc_id", "number", "match.value", "match.before", "path")
+    assigned, run, before = (F.regexp_extract_all(F.col("text"), F.lit(_CANDIDATE), F.lit(group)) for group in (1, 2, 3))
+    last = F.concat(F.array(F.lit("")), assigned)
+    matches = F.arrays_zip(assigned.alias("assigned"), run.alias("run"), before.alias("before"), last.alias("last"))
+    # A run that is all of an assigned value matches again right after it.
+    matches = F.filter(matches, lambda match: (match["run"] == "") | (match["run"] != match["last"]))
+    found = docs.where(F.col("text").rlike("[0-9=:]")).select("doc_id", path.alias("path"), F.posexplode(matches).alias("number", "match"))
+    return found.select("doc_id", "number", F.concat("match.assigned", "match.run").alias("value"), "match.before", "path")
 
 
 def _measured(findings: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -53,7 +68,7 @@ def _measured(findings: DataFrame, dictionary: list[str]) -> DataFrame:
             "variety": F.size(F.array_distinct(F.split("value", ""))) / size,
             "dictionary": 1 - F.length(F.regexp_replace(F.lower("value"), known, "")) / size,
             "assigned": F.col("before").rlike("[=:]").cast("double"),
-            "word": F.lower(F.regexp_extract("before", r"^([^\s=:\"']*)", 1)),
+            "word": F.lower(F.regexp_extract("before", r"^([^\s=:\"'>\\]*)", 1)),
         }
     )
 

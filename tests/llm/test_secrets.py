@@ -38,5 +38,20 @@ def _candidates(spark, text):
 def test_neighbouring_keys_are_all_found(spark):
     # Made-up keys.
     keys = [f"k{i}madeupkey{i}" for i in range(10, 16)]
-    for sign in " ", "\n", ":":
+    for sign in " ", "\n":
         assert _candidates(spark, sign.join(keys)) == list(zip(keys, ["", *(key + sign for key in keys)]))
+    # Here each key but the first is also the start of a longer value assigned to the one before it.
+    rest = [(value, keys[i - 1] + ":") for i in range(1, 6) for value in dict.fromkeys([":".join(keys[i:]), keys[i]])]
+    assert _candidates(spark, ":".join(keys)) == [(keys[0], ""), *rest]
+
+
+def test_assigned_values_of_any_form_are_found(spark):
+    # Made-up passwords.
+    text = """password=hunter2, password="correcthorsebattery" pass: 'two words' user=me&pin=p.4!s@s$&x
+    {"token": "ab\\"c:d"} secret = c2VjcmV0== key:a=b:c. db://me:my.pass@host <b>pin: 77</b>"""
+    found = {value for value, _ in _candidates(spark, text)}
+    assert found >= {"hunter2", "correcthorsebattery", "two words", "me", "p.4!s@s$&x", 'ab\\"c:d', "c2VjcmV0==", "a=b:c", "my.pass@host", "77"}
+    assert _candidates(spark, "password=hunter2") == [("hunter2", "password=")]
+    assert _candidates(spark, "a madeupkey123: no = ") == [("madeupkey123", "a "), ("no", "madeupkey123: ")]
+    assert _candidates(spark, """password     => 'x y'""") == [("x y", "password     => '")]
+    assert len(_candidates(spark, "a=" * 50_000 + "b" + ":." * 50_000)) >= 50_000
