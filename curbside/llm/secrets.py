@@ -8,6 +8,8 @@ by DataFrame functions and Spark's own forest.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -54,10 +56,22 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "number", F.concat("match.assigned", "match.run").alias("value"), "match.before", "path")
 
 
+def _common_words(docs: DataFrame, words: int) -> list[str]:
+    """The ``words`` most frequent words of 3 to 30 letters in all texts, in lower case."""
+    found = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(3, 30))
+    return [r.word for r in found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for the longest of the words that stands at a place, branching by first letter."""
+    groups = groupby(sorted(words, key=lambda word: (word[0], -len(word), word)), key=lambda word: word[0])
+    return "|".join(f"{first}(?:{'|'.join(word[1:] for word in group)})" for first, group in groups) or "(?!)"
+
+
 def _measured(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     """Add the forest's inputs: shares are of the value's length."""
     size = F.length("value")
-    known = "|".join(dictionary) or "(?!)"
+    known = _any_of(dictionary)
     changes = r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])"
     return findings.withColumns(
         {
@@ -80,19 +94,17 @@ class SecretModel:
         self.forest, self.dictionary = forest, dictionary
 
 
-def fit_secret_model(findings: DataFrame, rows: int = 5_000, words: int = 200) -> SecretModel:
+def fit_secret_model(findings: DataFrame, docs: DataFrame, rows: int = 5_000, words: int = 5_000) -> SecretModel:
     """Train on about ``rows`` labelled findings: ``value``, ``before``, ``path`` and ``secret`` (0 or 1).
 
-    The dictionary is the ``words`` most common neighbouring words of three to
-    eight letters.  Findings with a NULL among their columns are passed over.
+    The dictionary is the ``words`` most frequent words of 3 to 30 letters in all
+    texts of ``docs``; the driver and every task hold it.  Findings with a NULL among their columns are passed over.
     Both labels must occur.
     """
     usable = stored(findings.select("value", "before", "path", "secret").dropna())
     number = usable.count()
     sample = usable.sample(min(1.0, rows / max(1, number)), seed=13)
-    word = F.lower(F.regexp_extract("before", "^([A-Za-z]{3,8})[^A-Za-z]", 1)).alias("word")
-    common = sample.select(word).where("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
-    dictionary = [r.word for r in common.collect()]
+    dictionary = _common_words(docs, words)
     stages = [
         FeatureHasher(inputCols=["word", "path"], outputCol="around", numFeatures=64),
         VectorAssembler(inputCols=[*MEASURES, "around"], outputCol="features"),

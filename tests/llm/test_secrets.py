@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from curbside.llm.secrets import find_candidates, fit_secret_model, scan_secrets
+from curbside.llm.secrets import _measured, find_candidates, fit_secret_model, scan_secrets
 
 
 def _made_up(seed):
@@ -22,11 +22,11 @@ def test_forest_removes_false_positives(spark):
 
     train, test = table(_made_up(1)), table(_made_up(2))
     labels = find_candidates(train).join(train.select("doc_id", "secret"), "doc_id")
-    got = {r.doc_id: r for r in scan_secrets(test, fit_secret_model(labels)).collect()}
+    got = {r.doc_id: r for r in scan_secrets(test, fit_secret_model(labels, train)).collect()}
     assert len(got) == 120
     assert sum(got[i].secret == y for i, (_, y) in enumerate(_made_up(2))) >= 118
     odd = [None, "", "plain words only", "aa1234567890bb", 'token = "' + "a1" * 5000 + '"', "x=abcdefghijk1 y=abcdefghijk2"]
-    rows = scan_secrets(table([(t, 0) for t in odd]).drop("source"), fit_secret_model(labels)).collect()
+    rows = scan_secrets(table([(t, 0) for t in odd]).drop("source"), fit_secret_model(labels, train)).collect()
     assert sorted((r.doc_id, r.number, len(r.value)) for r in rows) == [(3, 0, 14), (4, 0, 10_000), (5, 0, 12), (5, 1, 12)]
 
 
@@ -55,3 +55,14 @@ def test_assigned_values_of_any_form_are_found(spark):
     assert _candidates(spark, "a madeupkey123: no = ") == [("madeupkey123", "a "), ("no", "madeupkey123: ")]
     assert _candidates(spark, """password     => 'x y'""") == [("x y", "password     => '")]
     assert len(_candidates(spark, "a=" * 50_000 + "b" + ":." * 50_000)) >= 50_000
+
+
+def test_dictionary_holds_words_of_all_texts(spark):
+    # Made-up keys and texts.
+    texts = ["the configuration of a backup", "key=k1madeupkey77", "see k2madeupkey88", None, ""]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    findings = find_candidates(docs).selectExpr("*", "cast(doc_id = 1 as int) secret")
+    model = fit_secret_model(findings, docs)
+    assert {"configuration", "backup"} <= set(model.dictionary)
+    alike = findings.limit(1).selectExpr("'Configuration_backup_2024' value", "before", "path")
+    assert _measured(alike, model.dictionary).first().dictionary == 19 / 25
