@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.llm.clustering import cluster_vectors
 from curbside.llm.decontamination import benchmark_matches
 from curbside.llm.exact_dedup import exact_duplicates
 from curbside.llm.hidden_markov import score_texts
@@ -24,6 +25,11 @@ def word_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_vocabulary_path() -> str:
+    """The ranks of a byte-level BPE vocabulary in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def held_out(parts: int, part: int) -> Column:
     """Whether a document is held out from learning: the share ``part`` of ``parts`` by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
@@ -83,6 +89,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_held_out(identify_languages(docs, model), 4, 2)
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every vector of 64 components, with a checksum of the centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), dimensions=64, clusters=40, rounds=5, scale=256, seed=2)
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
 def _with_held_out(scores: DataFrame, parts: int, part: int) -> DataFrame:
     first, *others = scores.columns
     return scores.select(first, F.coalesce(held_out(parts, part), F.lit(False)).alias("held_out"), *others)
