@@ -2,7 +2,7 @@
 
     spark-submit --py-files curbside.zip curbside/__main__.py reports CITATIONS_CSV OUT_DIR
     python -m curbside reports CITATIONS_CSV OUT_DIR
-    python -m curbside live-metrics BROKERS SOURCE_TOPICS CHECKPOINT [--watermark "2 seconds"]
+    python -m curbside live-metrics BROKERS SOURCE_TOPICS FOLDER
     python -m curbside relay FOLDER BROKERS TOPIC CHECKPOINT
 """
 
@@ -25,8 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     live = commands.add_parser("live-metrics", help="publish the four window metrics of a citation topic")
     live.add_argument("servers")
     live.add_argument("source_topics")
-    live.add_argument("checkpoint")
-    live.add_argument("watermark", help="longest delay of a message that still counts, such as '1 hour'")
+    live.add_argument("folder", help="where the job keeps its checkpoint and tables, shared by all executors")
 
     relay = commands.add_parser("relay", help="relay record CSV files to JSON messages and print them back")
     relay.add_argument("folder")
@@ -45,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "live-metrics":
         from curbside.streaming.metrics import start_live_metrics
 
-        start_live_metrics(spark, args.servers, args.source_topics, args.checkpoint, args.watermark).awaitTermination()
+        start_live_metrics(spark, args.servers, args.source_topics, args.folder).awaitTermination()
     else:
         from curbside.streaming.relay import start_files_to_topic, start_topic_to_console
 

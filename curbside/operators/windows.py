@@ -175,7 +175,11 @@ def merge_ticket_sketches(sketches: DataFrame) -> DataFrame:
 
 def approx_window_distinct_tickets(lines: DataFrame, lg_k: int = 14, **window) -> DataFrame:
     """HyperLogLog estimate of distinct tickets per window (relative error about 0.8% at lg_k 14)."""
-    sketches = window_ticket_sketches(lines, lg_k, **window)
+    return distinct_tickets(window_ticket_sketches(lines, lg_k, **window))
+
+
+def distinct_tickets(sketches: DataFrame) -> DataFrame:
+    """The estimate of each row of :func:`window_ticket_sketches`."""
     return sketches.select("window_end", F.hll_sketch_estimate("sketch").alias("distinct_tickets"))
 
 
@@ -187,22 +191,31 @@ def tumbling_token_counts(lines: DataFrame, size: str = "2 seconds", ts: str = "
 
 # --- the four live metrics from one read --------------------------------------
 
-def metric_partials(lines: DataFrame, **window) -> DataFrame:
+#: The partial rows that each live metric is made from.
+METRIC_SOURCES = {"count": "all", "fine_sum": "code", "code_count": "code", "state_max": "state"}
+
+
+def metric_partials(lines: DataFrame, topics: dict[str, str] | None = None, **window) -> DataFrame:
     """Per window: message count, and per code and per plate state the count, sum and max of valid fines.
 
     Each line is expanded into at most three (metric, key) rows and all of
-    them are aggregated in one pass: ``metric`` is 'all', 'code' or 'state'.
+    them are aggregated in one pass: ``metric`` is 'all', 'code' or 'state',
+    of which a smaller ``topics`` map needs fewer.
     Partials of disjoint inputs merge with :func:`merge_metric_partials`.
     """
+    needed = {METRIC_SOURCES[m] for m in (METRIC_TOPICS if topics is None else topics)}
     p = parsed(lines)
     fine = F.col("fine").cast("long")
     every = F.struct(F.lit("all").alias("metric"), F.lit(None).cast("string").alias("key"), fine.alias("fine"))
     by_code = F.struct(F.lit("code").alias("metric"), F.col("violation_code").alias("key"), fine.alias("fine"))
     by_state = F.struct(F.lit("state").alias("metric"), F.col("plate_state").alias("key"), fine.alias("fine"))
-    rows = p.select(
-        "ts",
-        F.inline(F.when(F.col("is_valid"), F.array(every, by_code, by_state)).otherwise(F.array(every))),
-    )
+    whole = [every] if "all" in needed else []
+    valid = whole + [row for name, row in (("code", by_code), ("state", by_state)) if name in needed]
+    if len(valid) > len(whole):
+        expanded = F.when(F.col("is_valid"), F.array(*valid))
+        rows = p.select("ts", F.inline(expanded.otherwise(F.array(every)) if whole else expanded))
+    else:
+        rows = p.select("ts", F.inline(F.array(every)))
     return windowed(
         rows,
         ["metric", "key"],
@@ -220,7 +233,12 @@ def merge_metric_partials(partials: DataFrame) -> DataFrame:
 
 
 def metric_messages(metrics: DataFrame, threshold: int = 50, topics: dict[str, str] | None = None) -> DataFrame:
-    """Metric rows -> ``window_end, topic, value`` text messages.
+    """Metric rows -> ``window_end, topic, value`` text messages (see :func:`keyed_metric_messages`)."""
+    return keyed_metric_messages(metrics, threshold, topics).drop("key")
+
+
+def keyed_metric_messages(metrics: DataFrame, threshold: int = 50, topics: dict[str, str] | None = None) -> DataFrame:
+    """Metric rows -> ``window_end, topic, key, value``, the key being a code, a plate state or NULL.
 
     ``count``: bare count; ``fine_sum``: '(code,sum)' when the sum is over
     ``threshold``; ``code_count``: '(code,count)'; ``state_max``: '(state,max)'.
@@ -238,12 +256,14 @@ def metric_messages(metrics: DataFrame, threshold: int = 50, topics: dict[str, s
         F.struct(F.lit(topic).alias("topic"), candidates[metric].alias("value"))
         for metric, topic in names.items()
     ]
-    return metrics.select("window_end", F.inline(F.array(*structs))).filter(F.col("value").isNotNull())
+    return metrics.select("window_end", "key", F.inline(F.array(*structs))).filter(F.col("value").isNotNull()).select(
+        "window_end", "topic", "key", "value"
+    )
 
 
 def live_metric_messages(lines: DataFrame, threshold: int = 50, topics: dict[str, str] | None = None, **window) -> DataFrame:
     """The live metric messages of ``lines`` (batch, or stream with a watermark)."""
-    return metric_messages(metric_partials(lines, **window), threshold, topics)
+    return metric_messages(metric_partials(lines, topics, **window), threshold, topics)
 
 
 def plate_state_share(lines: DataFrame, home_state: str = "CA", **window) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from curbside.sources.tables import read_table, stream_table
 from curbside.sources.topics import message_text
 from curbside.streaming import archive, metrics, state
 from curbside.streaming import windows as stream_windows
-from curbside.streaming.runner import batch_schema, read_folder, run_to_folder
+from curbside.streaming.runner import batch_schema, read_batches, read_folder, run_to_folder
 from curbside.workspace import run_dir
 
 TABLE = "citation_lines"
@@ -61,67 +64,77 @@ def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_lines(citation_lines(spark, data_dir), 2.0)
 
 
+def _window_metric(
+    spark: SparkSession,
+    data_dir: str,
+    per_batch: Callable[[DataFrame], DataFrame],
+    merges: dict[str, str],
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """A window metric of the topic, read as a stream whose batches merge into one result."""
+    work = run_dir(spark, "window-metric")
+    stream = stream_table(spark, data_dir, TABLE)
+    stream_windows.run_window_metric(stream, f"{work}/partials", f"{work}/checkpoint", per_batch, merges, keys)
+    return stream_windows.read_window_metric(spark, f"{work}/partials", per_batch(stream).schema, merges, keys)
+
+
 def window_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per 10 s window sliding by 2 s."""
-    return windows.window_line_count(citation_lines(spark, data_dir))
+    return _window_metric(spark, data_dir, windows.window_line_count, {"tickets": "sum"})
 
 
 def window_fines_over_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and code, sums of valid fines over 50."""
-    return windows.window_fines_over_threshold(citation_lines(spark, data_dir), 50)
+    every_sum = partial(windows.window_fines_over_threshold, threshold=None)
+    sums = _window_metric(spark, data_dir, every_sum, {"total_fine": "sum"}, ["violation_code"])
+    return sums.where("total_fine > 50")
 
 
 def window_count_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and code, valid lines."""
-    return windows.window_count_by_code(citation_lines(spark, data_dir))
+    return _window_metric(spark, data_dir, windows.window_count_by_code, {"tickets": "sum"}, ["violation_code"])
 
 
 def window_max_fine_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and plate state, the largest valid fine."""
-    return windows.window_max_fine_by_state(citation_lines(spark, data_dir))
+    return _window_metric(spark, data_dir, windows.window_max_fine_by_state, {"max_fine": "max"}, ["plate_state"])
 
 
 def window_count_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and ticket, messages."""
-    return windows.window_count_by_ticket(citation_lines(spark, data_dir))
+    return _window_metric(spark, data_dir, windows.window_count_by_ticket, {"occurrences": "sum"}, ["ticket_number"])
 
 
 def window_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, occurrences of each comma-separated token."""
-    return windows.window_token_counts(citation_lines(spark, data_dir), ",")
+    return _window_metric(spark, data_dir, windows.window_token_counts, {"occurrences": "sum"}, ["token"])
 
 
 def window_stats_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and code: count, sum, min and max of valid fines."""
-    return windows.window_stats_by_code(citation_lines(spark, data_dir))
+    merges = {"tickets": "sum", "total_fine": "sum", "min_fine": "min", "max_fine": "max"}
+    return _window_metric(spark, data_dir, windows.window_stats_by_code, merges, ["violation_code"])
 
 
 def approx_window_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, an estimate of distinct tickets."""
-    return windows.approx_window_distinct_tickets(citation_lines(spark, data_dir))
-
+    return windows.distinct_tickets(_window_metric(spark, data_dir, windows.window_ticket_sketches, {"sketch": "hll"}))
 
-# --- streaming jobs over the topic ---------------------------------------------------
 
 def window_fine_quantiles_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and code, valid lines with their approximate median and 90th-percentile fine."""
-    work = run_dir(spark, "fine-quantiles")
-    stream = stream_table(spark, data_dir, TABLE)
-    partial = windows.window_fine_sketches
-    stream_windows.run_window_partials(stream, f"{work}/partials", f"{work}/checkpoint", partial)
-    merged = stream_windows.read_window_metric(
-        spark, f"{work}/partials", stream_windows.partials_schema(stream, partial),
-        ["violation_code"], {"fines": "sum", "sketch": "kll"},
-    )
-    return windows.fine_quantiles(merged)
+    merges = {"fines": "sum", "sketch": "kll"}
+    return windows.fine_quantiles(_window_metric(spark, data_dir, windows.window_fine_sketches, merges, ["violation_code"]))
 
 
+# --- whole streaming jobs over the topic ---------------------------------------------
+
 def _metric_feed(spark: SparkSession, data_dir: str, job: str, dedup: bool = False, topics=None) -> DataFrame:
+    """Run the live metrics job into captured topics and return the last message of every window."""
     work = run_dir(spark, job)
-    stream = stream_table(spark, data_dir, TABLE)
-    schema = metrics.metric_partials_schema(stream)
-    metrics.run_metric_partials(stream, f"{work}/partials", f"{work}/checkpoint", dedup=dedup)
-    return metrics.read_metric_messages(spark, f"{work}/partials", schema, 50, topics)
+    send = metrics.to_captured_topic(f"{work}/topics")
+    metrics.run_live_metrics(stream_table(spark, data_dir, TABLE), f"{work}/tables", f"{work}/checkpoint", send, topics, 50, dedup)
+    return metrics.read_captured_topic(spark, f"{work}/topics")
 
 
 def live_citation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +166,7 @@ def live_metrics_early_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     revisions = windows.live_metric_messages(stream)
     schema = batch_schema(revisions)
     metrics.run_early_updates(stream, f"{work}/revisions", f"{work}/checkpoint")
-    return read_folder(spark, f"{work}/revisions", schema).select("batch_id", "window_end", "topic", "value")
+    return read_batches(spark, f"{work}/revisions", schema).select("batch_id", "window_end", "topic", "value")
 
 
 def read_citation_topic(spark: SparkSession, data_dir: str) -> DataFrame:

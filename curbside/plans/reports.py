@@ -1,9 +1,8 @@
 """Batch report jobs: read a citation CSV file, publish chart-ready CSV report folders.
 
-Each report folder holds a single header CSV file whose rows are in report
-order, so chart tools read one file.  A rerun in the same process overwrites
-the folders it wrote and never appends; folders left by anything else are not
-removed (see ``sources.citations.write_report``).
+Each report is a single header CSV file whose rows are in report order, so
+chart tools read one file.  A rerun replaces the reports of the last run in one
+step and never appends (see ``sources.citations.write_report``).
 """
 
 from __future__ import annotations

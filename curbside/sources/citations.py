@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from curbside.schema import CITATION_COLUMNS, CITATION_CSV_HEADER
-from curbside.sources.outputs import save_mode
+from curbside.sources.commits import commit, new_part, newest_commit, part_paths
 
 
 def snake_case(name: str) -> str:
@@ -40,12 +40,10 @@ def read_citations(spark: SparkSession, path: str, sep: str = ",", multi_line: b
     return raw.toDF(*[snake_case(c) for c in raw.columns])
 
 
-def write_citations_csv(df: DataFrame, path: str) -> None:
-    """Write citations as a header CSV folder with the published header names (see :func:`write_report` on reruns)."""
-    renamed = df.select([df[c].alias(h) for c, h in zip(CITATION_COLUMNS, CITATION_CSV_HEADER)])
+def _csv(frame: DataFrame, path: str) -> None:
+    """Write ``frame`` as header CSV files into the new folder ``path``."""
     (
-        renamed.write.mode(save_mode(renamed.sparkSession, path))
-        .option("header", True)
+        frame.write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -54,17 +52,24 @@ def write_citations_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def write_citations_csv(df: DataFrame, path: str) -> None:
+    """Write citations as a header CSV folder with the published header names; ``path`` must be new."""
+    _csv(df.select([df[c].alias(h) for c, h in zip(CITATION_COLUMNS, CITATION_CSV_HEADER)]), path)
+
+
 def write_report(
     df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None, single_file: bool = True
 ) -> None:
-    """Write ``df`` to the folder ``path`` as one header CSV file.
+    """Make ``df``, as one header CSV file, the report of the folder ``path``.
+
+    The file goes into a subfolder of its own and then replaces the report of
+    the last run in one step, so readers see the one or the other and never
+    both (``report_folder`` names the present one).  Other files in ``path``
+    stay as they are.
 
     ``single_file=False`` keeps the frame's partitions (one file each, each
     sorted by ``order_by``) for outputs too large for one task.
 
-    Rerunning a job in the same process overwrites the folders it wrote; a
-    folder left by anything else is never removed, and the write fails.
-
     Reports are small (top-k lists, heat-map cells, headline figures), so a
     single file is what chart tools expect.  When ``order_by`` is given the rows
     are sorted inside that single partition, so the file keeps the order.
@@ -74,24 +79,24 @@ def write_report(
     single = df.repartition(1) if single_file else df
     if order_by:
         single = single.sortWithinPartitions(*order_by)
-    single = single.select([c for c in df.columns if not c.startswith("_")])
-    (
-        single.write.mode(save_mode(single.sparkSession, path))
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    before = newest_commit(df.sparkSession, path)
+    part, folder = new_part(path)
+    _csv(single.select([c for c in df.columns if not c.startswith("_")]), folder)
+    commit(df.sparkSession, path, before, [part])
+
+
+def report_folder(spark: SparkSession, path: str) -> str:
+    """The subfolder of ``path`` that holds its present report."""
+    (folder,) = part_paths(path, newest_commit(spark, path))
+    return folder
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a report folder back, every column as text."""
+    """Read the present report of a folder back, every column as text."""
     return (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
-        .csv(path)
+        .csv(report_folder(spark, path))
     )

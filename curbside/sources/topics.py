@@ -73,3 +73,19 @@ def write_topics(
     if trigger:
         writer = writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def send_to_topics(messages: DataFrame, servers: str, topic: str | None = None) -> None:
+    """Publish the rows of a batch frame with all-replica acks.
+
+    ``messages`` holds ``value`` and optionally ``key`` and ``headers``; without
+    ``topic`` a ``topic`` column routes each row.  A task that is repeated sends
+    its messages again.
+    """
+    columns = [c for c in ("key", "value", "topic", "headers") if c in messages.columns]
+    writer = messages.select(*columns).write.format("kafka").option("kafka.bootstrap.servers", servers).option("kafka.acks", "all")
+    if "headers" in columns:
+        writer = writer.option("includeHeaders", "true")
+    if topic is not None:
+        writer = writer.option("topic", topic)
+    writer.save()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.lines import MESSAGE_ID, archive_rows
-from curbside.sources.outputs import path_exists
+from curbside.sources.commits import path_exists
 
 
 def event_date(ts: str = "ts"):

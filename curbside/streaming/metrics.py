@@ -1,92 +1,155 @@
 """Live sliding-window metrics over a topic of citation lines.
 
-``start_live_metrics`` is the production job: Kafka in, metric topics out,
-each window emitted once when its watermark passes.  ``run_metric_partials``
-and ``read_metric_messages`` keep every row however late: each micro-batch's
-partial aggregates are stored per batch and merged when read, so no state
-store grows with the stream.  ``run_early_updates`` re-emits windows while
-they are open, for dashboards.
+``run_live_metrics`` is the job: every message counts however late.  Each
+micro-batch adds its partial aggregates to a table of windows.  Messages whose
+value changed by that go to an outbox with the batch as their revision, and what
+the outbox holds beyond the last revision sent is published.  The last message
+of a window is thus its final value, and a stop at any point loses nothing.
+``start_live_metrics`` runs the same job from Kafka to Kafka.
+``run_early_updates`` re-emits windows while they are open, for dashboards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from curbside.operators.windows import live_metric_messages, merge_metric_partials, metric_messages, metric_partials
-from curbside.sources.topics import read_topics, write_topics
-from curbside.streaming.runner import batch_schema, read_batches, run_batches
+from curbside.operators.windows import keyed_metric_messages, live_metric_messages, merge_metric_partials, metric_partials
+from curbside.sources.commits import commit
+from curbside.sources.topics import read_topics, send_to_topics
+from curbside.streaming.deliveries import first_deliveries
+from curbside.streaming.runner import own_state, read_batches, run_batches, run_each, running_query, store_batch, with_batch_id
 
+#: Publishes revised messages of a batch: ``window_end, topic, key, value, batch_id``.
+Send = Callable[[DataFrame, int], None]
+MESSAGE = ["window_end", "topic", "key"]
+MESSAGES = with_batch_id(
+    StructType([StructField("window_end", TimestampType()), *[StructField(c, StringType()) for c in ("topic", "key", "value")]])
+)
 
-def start_live_metrics(
-    spark: SparkSession,
-    servers: str,
-    source_topics: str,
+
+def run_live_metrics(
+    lines: DataFrame,
+    folder: str,
     checkpoint: str,
-    watermark: str,
+    send: Send,
     topics: dict[str, str] | None = None,
     threshold: int = 50,
-    trigger: str = "2 seconds",
+    dedup: bool = False,
+    trigger: dict | None = None,
+    wait: bool = True,
 ):
-    """Subscribe to citation lines and publish metric messages with all-replica acks.
-
-    Windows are emitted once, in append mode, when the watermark passes their
-    end; rows later than ``watermark`` are not counted, so it has no default:
-    give the longest delay that producers can have.  A smaller ``topics``
-    map gives the one-metric feeds, e.g. ``{"fine_sum": "averageFine"}`` or
-    ``{"count": "test"}``.
+    """Keep the metric messages of ``lines`` up to date and pass every change to ``send``.
+
+    A message is sent when it is new and again whenever a later line changes
+    it; one that no longer holds (a sum that fell to ``threshold``) is sent with
+    a NULL value.  A smaller ``topics`` map computes and sends those metrics
+    only.  With ``dedup`` repeated deliveries of a line count once.  ``folder`` holds the job's
+    tables and, like ``checkpoint``, belongs to this one query.  After a
+    stop ``send`` may get the last revisions again, with the same ``batch_id``.
     """
-    lines = read_topics(spark, servers, source_topics)
-    messages = live_metric_messages(lines, threshold, topics, watermark=watermark)
-    return write_topics(messages.select("topic", "value"), servers, checkpoint, trigger=trigger)
 
+    def work(batch: DataFrame, batch_id: int) -> None:
+        spark, owner = batch.sparkSession, running_query(batch.sparkSession)
+        if dedup:
+            batch = first_deliveries(batch, f"{folder}/deliveries", batch_id, owner)
+        partials = metric_partials(batch, topics)
+        ends = F.unix_micros("window_end")
+        span, bounds = Observation(), [F.min(ends).alias("first"), F.max(ends).alias("last")]
+        stored = store_batch(partials.observe(span, *bounds), f"{folder}/windows", batch_id, owner, _merge_windows)
+        first, last = span.get.values() if stored else partials.agg(*bounds).first()
+        if first is not None:
+            revised = _revisions(spark, folder, partials.schema, first, last, threshold, topics)
+            store_batch(revised, f"{folder}/outbox", batch_id, owner, newest_messages)
+        publish_waiting(spark, f"{folder}/outbox", f"{folder}/sent", owner, send)
 
-def deduplicated(lines: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Drop repeated deliveries (equal ts, key and value; NULL keys equal).
+    return run_each(lines, work, checkpoint, trigger=trigger, wait=wait)
 
-    Without ``watermark`` the dedup state keeps every message seen; with it,
-    state is kept only for the watermark delay (enough for producer retries).
-    """
-    keys = ["ts", "key", "value"]
-    if watermark:
-        return lines.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(keys)
-    return lines.dropDuplicates(keys)
 
+def _merge_windows(partials: DataFrame) -> DataFrame:
+    """Merged partials in order of time, so that a batch reads only its own windows."""
+    return merge_metric_partials(partials).repartitionByRange("window_end").sortWithinPartitions("window_end")
 
-def metric_partials_schema(lines: DataFrame) -> StructType:
-    """Schema of the partials table written by :func:`run_metric_partials`."""
-    return batch_schema(lines, metric_partials)
 
+def _revisions(
+    spark: SparkSession, folder: str, partials: StructType, first: int, last: int, threshold: int, topics: dict[str, str] | None
+) -> DataFrame:
+    """Messages of the windows from ``first`` to ``last`` whose value differs from the one in the outbox."""
+    span = F.col("window_end").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    windows = read_batches(spark, f"{folder}/windows", with_batch_id(partials)).where(span)
+    now = keyed_metric_messages(merge_metric_partials(windows), threshold, topics).withColumn("batch_id", F.lit(None).cast("long"))
+    known = read_batches(spark, f"{folder}/outbox", MESSAGES).where(span)
+    # One pass over both: rows of the outbox have a batch, present values have none.
+    present = F.max(F.when(F.col("batch_id").isNull(), F.col("value")))
+    compared = now.unionByName(known).groupBy(*MESSAGE).agg(present.alias("value"), F.max(_revision())["value"].alias("known"))
+    return compared.where(~F.col("value").eqNullSafe(F.col("known"))).drop("known")
 
-def run_metric_partials(
-    lines: DataFrame,
-    table: str,
-    checkpoint: str,
-    dedup: bool = False,
-    trigger: dict | None = None,
-    wait: bool = True,
-    dedup_watermark: str | None = None,
-):
-    """Store per-micro-batch metric partials of a line stream in ``table``.
 
-    With ``dedup`` repeated deliveries are dropped first; ``dedup_watermark``
-    bounds that state to the given delay (retries arrive within seconds).
-    """
-    source = deduplicated(lines, dedup_watermark) if dedup else lines
-    return run_batches(source, table, checkpoint, metric_partials, trigger=trigger, wait=wait)
+def _revision():
+    return F.when(F.col("batch_id").isNotNull(), F.struct("batch_id", "value"))
+
+
+def newest_messages(messages: DataFrame) -> DataFrame:
+    """The last revision of every message; its value is NULL where the message was withdrawn."""
+    newest = F.max(_revision()).alias("newest")
+    return messages.groupBy(*MESSAGE).agg(newest).select(*MESSAGE, "newest.value", "newest.batch_id")
 
 
-def read_metric_messages(
+def publish_waiting(spark: SparkSession, outbox: str, sent: str, owner: str, send: Send) -> None:
+    """Send what the outbox holds beyond the last batch sent, then remember that batch."""
+    state, newest = own_state(spark, sent, owner), own_state(spark, outbox, owner).batch
+    if newest > state.batch:
+        waiting = read_batches(spark, outbox, MESSAGES).where(F.col("batch_id") > state.batch)
+        send(newest_messages(waiting), newest)
+        commit(spark, sent, state, (), owner, newest)
+
+
+def to_captured_topic(table: str) -> Send:
+    """Publish into a table that plays the topics, each revision once."""
+    return lambda messages, batch_id: store_batch(messages.drop("batch_id"), table, batch_id, running_query(messages.sparkSession)) and None
+
+
+def read_captured_topic(spark: SparkSession, table: str) -> DataFrame:
+    """The last message of every window, topic and key of a captured topic: ``window_end, topic, value``."""
+    return newest_messages(read_batches(spark, table, MESSAGES)).where("value IS NOT NULL").select("window_end", "topic", "value")
+
+
+def to_kafka(servers: str) -> Send:
+    """Publish to the metric topics; headers carry the window's end and the revision, the larger one being newer."""
+
+    def header(name: str, value: str):
+        return F.struct(F.lit(name).alias("key"), F.col(value).cast("string").cast("binary").alias("value"))
+
+    def send(messages: DataFrame, _: int) -> None:
+        headers = F.array(header("window_end", "window_end"), header("revision", "batch_id"))
+        send_to_topics(messages.select("topic", "value", headers.alias("headers")), servers)
+
+    return send
+
+
+def start_live_metrics(
     spark: SparkSession,
-    table: str,
-    schema: StructType,
-    threshold: int = 50,
+    servers: str,
+    source_topics: str,
+    folder: str,
     topics: dict[str, str] | None = None,
-) -> DataFrame:
-    """Merged metric messages ``window_end, topic, value`` of a partials table."""
-    partials = read_batches(spark, table, schema).drop("batch_id")
-    return metric_messages(merge_metric_partials(partials), threshold, topics)
+    threshold: int = 50,
+    trigger: str = "2 seconds",
+    max_offsets_per_trigger: int | None = None,
+):
+    """Subscribe to citation lines and publish metric messages with all-replica acks.
+
+    ``folder`` keeps the job's checkpoint and tables and must be reachable by
+    all executors.  A smaller ``topics`` map gives the one-metric feeds, e.g.
+    ``{"fine_sum": "averageFine"}`` or ``{"count": "test"}``.
+    """
+    lines = read_topics(spark, servers, source_topics, max_offsets_per_trigger=max_offsets_per_trigger)
+    return run_live_metrics(
+        lines, f"{folder}/tables", f"{folder}/checkpoint", to_kafka(servers), topics, threshold, trigger={"processingTime": trigger}, wait=False
+    )
 
 
 def run_early_updates(

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from curbside.operators.lines import valid_lines
 from curbside.operators.records import current_records, latest_per_key
-from curbside.streaming.runner import batch_schema, read_batches, read_latest_batch, run_batches
+from curbside.streaming.runner import batch_schema, read_batches, run_batches
 
 
 def running_code_counts(lines: DataFrame) -> DataFrame:
@@ -17,18 +17,22 @@ def running_code_counts(lines: DataFrame) -> DataFrame:
 
 
 def run_running_counts(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, wait: bool = True):
-    """Complete-mode counts: each trigger writes the full updated table as a new batch."""
+    """Complete-mode counts: each trigger replaces the table by the updated one."""
     return run_batches(running_code_counts(lines), table, checkpoint, None, output_mode="complete", trigger=trigger, wait=wait)
 
 
 def read_running_counts(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The newest full table of running counts."""
-    return read_latest_batch(spark, table, schema)
+    return read_batches(spark, table, schema).drop("batch_id")
 
 
 def run_latest_records(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, wait: bool = True):
-    """Upsert stream: each micro-batch stores its newest message per key (deletions included)."""
-    return run_batches(messages, table, checkpoint, latest_per_key, trigger=trigger, wait=wait)
+    """Upsert stream: each micro-batch stores its newest message per key.
+
+    Batches are merged as they grow in number.  Deletions stay as marks, so an
+    old message that comes late cannot bring a deleted key back.
+    """
+    return run_batches(messages, table, checkpoint, latest_per_key, trigger=trigger, wait=wait, merge=latest_per_key)
 
 
 def latest_schema(messages: DataFrame) -> StructType:

@@ -22,7 +22,7 @@ def tumbling_word_partials(lines: DataFrame, size: str = "2 seconds") -> DataFra
 
 def run_word_count_feed(lines: DataFrame, table: str, checkpoint: str, size: str = "2 seconds", trigger: dict | None = None, wait: bool = True):
     """Per-batch word counts of tumbling ``size`` windows on ``arrived_at``, merged on read."""
-    return run_batches(lines, table, checkpoint, lambda b: tumbling_word_partials(b, size), trigger=trigger, wait=wait)
+    return run_batches(lines, table, checkpoint, lambda b: tumbling_word_partials(b, size), trigger=trigger, wait=wait, merge=merge_word_counts)
 
 
 def merge_word_counts(partials: DataFrame) -> DataFrame:

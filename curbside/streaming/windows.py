@@ -14,31 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.sources.outputs import save_mode
-from curbside.streaming.runner import batch_schema, read_batches, run_batches
+from curbside.streaming.runner import read_batches, run_batches, with_batch_id
 
 # How partial values of two batches combine: counts and sums add, extremes
 # combine, HLL sketches union, quantile sketches merge.
 _MERGE = {"sum": F.sum, "max": F.max, "min": F.min, "hll": F.hll_union_agg, "kll": lambda name: F.kll_merge_agg_bigint(name, 1000)}
 
 
-def run_window_partials(
+def run_window_metric(
     stream: DataFrame,
     table: str,
     checkpoint: str,
     partial: Callable[[DataFrame], DataFrame],
+    merges: dict[str, str],
+    keys: Sequence[str] = (),
     trigger: dict | None = None,
     wait: bool = True,
 ):
-    """Store ``partial(micro_batch)`` (a window operator without final filters) per batch."""
-    return run_batches(stream, table, checkpoint, partial, trigger=trigger, wait=wait)
+    """Store ``partial(micro_batch)``, a window operator without final filters, per batch.
 
-
-def partials_schema(stream: DataFrame, partial: Callable[[DataFrame], DataFrame]) -> StructType:
-    return batch_schema(stream, partial)
+    ``merges`` says how the values of two batches combine for equal ``window_end``
+    and ``keys``: ``sum``, ``max``, ``min``, ``hll`` or ``kll``.  Batches are merged as
+    they grow in number.
+    """
+    merge = lambda rows: merge_window_partials(rows, merges, keys)
+    return run_batches(stream, table, checkpoint, partial, trigger=trigger, wait=wait, merge=merge)
 
 
-def merge_window_partials(partials: DataFrame, keys: Sequence[str], merges: dict[str, str]) -> DataFrame:
+def merge_window_partials(partials: DataFrame, merges: dict[str, str], keys: Sequence[str] = ()) -> DataFrame:
     """Combine rows of the same ``window_end`` and ``keys`` from several batches."""
     rest = [c for c in partials.columns if c != "batch_id"]
     merged = partials.groupBy("window_end", *keys).agg(*[_MERGE[kind](name).alias(name) for name, kind in merges.items()])
@@ -46,20 +49,7 @@ def merge_window_partials(partials: DataFrame, keys: Sequence[str], merges: dict
 
 
 def read_window_metric(
-    spark: SparkSession, table: str, schema: StructType, keys: Sequence[str], merges: dict[str, str]
+    spark: SparkSession, table: str, schema: StructType, merges: dict[str, str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The merged window metric of a partials table."""
-    return merge_window_partials(read_batches(spark, table, schema), keys, merges)
-
-
-def merge_into_new_table(
-    spark: SparkSession, table: str, schema: StructType, keys: Sequence[str], merges: dict[str, str], out: str
-) -> None:
-    """Write the merged rows of ``table`` as batch 0 of the new table ``out``.
-
-    Readers of the partials can move to ``out`` (and later batches can be
-    written next to it); the old table is left in place.
-    """
-    merged = read_window_metric(spark, table, schema, keys, merges)
-    target = f"{out.rstrip('/')}/batch_id=0"
-    merged.write.mode(save_mode(merged.sparkSession, target)).parquet(target)
+    """The merged window metric of a table by :func:`run_window_metric`; ``schema`` is that of the partial rows."""
+    return merge_window_partials(read_batches(spark, table, with_batch_id(schema)), merges, keys)

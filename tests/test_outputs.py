@@ -1,37 +1,116 @@
-"""Output folders: reruns overwrite only what this process wrote; replayed batches are not duplicated."""
+"""Reports replace each other in one step, and streaming tables survive stops and refuse other queries."""
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+from curbside.sources import commits
+from curbside.sources.citations import read_report, report_folder, write_report
+from curbside.streaming import runner
+from curbside.streaming.runner import batch_schema, read_batches, run_batches
+
+#: Writes a report of five rows in a process of its own.
+OTHER_PROCESS = """
+import sys
+from pyspark.sql import SparkSession
 from curbside.sources.citations import write_report
-from curbside.streaming.runner import read_batches, batch_schema, run_batches
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+write_report(spark.range(5), sys.argv[1])
+"""
 
 
-def test_foreign_folder_is_not_removed(spark, tmp_path):
-    target = tmp_path / "existing"
-    target.mkdir()
-    (target / "keep.txt").write_text("kept")
-    for _ in range(2):
-        with pytest.raises(Exception):
-            write_report(spark.range(3), str(target))
-    assert (target / "keep.txt").read_text() == "kept"
+def test_report_of_another_process_is_replaced_and_foreign_files_stay(spark, tmp_path):
+    (tmp_path / "keep.txt").write_text("kept")
+    target = str(tmp_path)
+    write_report(spark.range(3), target)
+    assert read_report(spark, target).count() == 3
+    subprocess.run([sys.executable, "-c", OTHER_PROCESS, target], check=True, cwd=Path(__file__).resolve().parents[1], timeout=120)
+    assert read_report(spark, target).count() == 5
+    write_report(spark.range(7), target)
+    assert read_report(spark, target).count() == 7
+    assert len(list(Path(report_folder(spark, target)).glob("*.csv"))) == 1
+    assert (tmp_path / "keep.txt").read_text() == "kept"
 
 
-def test_rerun_in_process_overwrites(spark, tmp_path):
+def test_failed_report_leaves_the_last_one(spark, tmp_path):
     target = str(tmp_path / "report")
     write_report(spark.range(3), target)
-    write_report(spark.range(5), target)
-    assert spark.read.option("header", True).csv(target).count() == 5
+    with pytest.raises(Exception):
+        write_report(spark.range(3).selectExpr("raise_error('no') AS id"), target)
+    assert read_report(spark, target).count() == 3
+
+
+def test_two_writers_cannot_both_commit(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    before = commits.newest_commit(spark, folder)
+    commits.commit(spark, folder, before, [])
+    with pytest.raises(commits.CommitConflict):
+        commits.commit(spark, folder, before, [])
+
 
+def test_old_parts_of_this_process_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "KEEP_SECONDS", 0.0)
+    for rows in (1, 2, 3, 4):
+        write_report(spark.range(rows), str(tmp_path))
+    assert read_report(spark, str(tmp_path)).count() == 4
+    assert len(list(tmp_path.glob("part-*"))) <= 2
 
-def test_replayed_batch_is_skipped(spark, tmp_path):
-    src, table = str(tmp_path / "src"), str(tmp_path / "table")
-    spark.range(4).write.parquet(src)
-    schema = spark.read.parquet(src).schema
-    for checkpoint in ("ck1", "ck2"):
-        # A second checkpoint replays batch 0 as a restart without its commit log would.
-        stream = spark.readStream.schema(schema).parquet(src)
+
+@pytest.fixture
+def job(spark, tmp_path):
+    """Adds rows to a source and runs a stream over it, one file per batch."""
+    source, table = str(tmp_path / "source"), str(tmp_path / "table")
+
+    def run(*files: range, checkpoint="checkpoint"):
+        for numbers in files:
+            spark.createDataFrame([(i,) for i in numbers], "id long").coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(source)
         run_batches(stream, table, str(tmp_path / checkpoint))
-    rows = read_batches(spark, table, batch_schema(spark.readStream.schema(schema).parquet(src)))
-    assert rows.count() == 4
+        return sorted(r.id for r in read_batches(spark, table, batch_schema(stream)).collect())
+
+    return run
+
+
+def forget_last_batch(checkpoint: Path) -> None:
+    """Put a checkpoint back to where its last batch was planned but not finished."""
+    last = max(int(p.name) for p in (checkpoint / "commits").iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+
+
+def test_replayed_batch_counts_once(job, tmp_path):
+    assert job(range(4), range(4, 10)) == list(range(10))
+    forget_last_batch(tmp_path / "checkpoint")
+    assert job(range(10, 12)) == list(range(12))
+
+
+def test_stop_between_files_and_commit(job, tmp_path, monkeypatch):
+    """The batch's files are there, but the job dies before it commits them."""
+    assert job(range(4)) == list(range(4))
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception):
+        patch.setattr(runner, "commit", stop)
+        job(range(4, 10))
+    assert len(list((tmp_path / "table").glob("part-*"))) == 2
+    assert job() == list(range(10))
+
+
+def test_second_checkpoint_on_a_table_is_an_error(job):
+    assert job(range(4)) == list(range(4))
+    with pytest.raises(Exception, match="belongs to streaming query"):
+        job(range(4, 6), checkpoint="other")
+    assert job() == list(range(6))
+
+
+def test_many_batches_leave_few_parts(job, tmp_path, spark, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_WIDTH", 3)
+    assert job(*[range(i, i + 1) for i in range(13)]) == list(range(13))
+    state = commits.newest_commit(spark, str(tmp_path / "table"))
+    assert [p.level for p in state.parts] == [2, 1, 0]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from curbside.operators import lines as ops
 from curbside.operators import windows
 from curbside.schema import TOPIC_SCHEMA
-from curbside.streaming import archive, metrics, state
+from curbside.streaming import archive, metrics, runner, state
 from curbside.streaming.runner import batch_schema, read_batches, read_folder
 from tests.lines_fixture import VALID, topic_rows
 
@@ -23,36 +23,6 @@ def message_set(df):
     return sorted((int(r.window_end.timestamp()), r.topic, r.value) for r in df.collect())
 
 
-def test_metric_partials_equal_batch_after_restart(spark, scratch):
-    src, table, ck = f"{scratch}/src", f"{scratch}/partials", f"{scratch}/ck"
-    first = topic_rows(spark, VALID[:2])
-    second = topic_rows(spark, VALID[2:], first_offset=2)
-    late = topic_rows(spark, [(1, "T9,d,,,,Z,,,,,,,,,A,,40")], first_offset=4)
-    add_file(first, src, "f1")
-    add_file(second, src, "f2")
-    schema = metrics.metric_partials_schema(stream_of(spark, src))
-    metrics.run_metric_partials(stream_of(spark, src), table, ck)
-    add_file(late, src, "f3")
-    metrics.run_metric_partials(stream_of(spark, src), table, ck)
-    metrics.run_metric_partials(stream_of(spark, src), table, ck)
-    got = message_set(metrics.read_metric_messages(spark, table, schema))
-    everything = first.union(second).union(late)
-    assert got == message_set(windows.live_metric_messages(everything))
-    assert read_batches(spark, table, schema).select("batch_id").distinct().count() == 3
-
-
-def test_dedup_metrics_ignore_retries(spark, scratch):
-    src, table, ck = f"{scratch}/src", f"{scratch}/partials", f"{scratch}/ck"
-    base = topic_rows(spark, VALID)
-    retry = topic_rows(spark, VALID[:1], first_offset=9)
-    add_file(base, src, "f1")
-    add_file(retry, src, "f2")
-    schema = metrics.metric_partials_schema(stream_of(spark, src))
-    metrics.run_metric_partials(stream_of(spark, src), table, ck, dedup=True)
-    got = message_set(metrics.read_metric_messages(spark, table, schema))
-    assert got == message_set(windows.live_metric_messages(base))
-
-
 def test_archive_keeps_each_message_once(spark, scratch):
     src, table, ck = f"{scratch}/src", f"{scratch}/archive", f"{scratch}/ck"
     rows = topic_rows(spark, VALID)
@@ -105,6 +75,20 @@ def test_latest_record_per_key_applies_updates_and_deletes(spark, scratch):
     assert got == [("1", 1, "a2"), ("2", 2, "b2"), ("3", 3, None)]
 
 
+def test_late_old_message_does_not_bring_a_deleted_key_back(spark, scratch, monkeypatch):
+    """Also not after the deletion was merged with other batches.  Messages made up for the test."""
+    monkeypatch.setattr(runner, "MERGE_WIDTH", 2)
+    src, table, ck = f"{scratch}/src", f"{scratch}/changes", f"{scratch}/ck"
+    sent = [(5.0, '{"id":1}'), (9.0, None), (7.0, '{"id":1,"name":"old"}'), (1.0, "{}")]
+    for offset, (sec, value) in enumerate(sent):
+        row = spark.createDataFrame([(0, offset, sec, "1", value)], "kafka_partition int, kafka_offset long, sec double, key string, value string")
+        add_file(row.selectExpr("kafka_partition", "kafka_offset", "timestamp_seconds(sec) as ts", "key", "value"), src, offset)
+    stream = stream_of(spark, src)
+    state.run_latest_records(stream, table, ck)
+    assert state.read_latest_records(spark, table, state.latest_schema(stream)).count() == 0
+    assert read_batches(spark, table, state.latest_schema(stream)).count() == 1
+
+
 def test_watermarked_append_emits_closed_windows_once(spark, scratch):
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     rows = topic_rows(spark, VALID)
@@ -127,7 +111,7 @@ def test_early_updates_converge_to_final_values(spark, scratch):
     stream = stream_of(spark, src)
     schema = batch_schema(windows.live_metric_messages(stream))
     metrics.run_early_updates(stream, table, ck)
-    revisions = read_folder(spark, table, schema).collect()
+    revisions = read_batches(spark, table, schema).collect()
     assert len({r.batch_id for r in revisions}) == 3
 
     def ident(r):
@@ -139,7 +123,7 @@ def test_early_updates_converge_to_final_values(spark, scratch):
         newest[ident(r)] = r.value
     final = {ident(r): r.value for r in windows.live_metric_messages(topic_rows(spark, VALID)).collect()}
     assert newest == final
-    shown = metrics.newest_revisions(read_folder(spark, table, schema))
+    shown = metrics.newest_revisions(read_batches(spark, table, schema))
     assert sorted(ident(r) + (r.value,) for r in shown.collect()) == sorted(k + (v,) for k, v in final.items())
 
 
@@ -161,16 +145,11 @@ def test_window_partials_merge_to_batch_results(spark, scratch):
     for n, (partial, keys, merges, want) in enumerate(cases):
         table, ck = f"{scratch}/t{n}", f"{scratch}/ck{n}"
         stream = stream_of(spark, src)
-        schema = stream_windows.partials_schema(stream, partial)
-        stream_windows.run_window_partials(stream, table, ck, partial)
-        got = stream_windows.read_window_metric(spark, table, schema, keys, merges)
+        stream_windows.run_window_metric(stream, table, ck, partial, merges, keys)
+        got = stream_windows.read_window_metric(spark, table, partial(stream).schema, merges, keys)
         if n == 1:
             got = got.filter("total_fine > 50")
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-        merged_to = f"{scratch}/merged{n}"
-        stream_windows.merge_into_new_table(spark, table, schema, keys, merges, merged_to)
-        again = stream_windows.read_window_metric(spark, merged_to, schema, keys, merges)
-        assert again.count() == stream_windows.read_window_metric(spark, table, schema, keys, merges).count()
 
 
 def test_window_sketch_partials_merge(spark, scratch):
@@ -182,9 +161,9 @@ def test_window_sketch_partials_merge(spark, scratch):
     add_file(topic_rows(spark, VALID[:2]), src, "f1")
     add_file(topic_rows(spark, VALID[2:], first_offset=2), src, "f2")
     stream = stream_of(spark, src)
-    schema = stream_windows.partials_schema(stream, windows.window_ticket_sketches)
-    stream_windows.run_window_partials(stream, table, ck, windows.window_ticket_sketches)
-    merged = stream_windows.read_window_metric(spark, table, schema, [], {"sketch": "hll"})
+    partial = windows.window_ticket_sketches
+    stream_windows.run_window_metric(stream, table, ck, partial, {"sketch": "hll"})
+    merged = stream_windows.read_window_metric(spark, table, partial(stream).schema, {"sketch": "hll"})
     got = merged.select("window_end", F.hll_sketch_estimate("sketch").alias("n"))
     want = windows.approx_window_distinct_tickets(topic_rows(spark, VALID)).withColumnRenamed("distinct_tickets", "n")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
