@@ -7,11 +7,16 @@ optional sign followed by ASCII digits that fit a 32-bit signed integer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbside.schema import LINE_POSITIONS
 
+# A field of a comma-separated record: in quotes, with inner quotes doubled, or without a quote at its start.
+RECORD_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
+
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
@@ -62,3 +67,24 @@ def invalid_reason(value: Column | str = "value", fine_position: int = LINE_POSI
         F.when(raw.isNull(), F.lit("too_short"))
         .when(strict_int(raw).isNull(), F.lit("bad_fine"))
     )
+
+
+def record_fields(value: Column | str = "value") -> Column:
+    """Fields of a comma-separated record, in which a field may be quoted to hold commas.
+
+    A field is quoted only when it begins with a double quote; a doubled quote
+    inside is one quote.  NULL when the value is NULL, a quote is never closed, or
+    text follows a closing quote.
+    """
+    c = F.col(value) if isinstance(value, str) else value
+    led = F.concat(F.lit(","), c)
+    raw = F.regexp_extract_all(led, F.lit(f",({RECORD_FIELD})"), F.lit(1))
+    plain = lambda f: F.when(f.startswith('"'), F.replace(F.substring(f, 2, F.char_length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.when(led.rlike(rf"^(?:,(?:{RECORD_FIELD}))++\z"), F.transform(raw, plain))
+
+
+def record_text(columns: Sequence[str]) -> Column:
+    """Columns as one comma-separated record, quoting only fields that hold a comma, a quote or a line break."""
+    quoted = lambda c: F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    field = lambda c: F.when(c.rlike(r'[",\r\n]'), quoted(c)).otherwise(F.coalesce(c, F.lit("")))
+    return F.concat_ws(",", *[field(F.col(c)) for c in columns])

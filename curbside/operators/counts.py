@@ -161,8 +161,6 @@ def agency_summary(df: DataFrame, column: str = "fine_amount") -> DataFrame:
 
 def tickets_by_weekday(df: DataFrame, column: str = "issue_date") -> DataFrame:
     """Rows per ISO day of the week (1 = Monday) of the issue date; unreadable dates left out."""
-    from curbside.functions.dates import issue_day
-
     day = issue_day(column)
     weekday = ((F.dayofweek(day) + F.lit(5)) % 7 + 1).alias("weekday")
     return df.select(weekday).filter(F.col("weekday").isNotNull()).groupBy("weekday").agg(F.count(F.lit(1)).alias("tickets"))
@@ -181,8 +179,6 @@ def meter_share_by_route(df: DataFrame) -> DataFrame:
 
 def fines_by_month(df: DataFrame, column: str = "fine_amount") -> DataFrame:
     """Per issue month ('yyyy-MM' of the issue date in any of its layouts): rows and numeric fine total."""
-    from curbside.functions.dates import issue_day
-
     month = F.date_format(issue_day("issue_date"), "yyyy-MM").alias("month")
     return (
         df.select(month, numeric_fine(column).alias("fine"))
@@ -199,10 +195,6 @@ def route_month_trend(df: DataFrame) -> DataFrame:
     readable date are left out.  The window runs over one row per route and
     month, never over raw rows.
     """
-    from pyspark.sql import Window
-
-    from curbside.functions.dates import issue_day
-
     day = issue_day("issue_date")
     monthly = (
         df.select("route", F.trunc(day, "month").alias("_m"), "ticket_number")

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.lines import invalid_reason, parsed_columns
+from curbside.functions.fines import numeric_fine
+from curbside.functions.lines import invalid_reason, parsed_columns, record_fields
+from curbside.schema import CITATION_COLUMNS, CITATION_CSV_HEADER, LINE_POSITIONS
 
 MESSAGE_ID = ["kafka_partition", "kafka_offset"]
 
@@ -143,3 +145,27 @@ def archive_rows(lines: DataFrame) -> DataFrame:
         "violation_description",
         "fine",
     )
+
+
+def uncounted_lines(lines: DataFrame) -> DataFrame:
+    """Per violation code: citations, those the live metrics leave out (``missed``), and the numeric fines of these.
+
+    The live metrics split a line on every comma.  Read as a record with quotes,
+    a line may have its code and fine elsewhere, and then it is missed.  Only
+    records of nineteen fields count; header lines do not.
+    """
+    field = lambda name: F.get("fields", F.lit(LINE_POSITIONS[name]))
+    read = lines.select(record_fields("value").alias("fields"), *parsed_columns("value")).where(
+        (F.size("fields") == len(CITATION_COLUMNS)) & (F.get("fields", F.lit(0)) != CITATION_CSV_HEADER[0])
+    )
+    code = field("violation_code")
+    missed = ~(F.col("is_valid") & F.col("violation_code").eqNullSafe(code))
+    return (
+        read.select(code.alias("violation_code"), missed.alias("missed"), numeric_fine(field("fine")).alias("fine"))
+        .groupBy("violation_code")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if("missed").alias("missed"),
+            F.coalesce(F.sum(F.when(F.col("missed"), F.col("fine"))), F.lit(0.0)).alias("missed_fines"),
+        )
+    )

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.operators import completeness
 from curbside.operators import lines as ops
 from curbside.operators import windows
 from curbside.sources.tables import read_table, stream_table
@@ -198,3 +199,13 @@ def running_tickets_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def plate_state_share_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, valid lines and the share with a plate state other than CA."""
     return windows.plate_state_share(citation_lines(spark, data_dir), "CA")
+
+
+def topic_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: offsets that are missing and rows that were captured again."""
+    return completeness.topic_completeness(completeness.offset_bitmaps(citation_lines(spark, data_dir)))
+
+
+def live_metric_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per violation code: citations that the live metrics leave out, and their fines."""
+    return ops.uncounted_lines(citation_lines(spark, data_dir))

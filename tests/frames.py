@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["citations", "citation_lines", "record_lines", "record_messages", "text_lines", "heatmap_pairs"]
+TABLES = ["citations", "citation_plates", "citation_lines", "record_lines", "record_messages", "text_lines", "heatmap_pairs"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from curbside.plans import citations, lines, records, text
+from curbside.plans import citations, lines, records, tables, text
 from tests.frames import duck, duck_rows, norm_rows, spark_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "curbside" / "plans" / "sql"
-MODULES = [citations, lines, records, text]
+MODULES = [citations, lines, records, tables, text]
 
 
 def plan(name: str):
