@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbside.operators import approx, counts, filters, heatmap, quality, topk, vehicles
+from curbside.operators import approx, counts, filters, forecast, heatmap, quality, schedule, topk, vehicles, zones
+from curbside.sources.commits import replace_table
 from curbside.sources.tables import read_table
+from curbside.workspace import run_dir, shared_dir
 
 
 def citations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,3 +236,35 @@ def route_ticket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_state_repeat_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles with out-of-state plates that were ticketed on several days."""
     return vehicles.repeat_plates(citations(spark, data_dir), read_table(spark, data_dir, "citation_plates"))
+
+
+def repeat_vehicle_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles by month of their first ticket, and how many come back in each later month."""
+    return vehicles.repeat_cohorts(citations(spark, data_dir), read_table(spark, data_dir, "citation_plates"))
+
+
+def impossible_plate_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of tickets of one vehicle too far apart for the time between them."""
+    return vehicles.impossible_sightings(citations(spark, data_dir), read_table(spark, data_dir, "citation_plates"))
+
+
+def violation_fine_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of months in which each violation code had one usual fine."""
+    return schedule.fine_schedule(citations(spark, data_dir))
+
+
+def enforcement_hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest squares of the map, joined into zones."""
+    return zones.hot_zones(citations(spark, data_dir))
+
+
+def route_ticket_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the forecast of the next four weeks; return that of the last four beside their actual tickets."""
+    work = run_dir(spark, "route-forecast")
+    shared_dir(spark)
+    daily = forecast.daily_tickets(citations(spark, data_dir)).checkpoint(eager=True)
+    last_day = daily.agg(F.max("day")).first()[0]
+    if last_day is None:
+        return daily.select("route", "day", F.lit(0).cast("long").alias("actual"), F.lit(0.0).alias("forecast"))
+    replace_table(forecast.forecast_tickets(daily, last_day + dt.timedelta(1)), f"{work}/next-weeks")
+    return forecast.backtest(daily, last_day)

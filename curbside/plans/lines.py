@@ -13,7 +13,7 @@ from curbside.operators import lines as ops
 from curbside.operators import windows
 from curbside.sources.tables import read_table, stream_table
 from curbside.sources.topics import message_text
-from curbside.streaming import archive, metrics, state
+from curbside.streaming import alerts, archive, metrics, state
 from curbside.streaming import windows as stream_windows
 from curbside.streaming.runner import batch_schema, read_batches, read_folder, run_to_folder
 from curbside.workspace import run_dir
@@ -135,7 +135,7 @@ def _metric_feed(spark: SparkSession, data_dir: str, job: str, dedup: bool = Fal
     work = run_dir(spark, job)
     send = metrics.to_captured_topic(f"{work}/topics")
     metrics.run_live_metrics(stream_table(spark, data_dir, TABLE), f"{work}/tables", f"{work}/checkpoint", send, topics, 50, dedup)
-    return metrics.read_captured_topic(spark, f"{work}/topics")
+    return metrics.read_captured_topic(spark, f"{work}/topics").select("window_end", "topic", "value")
 
 
 def live_citation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,3 +209,11 @@ def topic_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_metric_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per violation code: citations that the live metrics leave out, and their fines."""
     return ops.uncounted_lines(citation_lines(spark, data_dir))
+
+
+def live_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the surge alerts over the topic into a captured one and return the alerts that hold."""
+    work = run_dir(spark, "surge-alerts")
+    send = metrics.to_captured_topic(f"{work}/topic")
+    alerts.run_surge_alerts(stream_table(spark, data_dir, TABLE), f"{work}/tables", f"{work}/checkpoint", send)
+    return alerts.read_alerts(spark, f"{work}/topic")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -78,17 +78,29 @@ def _revisions(
     spark: SparkSession, folder: str, partials: StructType, first: int, last: int, threshold: int, topics: dict[str, str] | None
 ) -> DataFrame:
     """Messages of the windows from ``first`` to ``last`` whose value differs from the one in the outbox."""
-    span = F.col("window_end").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    windows = read_batches(spark, f"{folder}/windows", with_batch_id(partials)).where(span)
-    now = keyed_metric_messages(merge_metric_partials(windows), threshold, topics).withColumn("batch_id", F.lit(None).cast("long"))
-    known = read_batches(spark, f"{folder}/outbox", MESSAGES).where(span)
+    windows = read_batches(spark, f"{folder}/windows", with_batch_id(partials)).where(in_span(first, last))
+    return changed_messages(keyed_metric_messages(merge_metric_partials(windows), threshold, topics), f"{folder}/outbox", first, last)
+
+
+def in_span(first: int, last: int) -> Column:
+    """Whether a window's end lies between two times in microseconds."""
+    return F.col("window_end").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+
+
+def changed_messages(now: DataFrame, outbox: str, first: int, last: int) -> DataFrame:
+    """Of all messages that hold in a span of time, those that the outbox has not or has with another value.
+
+    A message of the outbox that no longer holds comes with a NULL value.
+    """
+    known = read_batches(now.sparkSession, outbox, MESSAGES).where(in_span(first, last))
     # One pass over both: rows of the outbox have a batch, present values have none.
+    both = now.withColumn("batch_id", F.lit(None).cast("long")).unionByName(known)
     present = F.max(F.when(F.col("batch_id").isNull(), F.col("value")))
-    compared = now.unionByName(known).groupBy(*MESSAGE).agg(present.alias("value"), F.max(_revision())["value"].alias("known"))
+    compared = both.groupBy(*MESSAGE).agg(present.alias("value"), F.max(_revision())["value"].alias("known"))
     return compared.where(~F.col("value").eqNullSafe(F.col("known"))).drop("known")
 
 
-def _revision():
+def _revision() -> Column:
     return F.when(F.col("batch_id").isNotNull(), F.struct("batch_id", "value"))
 
 
@@ -113,8 +125,8 @@ def to_captured_topic(table: str) -> Send:
 
 
 def read_captured_topic(spark: SparkSession, table: str) -> DataFrame:
-    """The last message of every window, topic and key of a captured topic: ``window_end, topic, value``."""
-    return newest_messages(read_batches(spark, table, MESSAGES)).where("value IS NOT NULL").select("window_end", "topic", "value")
+    """The last message of every window, topic and key of a captured topic, without those that were withdrawn."""
+    return newest_messages(read_batches(spark, table, MESSAGES)).where("value IS NOT NULL").drop("batch_id")
 
 
 def to_kafka(servers: str) -> Send:
