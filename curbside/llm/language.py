@@ -21,6 +21,7 @@ from curbside.llm import chains
 from curbside.llm.batches import map_texts
 from curbside.llm.words import Coded
 
+#: Words; signs such as ½ and ² count as letters here, so a word may have none.
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 _FEATURES = 1 << 16
@@ -104,7 +105,9 @@ class LanguageModel:
         """Language that most of each text's words speak for, and their mean share."""
         coded = Coded(texts, LETTERS)
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        full = np.flatnonzero(coded.lengths)
+        spelled = np.array([w[0].isalpha() or any(map(str.isalpha, w)) for w in coded.distinct], bool)
+        before = np.concatenate([[0], np.cumsum(spelled[coded.codes])])
+        full = np.flatnonzero(before[coded.starts + coded.lengths] > before[coded.starts])
         if not self.languages or not len(full):
             return names, scores
         e = self.potentials(*word_features(coded.distinct))[coded.codes]

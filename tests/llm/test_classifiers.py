@@ -11,7 +11,7 @@ from curbside.llm.language import LanguageModel, fit_language_model, identify_la
 from curbside.llm.toxicity import EXACT, FUZZY, NONE, TermAutomaton, fit_toxicity_model, score_toxicity
 from curbside.sources.tables import read_table
 
-ODD = [None, "", "123 !?", "é", "word " * 30_000, "\"", "the cat sat"]
+ODD = [None, "", "123 !?", "é", "word " * 30_000, "\"", "the cat sat", "½ 12 ² ⅷ"]
 
 
 def _odd(spark):
@@ -38,7 +38,7 @@ def test_code_switched_text_keeps_word_languages(spark, data_root):
 def test_odd_texts_have_a_language_or_none(spark, data_root):
     model = fit_language_model(read_table(spark, f"{data_root}/sf0.001", "documents"))
     got = {r.doc_id: r for r in identify_languages(_odd(spark), model).collect()}
-    assert [got[i].lang_pred == "und" for i in range(len(ODD))] == [True, True, True, False, False, True, False]
+    assert [got[i].lang_pred == "und" for i in range(len(ODD))] == [True, True, True, False, False, True, False, True]
     untrained = identify_languages(_odd(spark), LanguageModel([])).collect()
     assert {(r.lang_pred, r.score) for r in untrained} == {("und", 0.0)}
     assert fit_language_model(spark.createDataFrame([], "text string, lang string")).languages == []
