@@ -9,6 +9,7 @@ follow each other in the order of their numbers, ready to form batches.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -35,7 +36,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Special tokens are cut out of the text as it is written; what looks like one after that is plain text.
         self.tokenizer.encode_special_tokens = True
+        self.special = {t.content.encode(): np.uint32(i).tobytes() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.cut = re.compile(b"(" + b"|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + b")") if self.special else None
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -62,6 +66,11 @@ class WordTokenizer:
             self.known.update(zip(part, (ids.tobytes() for ids in self._ids(part))))
 
     def encode(self, text: bytes) -> bytes:
+        if self.cut and self.cut.search(text):
+            return b"".join(self.special.get(part) or self._encode_plain(part) for part in self.cut.split(text))
+        return self._encode_plain(text)
+
+    def _encode_plain(self, text: bytes) -> bytes:
         words = text.lower().replace(b"\n", b" ").decode().split(" ")
         known = self.known
         new = {w for w in set(words) if w not in known}

@@ -9,7 +9,7 @@ import pytest
 
 from curbside.llm.packing import pack_documents, piece_lengths
 
-TEXTS = [None, "", " ", "Plain words, it's 12 o'clock.", "é́  x y\x1cz\tq\n\nr", "<|endoftext|> inside", "word " * 5000, "İstanbul ΣΑΣ ς. K. don't., x., a.b, É, e\u0301. ..., 7. q\u0301, I\u0307.", "a" * 9000]
+TEXTS = [None, "", " ", "Plain words, it's 12 o'clock.", "é́  x y\x1cz\tq\n\nr", "<|endoftext|> inside", "x<|endoftext|><|startoftext|>'s <|ENDOFTEXT|> <|endoftext|", "word " * 5000, "İstanbul ΣΑΣ ς. K. don't., x., a.b, É, e\u0301. ..., 7. q\u0301, I\u0307.", "a" * 9000]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,6 @@ def test_pieces_rebuild_the_token_ids(spark, path):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, start int")
     rows = pack_documents(docs, path).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     assert len({r.sequence_id for r in rows}) == len(rows)
     for i, text in enumerate(TEXTS):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
