@@ -75,16 +75,34 @@ def _parities(words: str) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
-def _matches(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """The earliest line of ``pairs`` (``later``, ``earlier``) that is similar to each later one: ``line_id``, ``match``."""
-    partners = pairs.select(F.explode(F.array("later", "earlier")).alias("line_id"))
-    words = words.join(partners, "line_id", "left_semi")
+def _partners(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lines that are in a pair."""
+    return lines.join(pairs.select(F.explode(F.array("later", "earlier")).alias("line_id")), "line_id", "left_semi")
+
+
+def _similar(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (``later``, ``earlier``) whose words are similar, with the earlier line's ``place``.
+
+    Different words may stand as one in ``words``, which never hides a similar pair.
+    """
+    words = _partners(words, pairs)
     later = words.select(F.col("line_id").alias("later"), F.col("words").alias("own"))
     earlier = words.select(F.col("line_id").alias("earlier"), "place", F.col("words").alias("other"))
-    common = F.size(F.array_intersect("own", "other"))
-    similar = common >= (F.size("own") + F.size("other") - common) * threshold - 1e-9
-    found = pairs.join(later, "later").join(earlier, "earlier").where(similar)
-    return found.groupBy(F.col("later").alias("line_id")).agg(F.min("place").alias("match"))
+    merged = F.size("own") - F.size(F.array_distinct("own"))
+    common = F.size(F.array_intersect("own", "other")) + merged
+    similar = common * (1 + threshold) >= (F.size("own") + F.size("other")) * threshold - 1e-9
+    return pairs.join(later, "later").join(earlier, "earlier").where(similar).select("later", "earlier", "place")
+
+
+def _matches(pairs: DataFrame, lines: DataFrame, hashes: Column, threshold: float, folder: str) -> DataFrame:
+    """The earliest line of ``pairs`` that is similar to each later one: ``line_id``, ``match``.
+
+    Words of two bytes settle nearly all pairs, and only the rest is compared in full.
+    """
+    likely = _similar(pairs, lines.select("line_id", "place", F.col("short").alias("words")), threshold)
+    likely = _written(likely.select("later", "earlier"), f"{folder}-likely")
+    found = _similar(likely, _partners(lines, likely).select("line_id", "place", hashes.alias("words")), threshold)
+    return _written(found.groupBy(F.col("later").alias("line_id")).agg(F.min("place").alias("match")), f"{folder}-matches")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1) -> DataFrame:
@@ -119,10 +137,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1
     )
     unique = unique.withColumn("hashes", hashes).withColumn("words", by_rarity).select(
         "line_id", "place", "copies", "line", size.alias("size"), _parities("words").alias("odd"), prefix.alias("prefix"),
+        F.transform("hashes", lambda h: (h.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("smallint")).alias("short"),
         F.array(F.array_min("hashes"), F.array_max("hashes")).alias("ends"),
     )
     unique = _written(unique, f"{folder}/lines")
-    words = unique.select("line_id", "place", hashes.alias("words"))
     place = F.struct("place.doc_id", "place.line_no").alias("place")
 
     def alike(x: str, y: str) -> tuple[Column, Column]:
@@ -138,7 +156,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1
     firsts = ends.groupBy("end").agg(F.min("line").alias("first"))
     same_end = ends.join(firsts, "end").where("first.line_id != line.line_id").where(alike("line", "first")[1])
     same_end = same_end.select(F.col("line.line_id").alias("later"), F.col("first.line_id").alias("earlier")).distinct()
-    early = _written(_matches(_written(same_end, f"{folder}/same-end"), words, threshold), f"{folder}/early")
+    early = _matches(_written(same_end, f"{folder}/same-end"), unique, hashes, threshold, f"{folder}/early")
 
     keys = unique.join(early, "line_id", "left").select(
         "line_id", "size", "odd", place, F.coalesce("match", place).alias("before"), F.posexplode("prefix").alias("at", "word")
@@ -150,7 +168,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1
     # The last condition follows from the others; with it both sides have the same columns and share one shuffle.
     pairs = x.join(y, possible & (F.col("x.place") < F.col("y.before")) & (F.col("x.before") <= F.col("y.place")))
     pairs = pairs.select(F.col("y.line_id").alias("later"), F.col("x.line_id").alias("earlier")).distinct()
-    matches = _matches(_written(pairs, f"{folder}/pairs"), words, threshold).union(early)
+    matches = _matches(_written(pairs, f"{folder}/pairs"), unique, hashes, threshold, f"{folder}/late").union(early)
     matches = matches.groupBy("line_id").agg(F.min("match").alias("match"))
 
     known = unique.select("line_id", "place", "copies").join(matches, "line_id", "left")
