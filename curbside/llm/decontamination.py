@@ -32,21 +32,32 @@ def _sums(shingles: list[tuple]) -> np.ndarray:
     return np.concatenate((np.zeros((1, 64), np.int32), signs.cumsum(axis=0, dtype=np.int32)))
 
 
+def _windows_over(places: np.ndarray, size: int, total: int) -> np.ndarray:
+    """Starts of all windows of ``size`` among ``total`` shingles that hold one of ``places``."""
+    steps = np.zeros(total - size + 2, np.int64)
+    np.add.at(steps, np.maximum(places - size + 1, 0), 1)
+    np.add.at(steps, np.minimum(places, total - size) + 1, -1)
+    return np.flatnonzero(steps[:-1].cumsum() > 0)
+
+
 class ItemIndex:
     """Benchmark items by length, with their fingerprints indexed by blocks of bits."""
 
     def __init__(self, items: list[tuple], shingle_words: int, radius: int):
         self.k, self.radius = shingle_words, radius
         self.words: dict[str, int] = {}
-        self.keys: set[tuple] = set()
+        #: The items that hold each shingle, by length and number among the items of that length.
+        self.holders: dict[tuple, list[tuple[int, int]]] = {}
         by_length: dict[int, list] = {}
         for item_id, text in items:
             words = _WORD.findall((text or "").lower())
             if len(words) >= self.k:
                 shingles = self.shingles(words)
-                self.keys.update(shingles)
-                by_length.setdefault(len(words), []).append((item_id, Counter(shingles), _sums(shingles)[-1] > 0))
-        for key in self.keys:
+                same = by_length.setdefault(len(words), [])
+                for shingle in set(shingles):
+                    self.holders.setdefault(shingle, []).append((len(words), len(same)))
+                same.append((item_id, Counter(shingles), _sums(shingles)[-1] > 0))
+        for key in self.holders:
             for word in key:
                 self.words.setdefault(word, len(self.words) + 1)
         distance = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(axis=1)
@@ -68,7 +79,7 @@ class ItemIndex:
         starts = np.flatnonzero(run[self.k :] - run[: -self.k] == self.k) if len(words) >= self.k else ()
         found: list[tuple[int, int]] = []
         for at in starts:
-            if tuple(words[at : at + self.k]) in self.keys:
+            if tuple(words[at : at + self.k]) in self.holders:
                 first, last = max(0, at + self.k - self.longest), min(len(words), at + self.longest)
                 if found and first <= found[-1][1]:
                     first = found.pop()[0]
@@ -82,18 +93,24 @@ class ItemIndex:
         for first, last in self.regions(words):
             shingles = self.shingles(words[first:last])
             sums = _sums(shingles)
-            for length, (items, blocks, near) in self.sizes.items():
+            places: dict[tuple[int, int], list[int]] = {}
+            for at, shingle in enumerate(shingles):
+                for holder in self.holders.get(shingle, ()):
+                    places.setdefault(holder, []).append(at)
+            prints: dict[int, np.ndarray] = {}
+            for (length, i), shared in sorted(places.items()):
                 size = length - self.k + 1
                 if size > len(shingles):
                     continue
-                windows = np.packbits(sums[size:] - sums[:-size] > 0, axis=1)
-                candidates = near[0][windows[:, 0]].copy()
-                for b in range(1, BLOCKS):
-                    candidates |= near[b][windows[:, b]]
-                at, item = np.nonzero(candidates)
-                close = self.distance[windows[at] ^ blocks[item]].sum(axis=1) <= self.radius
-                for start, i in zip(at[close].tolist(), item[close].tolist()):
-                    name, counts, _ = items[i]
+                if length not in prints:
+                    prints[length] = np.packbits(sums[size:] - sums[:-size] > 0, axis=1)
+                items, blocks, near = self.sizes[length]
+                starts = _windows_over(np.array(shared), size, len(shingles))
+                windows = prints[length][starts]
+                close = near[np.arange(BLOCKS), windows, i].any(axis=1)
+                close &= self.distance[windows ^ blocks[i]].sum(axis=1) <= self.radius
+                name, counts, _ = items[i]
+                for start in starts[close].tolist():
                     window = Counter(shingles[start : start + size])
                     common = (window & counts).total()
                     similarity = common / (2 * size - common)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 from curbside.llm import decontamination
-from curbside.llm.decontamination import benchmark_matches
+from curbside.llm.decontamination import ItemIndex, benchmark_matches
 
 
 def _case():
@@ -62,3 +63,15 @@ def test_empty_tables(spark):
     assert benchmark_matches(docs, bench).count() == 1
     assert benchmark_matches(docs, bench.where("false")).count() == 0
     assert benchmark_matches(docs.where("false"), bench).count() == 0
+
+
+def test_text_with_thousands_of_items_needs_little_memory():
+    """Every fifth of 10,000 made-up items stands in one text."""
+    rng = random.Random(8)
+    items = [(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(rng.choice([20, 30])))) for i in range(10_000)]
+    index = ItemIndex(items, 5, 23)
+    tracemalloc.start()
+    found = index.matches(" ".join(text for _, text in items[::5]), 0.8)
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+    assert set(found) == set(range(0, 10_000, 5))
