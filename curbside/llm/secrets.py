@@ -59,7 +59,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 def _common_words(docs: DataFrame, words: int) -> list[str]:
     """The ``words`` most frequent words of 3 to 30 letters in all texts, in lower case."""
     found = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(3, 30))
-    return [r.word for r in found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
+    # Stored first, so that tasks pass their words to one another and not all to the driver.
+    return [r.word for r in stored(found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)).collect()]
 
 
 def _any_of(words: list[str]) -> str:
@@ -88,10 +89,10 @@ def _measured(findings: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 class SecretModel:
-    """A trained forest with the dictionary that its inputs use."""
+    """A trained forest with the dictionary that its inputs use; without a forest, all findings get ``chance``."""
 
-    def __init__(self, forest: PipelineModel, dictionary: list[str]):
-        self.forest, self.dictionary = forest, dictionary
+    def __init__(self, forest: PipelineModel | None, dictionary: list[str], chance: float = 0.0):
+        self.forest, self.dictionary, self.chance = forest, dictionary, chance
 
 
 def fit_secret_model(findings: DataFrame, docs: DataFrame, rows: int = 5_000, words: int = 5_000) -> SecretModel:
@@ -99,11 +100,16 @@ def fit_secret_model(findings: DataFrame, docs: DataFrame, rows: int = 5_000, wo
 
     The dictionary is the ``words`` most frequent words of 3 to 30 letters in all
     texts of ``docs``; the driver and every task hold it.  Findings with a NULL among their columns are passed over.
-    Both labels must occur.
+    With one label only, every finding gets that label; without findings, none is a secret.
     """
     usable = stored(findings.select("value", "before", "path", "secret").dropna())
     number = usable.count()
     sample = usable.sample(min(1.0, rows / max(1, number)), seed=13)
+    labels = [float(r.secret) for r in usable.select("secret").distinct().collect()]
+    if len(labels) < 2:
+        return SecretModel(None, [], *labels)
+    if sample.select("secret").distinct().count() < 2:  # one of the labels is so rare that chance missed it
+        sample = sample.union(usable.where(F.col("secret") == 1).limit(rows)).union(usable.where(F.col("secret") == 0).limit(rows))
     dictionary = _common_words(docs, words)
     stages = [
         FeatureHasher(inputCols=["word", "path"], outputCol="around", numFeatures=64),
@@ -122,6 +128,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, threshold: float = 0.5) ->
     Texts without candidates, NULL and empty ones included, give no rows.
     Repeated rows give their candidates each; other columns are ignored.
     """
-    judged = model.forest.transform(_measured(find_candidates(docs), model.dictionary).drop("secret"))
-    chance = vector_to_array("probability")[1]
+    if model.forest is None:
+        judged, chance = find_candidates(docs), F.lit(model.chance)
+    else:
+        judged = model.forest.transform(_measured(find_candidates(docs), model.dictionary).drop("secret"))
+        chance = vector_to_array("probability")[1]
     return judged.select("doc_id", "number", "value", chance.alias("probability"), (chance >= threshold).cast("int").alias("secret"))

@@ -66,3 +66,12 @@ def test_dictionary_holds_words_of_all_texts(spark):
     assert {"configuration", "backup"} <= set(model.dictionary)
     alike = findings.limit(1).selectExpr("'Configuration_backup_2024' value", "before", "path")
     assert _measured(alike, model.dictionary).first().dictionary == 19 / 25
+
+
+def test_one_label_or_no_findings(spark):
+    # Made-up keys.
+    docs = spark.createDataFrame([(1, "key=k1madeupkey77"), (2, None)], "doc_id long, text string")
+    for label, rows in ((1, docs), (0, docs), (0, docs.limit(0))):
+        model = fit_secret_model(find_candidates(rows).selectExpr("*", f"{label} AS secret"), rows)
+        assert [(r.value, r.probability, r.secret) for r in scan_secrets(docs, model).collect()] == [("k1madeupkey77", label, label)]
+        assert scan_secrets(docs.limit(0), model).count() == 0
