@@ -12,6 +12,8 @@ a frequent line are not compared with each other.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from curbside.workspace import run_dir
 
 #: Groups of words whose frequency is counted together; any order of words gives the same result.
 _GROUPS = 1 << 16
+#: Lines are joined by a part of their words at a time, which needs as much less disk.
+PASSES = 3
 
 
 #: Makes Spark delete the shuffle files of a query when it ends.
@@ -105,6 +109,17 @@ def _matches(pairs: DataFrame, lines: DataFrame, hashes: Column, threshold: floa
     return _written(found.groupBy(F.col("later").alias("line_id")).agg(F.min("place").alias("match")), f"{folder}-matches")
 
 
+def _candidates(keys: DataFrame, alike: Callable[[str, str], tuple[Column, Column]]) -> DataFrame:
+    """Pairs (``later``, ``earlier``) of lines that share one of ``keys`` and may be similar."""
+    x, y = keys.alias("x"), keys.alias("y")
+    needed, near = alike("x", "y")
+    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    possible = (F.col("x.word") == F.col("y.word")) & near & (left + F.least("x.at", "y.at") >= needed)
+    # The last condition follows from the others; with it both sides have the same columns and share one shuffle.
+    pairs = x.join(y, possible & (F.col("x.place") < F.col("y.before")) & (F.col("x.before") <= F.col("y.place")))
+    return pairs.select(F.col("y.line_id").alias("later"), F.col("x.line_id").alias("earlier")).distinct()
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1) -> DataFrame:
     """Lines to remove, as an equal or similar line stands earlier.
 
@@ -161,14 +176,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1
     keys = unique.join(early, "line_id", "left").select(
         "line_id", "size", "odd", place, F.coalesce("match", place).alias("before"), F.posexplode("prefix").alias("at", "word")
     )
-    x, y = keys.alias("x"), keys.alias("y")
-    needed, near = alike("x", "y")
-    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    possible = (F.col("x.word") == F.col("y.word")) & near & (left + F.least("x.at", "y.at") >= needed)
-    # The last condition follows from the others; with it both sides have the same columns and share one shuffle.
-    pairs = x.join(y, possible & (F.col("x.place") < F.col("y.before")) & (F.col("x.before") <= F.col("y.place")))
-    pairs = pairs.select(F.col("y.line_id").alias("later"), F.col("x.line_id").alias("earlier")).distinct()
-    matches = _matches(_written(pairs, f"{folder}/pairs"), unique, hashes, threshold, f"{folder}/late").union(early)
+    pairs = [_written(_candidates(keys.where(F.pmod("word", F.lit(PASSES)) == n), alike), f"{folder}/pairs-{n}") for n in range(PASSES)]
+    pairs = _written(reduce(DataFrame.union, pairs).distinct(), f"{folder}/pairs")
+    matches = _matches(pairs, unique, hashes, threshold, f"{folder}/late").union(early)
     matches = matches.groupBy("line_id").agg(F.min("match").alias("match"))
 
     known = unique.select("line_id", "place", "copies").join(matches, "line_id", "left")
