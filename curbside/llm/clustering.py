@@ -9,7 +9,6 @@ distances, hence clusters do not depend on how rows are dealt out.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
