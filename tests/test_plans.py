@@ -95,8 +95,8 @@ def scans_of(plan: str, table: str) -> int:
         (lambda s, d: citations.tickets_by_year(s, d), "citations"),
         (lambda s, d: citations.citation_null_profile(s, d), "citations"),
         (lambda s, d: citations.select_heatmap_cells(s, d), "citations"),
-        (lambda s, d: lines.window_stats_by_code(s, d), "citation_lines"),
-        (lambda s, d: lines.window_token_counts(s, d), "citation_lines"),
+        (lambda s, d: windows.window_stats_by_code(read_table(s, d, "citation_lines")), "citation_lines"),
+        (lambda s, d: windows.window_token_counts(read_table(s, d, "citation_lines")), "citation_lines"),
         (lambda s, d: windows.live_metric_messages(read_table(s, d, "citation_lines")), "citation_lines"),
         (lambda s, d: line_ops.triaged_lines(read_table(s, d, "citation_lines")), "citation_lines"),
     ],
