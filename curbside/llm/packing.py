@@ -66,7 +66,7 @@ class WordTokenizer:
             self.known.update(zip(part, (ids.tobytes() for ids in self._ids(part))))
 
     def encode(self, text: bytes) -> bytes:
-        if self.cut and self.cut.search(text):
+        if any(map(text.__contains__, self.special)):
             return b"".join(self.special.get(part) or self._encode_plain(part) for part in self.cut.split(text))
         return self._encode_plain(text)
 
