@@ -14,6 +14,8 @@ from curbside.workspace import shared_dir
 
 #: Text held by one slice; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
+#: A group is large if it holds more than one in so many rows, hence there are never more large groups than this.
+LARGE_GROUPS = 1_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -77,3 +79,15 @@ def stored(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join each row with the one row of ``groups`` for its ``key``; ``size`` is the number of rows in a group.
+
+    Large groups are broadcast, so that their rows stay where they are instead of meeting in one task.
+    """
+    groups = stored(groups)
+    least = (groups.agg(F.sum(size)).first()[0] or 0) / LARGE_GROUPS
+    large, small = groups.where(F.col(size) > least), groups.where(F.col(size) <= least)
+    others = rows.join(F.broadcast(large.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(large), key).unionByName(others.join(small, key))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.batches import map_texts, stored
+from curbside.llm.batches import join_groups, map_texts, stored
 
 SPACE = b" \t\n\r\x0b\x0c"
 MIN_CHUNK, MAX_CHUNK = 1024, 32768
@@ -88,6 +88,6 @@ def exact_duplicates(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
     rows = stored(map_texts(docs, recipes, "doc_id same; chars int; recipe binary; n_chunks int; text_sha256 string", keys=keys))
     best = F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id")))
     groups = rows.groupBy("recipe").agg(best["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
-    return rows.join(groups, "recipe").select(
+    return join_groups(rows, groups, "recipe", "group_size").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "n_chunks"
     )
