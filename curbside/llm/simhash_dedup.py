@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.batches import map_texts, stored
+from curbside.llm.batches import join_groups, map_texts, stored
 from curbside.llm.components import connected_components
 
 #: Generator polynomial of the Golay code: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
@@ -132,9 +132,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         return {"doc_id": part["doc_id"], "fp": pa.array(found.view(np.int64))}
 
     rows = stored(map_texts(docs, prints, "doc_id same; fp bigint"))
-    named = rows.withColumn("node", F.col("fp"))
+    distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("documents"))
     if max_distance:
-        roots = connected_components(_fingerprint_links(rows.select("fp").distinct(), max_distance))
-        named = rows.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("node", F.coalesce("root", "fp"))
-    least = named.groupBy("node").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, "node").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        distinct = stored(distinct)
+        roots = connected_components(_fingerprint_links(distinct.select("fp"), max_distance)).withColumnRenamed("node", "fp")
+        linked = distinct.join(roots, "fp", "left").withColumn("node", F.coalesce("root", "fp"))
+        least = linked.groupBy("node").agg(F.min("component_id").alias("component_id"), F.count("*").alias("members"))
+        distinct = join_groups(linked.select("node", "fp", "documents"), least, "node", "members")
+    named = join_groups(rows, distinct.select("fp", "component_id", "documents"), "fp", "documents")
+    return named.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from curbside.llm import exact_dedup, simhash_dedup
+from curbside.llm import batches, exact_dedup, simhash_dedup
 from curbside.llm.components import connected_components
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -109,6 +109,24 @@ def test_crowded_keys_keep_their_links(spark, monkeypatch, distance):
     }
 
 
+@pytest.mark.parametrize("large", [1, 4, 1_000])
+def test_large_groups_join_like_others(spark, monkeypatch, large):
+    monkeypatch.setattr(batches, "LARGE_GROUPS", large)
+    texts = ["the same text", *["the same  text"] * 30, *(f"text {i % 9}" for i in range(20)), None, "", " "]
+    exact = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(_docs(spark, texts)).collect()}
+    near = {r.doc_id: r.component_id for r in simhash_dedup.near_duplicates(_docs(spark, texts)).collect()}
+    bare = ["".join((t or "").split()) for t in texts]
+    assert {i: size for i, (_, size) in exact.items()} == {i: bare.count(t) for i, t in enumerate(bare)}
+    assert {i: near[i] for i in near} == dict(enumerate(_roots([_fingerprint(t, 3) for t in texts], 2)))
+
+
+def test_repeated_rows_share_their_decision(spark):
+    docs = _docs(spark, ["one text", "one  text", "another"])
+    rows = exact_dedup.exact_duplicates(docs.union(docs)).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in rows) == [(0, 1, 4)] * 2 + [(1, 1, 4)] * 2 + [(2, 2, 2)] * 2
+    assert simhash_dedup.near_duplicates(docs.union(docs)).where("component_id = 0").count() == 4
+
+
 def test_empty_table(spark):
     none = _docs(spark, ["a"]).where("false")
     assert exact_dedup.exact_duplicates(none).count() == 0
