@@ -109,6 +109,23 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return map_texts(docs, count, "token binary; n bigint", keys={}).groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _frequent(counts: DataFrame, words: int) -> dict[bytes, int]:
+    """The end, then at most ``words`` of the most frequent words with their counts.
+
+    The number of words at each level of frequency tells where to stop, so the driver gets no others.
+    """
+    level = F.floor(F.log2("n") * 8)
+    least, room = None, words
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r.level
+    often = F.lit(False) if least is None else level >= least
+    found = [(bytes(r.token), r.n) for r in counts.where((F.col("token") == F.lit(END)) | often).collect()]
+    return dict(sorted(found, key=lambda word: (word[0] != END, -word[1], word[0])))
+
+
 def _baum_welch(docs: DataFrame, model: HiddenMarkov) -> None:
     """One round over all texts of ``docs``; expected counts meet state by state."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -157,8 +174,7 @@ def score_texts(
     training = training.select("text")
     counts = stored(count_tokens(training))
     size, all_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    order = F.col("token") != F.lit(END), F.desc("n"), "token"  # the end comes first
-    frequent = {bytes(r.token): r.n for r in counts.orderBy(*order).limit(max(1, frequent_words)).collect()}
+    frequent = _frequent(counts, frequent_words)
     top = list(frequent.items())[: max(1, symbol_words)]
     # Words without a symbol by class: how many tokens and how many distinct ones.
     word_class = F.crc32(F.when(F.length("token") > 3, F.expr("substring(token, -3)")).otherwise(F.col("token"))) % CLASSES
