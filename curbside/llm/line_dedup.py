@@ -3,7 +3,7 @@
 An exact set-similarity join: the distinct words of a line are ordered from
 rare to common.  Two lines that share enough words must share one among their
 first few, so only these are joined.  Where the shared word stands, how long
-both lines are, and a 64-bit summary of their words rule out most pairs; the
+both lines are, and two 64-bit summaries of their words rule out most pairs; the
 rest is settled by the exact Jaccard similarity.  A line that is known to match
 an early line is only compared with lines before that one, so the variants of
 a frequent line are not compared with each other.
@@ -57,25 +57,30 @@ def _words(line: str | Column) -> Column:
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
     """Lines of at least ``least_words`` words: ``place``, ``line_id`` and ``line``."""
     lines = docs.select("doc_id", F.posexplode(F.split(_plain_text(docs), "\n")).alias("line_no", "line"))
-    lines = lines.where(F.size(_words("line")) >= least_words)
+    lines = lines.where(F.trim("line") != "")
+    if least_words > 1:
+        lines = lines.where(F.size(_words("line")) >= least_words)
     return lines.select(F.struct("doc_id", "line_no").alias("place"), F.xxhash64("line").alias("line_id"), "line")
 
 
-def _frequencies(docs: DataFrame) -> Column:
-    """An array with the rounded logarithm of the number of words in each group."""
-    words = docs.select(F.explode(F.split(F.replace(_plain_text(docs), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-    group = F.pmod(F.xxhash64("word"), F.lit(_GROUPS)).alias("group")
-    counts = {r["group"]: r["count"] for r in words.groupBy(group).count().collect()}
+def _group(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(_GROUPS - 1))
+
+
+def _frequencies(lines: DataFrame) -> Column:
+    """An array with the rounded logarithm of the number of lines with a word of each group, copies included."""
+    words = lines.select("copies", F.explode("words").alias("word")).groupBy(_group(F.col("word")).alias("group"))
+    counts = {r["group"]: r["lines"] for r in words.agg(F.sum("copies").alias("lines")).collect()}
     levels = ",".join(str(round(2 * math.log2(counts.get(g, 0) + 1))) for g in range(_GROUPS))
     return F.split(F.lit(levels), ",").cast("array<tinyint>")
 
 
-def _parities(words: str) -> Column:
-    """64 bits, each telling whether an odd number of the words belong to it.
+def _parities(words: str, skip: int) -> Column:
+    """64 bits, each telling whether an odd number of the words belong to it by their hash without ``skip`` bits.
 
     Two sets differ in at least as many words as these bits differ.
     """
-    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(word, skip).bitwiseAND(F.lit(63)))
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
@@ -89,7 +94,6 @@ def _similar(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
 
     Different words may stand as one in ``words``, which never hides a similar pair.
     """
-    words = _partners(words, pairs)
     later = words.select(F.col("line_id").alias("later"), F.col("words").alias("own"))
     earlier = words.select(F.col("line_id").alias("earlier"), "place", F.col("words").alias("other"))
     merged = F.size("own") - F.size(F.array_distinct("own"))
@@ -103,7 +107,8 @@ def _matches(pairs: DataFrame, lines: DataFrame, hashes: Column, threshold: floa
 
     Words of two bytes settle nearly all pairs, and only the rest is compared in full.
     """
-    likely = _similar(pairs, lines.select("line_id", "place", F.col("short").alias("words")), threshold)
+    short = F.transform("words", lambda word: (word.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("smallint"))
+    likely = _similar(pairs, _partners(lines, pairs).select("line_id", "place", short.alias("words")), threshold)
     likely = _written(likely.select("later", "earlier"), f"{folder}-likely")
     found = _similar(likely, _partners(lines, likely).select("line_id", "place", hashes.alias("words")), threshold)
     return _written(found.groupBy(F.col("later").alias("line_id")).agg(F.min("place").alias("match")), f"{folder}-matches")
@@ -135,27 +140,31 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1
     number count as one.  NULL and empty texts have no lines to remove.
     """
     folder = run_dir(docs.sparkSession, "line-dedup")
-    frequencies = _frequencies(docs)
-
-    def rank(h: Column) -> Column:
-        level = F.get(frequencies, F.pmod(h, F.lit(_GROUPS)).cast("int"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
-
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    by_rarity = F.sort_array(F.transform("hashes", rank))
-    size = F.size("words")
-    prefix = F.slice("words", F.lit(1), (size - F.ceil(size * F.lit(threshold) - 1e-9) + 1).cast("int"))
-
     lines = _lines(docs, least_words)
     unique = lines.groupBy("line_id").agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("line").alias("line")
     )
-    unique = unique.withColumn("hashes", hashes).withColumn("words", by_rarity).select(
-        "line_id", "place", "copies", "line", size.alias("size"), _parities("words").alias("odd"), prefix.alias("prefix"),
-        F.transform("hashes", lambda h: (h.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("smallint")).alias("short"),
-        F.array(F.array_min("hashes"), F.array_max("hashes")).alias("ends"),
+    # Four bytes for each word; the few pairs that look similar by these are compared in full.
+    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
+    short = F.transform(hashes, lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    unique = _written(unique.withColumn("words", short), f"{folder}/lines")
+
+    frequencies = _frequencies(unique)
+
+    def rank(word: Column) -> Column:
+        level = F.get(frequencies, _group(word))
+        return F.shiftleft(level.cast("long"), 32).bitwiseOR(word.cast("long"))
+
+    size = F.size("words")
+    prefix = F.slice(
+        F.sort_array(F.transform("words", rank)), F.lit(1), (size - F.ceil(size * F.lit(threshold) - 1e-9) + 1).cast("int")
+    )
+    summaries = unique.select(
+        "line_id", "place", size.alias("size"), prefix.alias("prefix"),
+        F.struct(_parities("words", 0).alias("a"), _parities("words", 6).alias("b")).alias("odd"),
+        F.array(F.array_min("words"), F.array_max("words")).alias("ends"),
     )
-    unique = _written(unique, f"{folder}/lines")
+    summaries = _written(summaries, f"{folder}/summaries")
     place = F.struct("place.doc_id", "place.line_no").alias("place")
 
     def alike(x: str, y: str) -> tuple[Column, Column]:
@@ -163,17 +172,19 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1
         sizes = F.col(f"{x}.size") + F.col(f"{y}.size")
         needed = sizes * (threshold / (1 + threshold)) - 1e-9
         near = F.least(f"{x}.size", f"{y}.size") >= F.greatest(f"{x}.size", f"{y}.size") * threshold - 1e-9
-        return needed, near & (F.bit_count(F.col(f"{x}.odd").bitwiseXOR(F.col(f"{y}.odd"))) <= sizes - 2 * needed)
+        for half in "a", "b":
+            near &= F.bit_count(F.col(f"{x}.odd.{half}").bitwiseXOR(F.col(f"{y}.odd.{half}"))) <= sizes - 2 * needed
+        return needed, near
 
     # Many variants of one line mostly share their lowest or highest hash with an early one.
     # Each is compared with the first such line; later on only lines before that match matter.
-    ends = unique.select(F.explode("ends").alias("end"), F.struct(place, "line_id", "size", "odd").alias("line"))
+    ends = summaries.select(F.explode("ends").alias("end"), F.struct(place, "line_id", "size", "odd").alias("line"))
     firsts = ends.groupBy("end").agg(F.min("line").alias("first"))
     same_end = ends.join(firsts, "end").where("first.line_id != line.line_id").where(alike("line", "first")[1])
     same_end = same_end.select(F.col("line.line_id").alias("later"), F.col("first.line_id").alias("earlier")).distinct()
     early = _matches(_written(same_end, f"{folder}/same-end"), unique, hashes, threshold, f"{folder}/early")
 
-    keys = unique.join(early, "line_id", "left").select(
+    keys = summaries.join(early, "line_id", "left").select(
         "line_id", "size", "odd", place, F.coalesce("match", place).alias("before"), F.posexplode("prefix").alias("at", "word")
     )
     pairs = [_written(_candidates(keys.where(F.pmod("word", F.lit(PASSES)) == n), alike), f"{folder}/pairs-{n}") for n in range(PASSES)]
