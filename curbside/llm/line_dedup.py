@@ -86,7 +86,8 @@ def _parities(words: str, skip: int) -> Column:
 
 def _partners(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The lines that are in a pair."""
-    return lines.join(pairs.select(F.explode(F.array("later", "earlier")).alias("line_id")), "line_id", "left_semi")
+    # Spark would move a semi join ahead of what shortens the lines.
+    return lines.join(pairs.select(F.explode(F.array("later", "earlier")).alias("line_id")).distinct(), "line_id")
 
 
 def _similar(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
@@ -108,7 +109,8 @@ def _matches(pairs: DataFrame, lines: DataFrame, hashes: Column, threshold: floa
     Words of two bytes settle nearly all pairs, and only the rest is compared in full.
     """
     short = F.transform("words", lambda word: (word.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("smallint"))
-    likely = _similar(pairs, _partners(lines, pairs).select("line_id", "place", short.alias("words")), threshold)
+    words = _partners(lines.select("line_id", "place", short.alias("words")), pairs)
+    likely = _similar(pairs, _written(words, f"{folder}-words"), threshold)
     likely = _written(likely.select("later", "earlier"), f"{folder}-likely")
     found = _similar(likely, _partners(lines, likely).select("line_id", "place", hashes.alias("words")), threshold)
     return _written(found.groupBy(F.col("later").alias("line_id")).agg(F.min("place").alias("match")), f"{folder}-matches")
