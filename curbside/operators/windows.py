@@ -225,10 +225,10 @@ def metric_partials(lines: DataFrame, topics: dict[str, str] | None = None, **wi
     )
 
 
-def merge_metric_partials(partials: DataFrame) -> DataFrame:
-    """Combine partial metric rows of the same window, metric and key."""
+def merge_metric_partials(partials: DataFrame, *others: Column) -> DataFrame:
+    """Combine partial metric rows of the same window, metric and key, with any ``others`` to aggregate."""
     return partials.groupBy("window_end", "metric", "key").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("top").alias("top")
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("top").alias("top"), *others
     )
 
 

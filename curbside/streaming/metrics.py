@@ -17,7 +17,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from curbside.operators.windows import keyed_metric_messages, live_metric_messages, merge_metric_partials, metric_partials
+from curbside.operators.windows import (
+    keyed_metric_messages,
+    live_metric_messages,
+    merge_metric_partials,
+    metric_messages,
+    metric_partials,
+)
 from curbside.sources.commits import commit
 from curbside.sources.topics import read_topics, send_to_topics
 from curbside.streaming.deliveries import first_deliveries
@@ -57,10 +63,7 @@ def run_live_metrics(
         if dedup:
             batch = first_deliveries(batch, f"{folder}/deliveries", batch_id, owner)
         partials = metric_partials(batch, topics)
-        ends = F.unix_micros("window_end")
-        span, bounds = Observation(), [F.min(ends).alias("first"), F.max(ends).alias("last")]
-        stored = store_batch(partials.observe(span, *bounds), f"{folder}/windows", batch_id, owner, _merge_windows)
-        first, last = span.get.values() if stored else partials.agg(*bounds).first()
+        first, last = _store_partials(partials, f"{folder}/windows", batch_id, owner, _merge_windows)
         if first is not None:
             revised = _revisions(spark, folder, partials.schema, first, last, threshold, topics)
             store_batch(revised, f"{folder}/outbox", batch_id, owner, newest_messages)
@@ -69,6 +72,17 @@ def run_live_metrics(
     return run_each(lines, work, checkpoint, trigger=trigger, wait=wait)
 
 
+def _store_partials(
+    partials: DataFrame, table: str, batch_id: int, owner: str, merge: Callable[[DataFrame], DataFrame]
+) -> tuple[int | None, int | None]:
+    """Add a batch's partial rows to ``table``; returns the first and last end of their windows in microseconds."""
+    ends = F.unix_micros("window_end")
+    span, bounds = Observation(), [F.min(ends).alias("first"), F.max(ends).alias("last")]
+    stored = store_batch(partials.observe(span, *bounds), table, batch_id, owner, merge)
+    first, last = span.get.values() if stored else partials.agg(*bounds).first()
+    return first, last
+
+
 def _merge_windows(partials: DataFrame) -> DataFrame:
     """Merged partials in order of time, so that a batch reads only its own windows."""
     return merge_metric_partials(partials).repartitionByRange("window_end").sortWithinPartitions("window_end")
@@ -173,14 +187,33 @@ def run_early_updates(
     trigger: dict | None = None,
     wait: bool = True,
 ):
-    """Stateful update-mode metrics: every trigger re-emits the windows that changed.
+    """Every trigger re-emits the metrics that got new lines, with their values so far.
 
     Each emitted revision is stored with its ``batch_id``; a dashboard shows the
-    newest revision of each window.  With ``watermark`` closed windows leave
-    the state store.
+    newest revision of each window.  The values so far are in a table beside
+    ``table``, of which a batch reads only its own span of time.  With
+    ``watermark`` they are in a state store, which closed windows leave.
     """
-    revisions = live_metric_messages(lines, threshold, watermark=watermark)
-    return run_batches(revisions, table, checkpoint, None, output_mode="update", trigger=trigger, wait=wait)
+    if watermark:
+        revisions = live_metric_messages(lines, threshold, watermark=watermark)
+        return run_batches(revisions, table, checkpoint, None, output_mode="update", trigger=trigger, wait=wait)
+
+    def work(batch: DataFrame, batch_id: int) -> None:
+        spark, owner, windows = batch.sparkSession, running_query(batch.sparkSession), f"{table}-windows"
+        partials = metric_partials(batch)
+        first, last = _store_partials(partials, windows, batch_id, owner, _merge_touched)
+        if first is not None:
+            so_far = read_batches(spark, windows, with_batch_id(partials.schema)).where(in_span(first, last))
+            touched = merge_metric_partials(so_far, F.max("batch_id").alias("batch_id")).where(F.col("batch_id") == batch_id)
+            store_batch(metric_messages(touched, threshold), table, batch_id, owner)
+
+    return run_each(lines, work, checkpoint, trigger=trigger, wait=wait)
+
+
+def _merge_touched(partials: DataFrame) -> DataFrame:
+    """Merged partials in order of time, each with the last batch that had lines for it."""
+    merged = merge_metric_partials(partials, F.max("batch_id").alias("batch_id"))
+    return merged.repartitionByRange("window_end").sortWithinPartitions("window_end")
 
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from curbside.operators import lines as ops
 from curbside.operators import windows
 from curbside.schema import TOPIC_SCHEMA
@@ -127,6 +129,19 @@ def test_early_updates_converge_to_final_values(spark, scratch):
     assert sorted(ident(r) + (r.value,) for r in shown.collect()) == sorted(k + (v,) for k, v in final.items())
 
 
+def test_early_updates_add_up_over_merged_batches_without_a_state_store(spark, scratch, monkeypatch):
+    """Each file has one line of the same code and second, so a batch emits the count so far."""
+    monkeypatch.setattr(runner, "MERGE_WIDTH", 2)
+    for i in range(5):
+        add_file(topic_rows(spark, [(2 + 100 * (i == 3), "T8,d,,,,X,,,,,,,,,A,,40")], first_offset=i), f"{scratch}/src", f"f{i}")
+    stream = stream_of(spark, f"{scratch}/src")
+    metrics.run_early_updates(stream, f"{scratch}/revisions", f"{scratch}/ck")
+    revisions = read_batches(spark, f"{scratch}/revisions", batch_schema(windows.live_metric_messages(stream)))
+    counts = revisions.where("topic = 'real1'").select("batch_id", "value").distinct().collect()
+    assert sorted((r.batch_id, r.value) for r in counts) == [(0, "1"), (1, "2"), (2, "3"), (3, "1"), (4, "4")]
+    assert not os.path.exists(f"{scratch}/ck/state")
+
+
 def test_window_partials_merge_to_batch_results(spark, scratch):
     from curbside.streaming import windows as stream_windows
 
