@@ -9,6 +9,7 @@ however late.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ from curbside.functions.tokens import split_tokens
 from curbside.schema import METRIC_TOPICS, WINDOW_SIZE, WINDOW_SLIDE
 
 
+#: Lines whose tokens one task counts; they give about a million rows.
+LINES_PER_TASK = 20_000
+
 _UNIT_MICROS = {
     "microsecond": 1,
     "millisecond": 1_000,
@@ -49,6 +53,18 @@ def _merge(kind: str, name: str) -> Column:
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](name).alias(name)
 
 
+def tasks_for(lines: DataFrame) -> int | None:
+    """Tasks to share the lines of a batch if nearly each gives groups of its own; None for streams and few lines."""
+    tasks = 0 if lines.isStreaming else math.ceil(lines.count() / LINES_PER_TASK)
+    return tasks if tasks > 1 else None
+
+
+def _grouped(df: DataFrame, name: str, window: Column, keys: Sequence[str | Column], aggs: Sequence[Column], tasks: int | None) -> DataFrame:
+    if not tasks:
+        return df.groupBy(window.alias(name), *keys).agg(*aggs)
+    return df.withColumn(name, window).repartition(tasks, name, *keys).groupBy(name, *keys).agg(*aggs)
+
+
 def windowed(
     df: DataFrame,
     keys: Sequence[str | Column],
@@ -58,6 +74,7 @@ def windowed(
     watermark: str | None = None,
     ts: str = "ts",
     merges: dict[str, str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Group by sliding window and ``keys``; returns ``window_end, keys..., aggs...``.
 
@@ -68,20 +85,26 @@ def windowed(
     not one per input row and window; for keys that are nearly unique per pane
     leave ``merges`` out, since the pane step would only add a shuffle.
     Streams and other aggregates use Spark's sliding ``window()`` directly.
+
+    ``tasks`` is for keys that hardly repeat (see :func:`tasks_for`): rows are
+    dealt out to so many tasks before they are grouped, so that none holds more
+    groups when the input grows.
     """
     if watermark:
         df = df.withWatermark(ts, watermark)
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     use_panes = merges is not None and not df.isStreaming and size_us % slide_us == 0
     if not use_panes:
-        grouped = df.groupBy(F.window(ts, size, slide).alias("_w"), *keys).agg(*aggs)
+        grouped = _grouped(df, "_w", F.window(ts, size, slide), keys, aggs, tasks)
         rest = [c for c in grouped.columns if c != "_w"]
         return grouped.select(F.col("_w.end").alias("window_end"), *rest)
-    panes = df.groupBy(F.window(ts, slide).alias("_p"), *keys).agg(*aggs)
+    panes = _grouped(df, "_p", F.window(ts, slide), keys, aggs, tasks)
     rest = [c for c in panes.columns if c != "_p"]
     spread = spread_panes(panes, size_us, slide_us)
     names = [c for c in rest if c in merges]
     group_keys = [c for c in rest if c not in merges]
+    if tasks:
+        spread = spread.repartition(tasks, "window_end", *group_keys)
     merged = spread.groupBy("window_end", *group_keys).agg(*[_merge(merges[n], n) for n in names])
     return merged.select("window_end", *rest)
 

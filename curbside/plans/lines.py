@@ -103,12 +103,14 @@ def window_max_fine_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_count_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and ticket, messages."""
-    return _window_metric(spark, data_dir, windows.window_count_by_ticket, {"occurrences": "sum"}, ["ticket_number"])
+    counts = lambda lines: windows.window_count_by_ticket(lines, tasks=windows.tasks_for(lines))
+    return _window_metric(spark, data_dir, counts, {"occurrences": "sum"}, ["ticket_number"])
 
 
 def window_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, occurrences of each comma-separated token."""
-    return _window_metric(spark, data_dir, windows.window_token_counts, {"occurrences": "sum"}, ["token"])
+    counts = lambda lines: windows.window_token_counts(lines, tasks=windows.tasks_for(lines))
+    return _window_metric(spark, data_dir, counts, {"occurrences": "sum"}, ["token"])
 
 
 def window_stats_by_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from curbside.operators import lines as ops
 from curbside.operators import windows
 from curbside.schema import TOPIC_SCHEMA
 from curbside.streaming import archive, metrics, runner, state
+from curbside.streaming import windows as stream_windows
 from curbside.streaming.runner import batch_schema, read_batches, read_folder
 from tests.lines_fixture import VALID, topic_rows
 
@@ -142,6 +143,20 @@ def test_early_updates_add_up_over_merged_batches_without_a_state_store(spark, s
     assert not os.path.exists(f"{scratch}/ck/state")
 
 
+def test_tasks_for_many_tokens_grow_with_the_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(windows, "LINES_PER_TASK", 3)
+    monkeypatch.setattr(stream_windows, "ROWS_PER_TASK", 7)
+    rows = topic_rows(spark, [(i // 4, f"T{i},,x,x") for i in range(40)])
+    for count in windows.window_token_counts, windows.window_count_by_ticket:
+        dealt, plain = count(rows, tasks=windows.tasks_for(rows)), count(rows)
+        assert dealt.rdd.getNumPartitions() == 14
+        assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, plain.collect()))
+    twice = plain.union(plain)
+    merged = stream_windows.merge_window_partials(twice, {"occurrences": "sum"}, ["ticket_number"])
+    assert merged.rdd.getNumPartitions() == -(-twice.count() // 7)
+    assert sorted((*r[:2], r[2] / 2) for r in merged.collect()) == sorted(map(tuple, plain.collect()))
+
+
 def test_window_partials_merge_to_batch_results(spark, scratch):
     from curbside.streaming import windows as stream_windows
 
