@@ -16,6 +16,8 @@ from curbside.workspace import shared_dir
 SLICE_BYTES = 4 << 20
 #: A group is large if it holds more than one in so many rows, hence there are never more large groups than this.
 LARGE_GROUPS = 1_000
+#: Makes Spark delete the shuffle files of a query when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -81,6 +83,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as a table; nothing reads the shuffle files behind it again."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Join each row with the one row of ``groups`` for its ``key``; ``size`` is the number of rows in a group.
 

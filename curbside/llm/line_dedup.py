@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.llm.batches import written
 from curbside.workspace import run_dir
 
 #: Groups of words whose frequency is counted together; any order of words gives the same result.
@@ -26,22 +27,6 @@ _GROUPS = 1 << 16
 PASSES = 3
 
 
-#: Makes Spark delete the shuffle files of a query when it ends.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as a table; nothing reads the shuffle files behind it again."""
-    conf = df.sparkSession.conf
-    before = conf.get(_CLEANUP)
-    conf.set(_CLEANUP, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        conf.set(_CLEANUP, before)
-    return df.sparkSession.read.parquet(path)
-
-
 def _plain_text(docs: DataFrame) -> Column:
     """Lower-case text with every white space but line feeds as a blank."""
     text = F.lower(F.coalesce(docs["text"], F.lit("")))
@@ -110,10 +95,10 @@ def _matches(pairs: DataFrame, lines: DataFrame, hashes: Column, threshold: floa
     """
     short = F.transform("words", lambda word: (word.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("smallint"))
     words = _partners(lines.select("line_id", "place", short.alias("words")), pairs)
-    likely = _similar(pairs, _written(words, f"{folder}-words"), threshold)
-    likely = _written(likely.select("later", "earlier"), f"{folder}-likely")
+    likely = _similar(pairs, written(words, f"{folder}-words"), threshold)
+    likely = written(likely.select("later", "earlier"), f"{folder}-likely")
     found = _similar(likely, _partners(lines, likely).select("line_id", "place", hashes.alias("words")), threshold)
-    return _written(found.groupBy(F.col("later").alias("line_id")).agg(F.min("place").alias("match")), f"{folder}-matches")
+    return written(found.groupBy(F.col("later").alias("line_id")).agg(F.min("place").alias("match")), f"{folder}-matches")
 
 
 def _candidates(keys: DataFrame, alike: Callable[[str, str], tuple[Column, Column]]) -> DataFrame:
@@ -149,7 +134,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1
     # Four bytes for each word; the few pairs that look similar by these are compared in full.
     hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
     short = F.transform(hashes, lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
-    unique = _written(unique.withColumn("words", short), f"{folder}/lines")
+    unique = written(unique.withColumn("words", short), f"{folder}/lines")
 
     frequencies = _frequencies(unique)
 
@@ -166,7 +151,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1
         F.struct(_parities("words", 0).alias("a"), _parities("words", 6).alias("b")).alias("odd"),
         F.array(F.array_min("words"), F.array_max("words")).alias("ends"),
     )
-    summaries = _written(summaries, f"{folder}/summaries")
+    summaries = written(summaries, f"{folder}/summaries")
     place = F.struct("place.doc_id", "place.line_no").alias("place")
 
     def alike(x: str, y: str) -> tuple[Column, Column]:
@@ -184,13 +169,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1
     firsts = ends.groupBy("end").agg(F.min("line").alias("first"))
     same_end = ends.join(firsts, "end").where("first.line_id != line.line_id").where(alike("line", "first")[1])
     same_end = same_end.select(F.col("line.line_id").alias("later"), F.col("first.line_id").alias("earlier")).distinct()
-    early = _matches(_written(same_end, f"{folder}/same-end"), unique, hashes, threshold, f"{folder}/early")
+    early = _matches(written(same_end, f"{folder}/same-end"), unique, hashes, threshold, f"{folder}/early")
 
     keys = summaries.join(early, "line_id", "left").select(
         "line_id", "size", "odd", place, F.coalesce("match", place).alias("before"), F.posexplode("prefix").alias("at", "word")
     )
-    pairs = [_written(_candidates(keys.where(F.pmod("word", F.lit(PASSES)) == n), alike), f"{folder}/pairs-{n}") for n in range(PASSES)]
-    pairs = _written(reduce(DataFrame.union, pairs).distinct(), f"{folder}/pairs")
+    pairs = [written(_candidates(keys.where(F.pmod("word", F.lit(PASSES)) == n), alike), f"{folder}/pairs-{n}") for n in range(PASSES)]
+    pairs = written(reduce(DataFrame.union, pairs).distinct(), f"{folder}/pairs")
     matches = _matches(pairs, unique, hashes, threshold, f"{folder}/late").union(early)
     matches = matches.groupBy("line_id").agg(F.min("match").alias("match"))
 

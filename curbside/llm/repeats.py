@@ -23,7 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.batches import map_texts, stored
+from curbside.llm.batches import map_texts, written
+from curbside.workspace import run_dir
 
 #: Bytes that a repeated passage has at least.
 SPAN = 200
@@ -125,6 +126,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     inside a character).  NULL counts as empty.  Of rows that repeat both
     ``doc_id`` and text, each is a copy of the other.  Other columns are ignored.
     """
+    folder = run_dir(docs.sparkSession, "repeats")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     row = {"row": F.col("row")}
@@ -145,7 +147,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         }
 
     every = map_texts(texts, spots, "row same; spot bigint; key bigint; content bigint", keys=row)
-    shared = stored(every.join(every.groupBy("key").count().where("count > 1").select("key"), "key"))
+    shared = written(every.join(every.groupBy("key").count().where("count > 1").select("key"), "key"), f"{folder}/shared")
     contents = shared.groupBy("key", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "spot")).alias("one"))
     buckets = contents.groupBy("key").agg(F.count("*").alias("stretches")).where("stretches > 1")
     unclear = contents.join(buckets, "key").select("one.row", F.struct("one.spot", "key", "content", "stretches").alias("want"))
@@ -168,7 +170,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     cut = map_texts(
         texts.join(wanted, "row"), pieces, "key bigint; content bigint; at int; piece binary", keys={"wanted": F.col("wanted")}
     )
-    cut = stored(cut)
+    cut = written(cut, f"{folder}/pieces")
     sorted_buckets = cut.where("at < 0").repartition("key").sortWithinPartitions("key", "content")
     marks = sorted_buckets.select("key", "content", "piece").mapInArrow(_sort_buckets, "key long, content long, again binary")
     single = cut.where("at >= 0").distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -66,3 +67,18 @@ def test_repeated_rows_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, text[:100])], "doc_id long, text string")
     assert sorted(r.n_removed for r in repeats.remove_repeats(docs).collect()) == [0, 300, 300]
     assert repeats.remove_repeats(docs.where("false")).count() == 0
+
+
+def test_no_shuffle_files_stay_behind_stored_steps(spark):
+    def files():
+        every = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = {every.apply(i).getName() for i in range(every.size())}
+        return {n for n in names if n.startswith("shuffle_")}
+
+    docs = spark.createDataFrame(list(enumerate(_texts())), "doc_id long, text string")
+    before = files()
+    repeats.remove_repeats(docs)
+    until = time.monotonic() + 10
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not files() - before
