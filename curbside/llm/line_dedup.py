@@ -1,21 +1,20 @@
 """Remove lines that came before in the corpus, word for word or nearly so.
 
 An exact set-similarity join: the distinct words of a line are ordered from
-rare to common.  Two lines that share enough words must share one among their
-first few, so only these are joined.  Where the shared word stands, how long
-both lines are, and two 64-bit summaries of their words rule out most pairs; the
-rest is settled by the exact Jaccard similarity.  A line that is known to match
-an early line is only compared with lines before that one, so the variants of
-a frequent line are not compared with each other.
+rare to common.  Two lines that share enough words must share two neighbours
+among their first ones, as each word that only one of them has can part only
+one such pair.  Lines that share a pair are first compared with the earliest of
+them.  A line that is similar to it is then only compared with lines before
+that one, so the variants of a frequent line are not compared with each other.
+Sizes and 64-bit summaries of the words rule out most candidates; the rest
+is settled by the exact Jaccard similarity.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.batches import written
@@ -23,8 +22,6 @@ from curbside.workspace import run_dir
 
 #: Groups of words whose frequency is counted together; any order of words gives the same result.
 _GROUPS = 1 << 16
-#: Lines are joined by a part of their words at a time, which needs as much less disk.
-PASSES = 3
 
 
 def _plain_text(docs: DataFrame) -> Column:
@@ -48,68 +45,88 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
     return lines.select(F.struct("doc_id", "line_no").alias("place"), F.xxhash64("line").alias("line_id"), "line")
 
 
+def _hashes(line: str | Column) -> Column:
+    return F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
+
+
 def _group(word: Column) -> Column:
+    """The last two bytes of a hash."""
     return word.bitwiseAND(F.lit(_GROUPS - 1))
 
 
 def _frequencies(lines: DataFrame) -> Column:
-    """An array with the rounded logarithm of the number of lines with a word of each group, copies included."""
-    words = lines.select("copies", F.explode("words").alias("word")).groupBy(_group(F.col("word")).alias("group"))
-    counts = {r["group"]: r["lines"] for r in words.agg(F.sum("copies").alias("lines")).collect()}
+    """An array with the rounded logarithm of the number of lines with a word of each group."""
+    words = lines.select(F.explode("short").alias("word")).groupBy("word").count()
+    counts = {r["word"] + _GROUPS // 2: r["count"] for r in words.collect()}
     levels = ",".join(str(round(2 * math.log2(counts.get(g, 0) + 1))) for g in range(_GROUPS))
     return F.split(F.lit(levels), ",").cast("array<tinyint>")
 
 
-def _parities(words: str, skip: int) -> Column:
-    """64 bits, each telling whether an odd number of the words belong to it by their hash without ``skip`` bits.
+def _keys(lines: DataFrame, threshold: float) -> DataFrame:
+    """Lines by hashes of neighbouring words, of which any two similar lines share one: ``key``, ``id``.
 
-    Two sets differ in at least as many words as these bits differ.
+    Of n words, at most 2n(1 - threshold) pairs of neighbours come before the first shared one.  Very short
+    lines, and all at a low threshold, may share no pair; these also have the single words of the usual prefix.
     """
-    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(word, skip).bitwiseAND(F.lit(63)))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+    frequencies = _frequencies(lines)
+
+    def rank(word: Column) -> Column:
+        level = F.get(frequencies, _group(word)).cast("long")
+        return F.shiftleft(level, 56).bitwiseOR(word.bitwiseAND(F.lit((1 << 56) - 1)))
 
+    ranked = lines.select("id", F.sort_array(F.transform(_hashes("line"), rank)).alias("words"))
+    size = F.size("words")
+    length = F.least(F.floor(size * (2 - 2 * threshold) + 1e-9) + 1, size - 1).cast("int")
+    pairs = F.zip_with(F.slice("words", F.lit(1), length), F.slice("words", F.lit(2), length), lambda a, b: F.xxhash64(a, b))
+    few = F.when(size * (2 * threshold - 1) < 2, size - F.ceil(size * threshold - 1e-9) + 1).otherwise(0).cast("int")
+    singles = F.transform(F.slice("words", F.lit(1), few), lambda word: F.xxhash64(word))
+    return ranked.select("id", F.explode(F.concat(singles, pairs)).alias("key"))
 
-def _partners(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The lines that are in a pair."""
-    # Spark would move a semi join ahead of what shortens the lines.
-    return lines.join(pairs.select(F.explode(F.array("later", "earlier")).alias("line_id")).distinct(), "line_id")
 
+def _parities(words: str) -> Column:
+    """64 bits, each telling whether an odd number of the words belong to it by their hash.
 
-def _similar(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (``later``, ``earlier``) whose words are similar, with the earlier line's ``place``.
+    Two sets differ in at least as many words as these bits differ.
+    """
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, words: Column, threshold: float, folder: str) -> DataFrame:
+    """Those of ``pairs`` (``later``, ``earlier``) whose ``words`` are similar.
 
     Different words may stand as one in ``words``, which never hides a similar pair.
     """
-    later = words.select(F.col("line_id").alias("later"), F.col("words").alias("own"))
-    earlier = words.select(F.col("line_id").alias("earlier"), "place", F.col("words").alias("other"))
+    # Once stored, a short list is known to be short, and lines need no shuffle to be looked up in it.
+    paired = written(pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct(), f"{folder}-lines")
+    words = lines.join(paired, "id").select("id", words.alias("words"))
+    later = words.select(F.col("id").alias("later"), F.col("words").alias("own"))
+    earlier = words.select(F.col("id").alias("earlier"), F.col("words").alias("other"))
     merged = F.size("own") - F.size(F.array_distinct("own"))
     common = F.size(F.array_intersect("own", "other")) + merged
     similar = common * (1 + threshold) >= (F.size("own") + F.size("other")) * threshold - 1e-9
-    return pairs.join(later, "later").join(earlier, "earlier").where(similar).select("later", "earlier", "place")
+    return pairs.join(later, "later").join(earlier, "earlier").where(similar).select("later", "earlier")
 
 
-def _matches(pairs: DataFrame, lines: DataFrame, hashes: Column, threshold: float, folder: str) -> DataFrame:
-    """The earliest line of ``pairs`` that is similar to each later one: ``line_id``, ``match``.
+def _near(x: str, y: str, threshold: float) -> Column:
+    """Whether the sizes and summaries of two lines allow that they are similar."""
+    sizes = F.least(f"{x}.size", f"{y}.size") >= F.greatest(f"{x}.size", f"{y}.size") * threshold - 1e-9
+    differing = (F.col(f"{x}.size") + F.col(f"{y}.size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    return sizes & (F.bit_count(F.col(f"{x}.odd").bitwiseXOR(F.col(f"{y}.odd"))) <= differing)
 
-    Words of two bytes settle nearly all pairs, and only the rest is compared in full.
-    """
-    short = F.transform("words", lambda word: (word.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("smallint"))
-    words = _partners(lines.select("line_id", "place", short.alias("words")), pairs)
-    likely = _similar(pairs, written(words, f"{folder}-words"), threshold)
-    likely = written(likely.select("later", "earlier"), f"{folder}-likely")
-    found = _similar(likely, _partners(lines, likely).select("line_id", "place", hashes.alias("words")), threshold)
-    return written(found.groupBy(F.col("later").alias("line_id")).agg(F.min("place").alias("match")), f"{folder}-matches")
 
+def _matches(pairs: DataFrame, lines: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """The earliest line of ``pairs`` (``later``, ``earlier``) that is similar to each later one: ``id``, ``match``.
 
-def _candidates(keys: DataFrame, alike: Callable[[str, str], tuple[Column, Column]]) -> DataFrame:
-    """Pairs (``later``, ``earlier``) of lines that share one of ``keys`` and may be similar."""
-    x, y = keys.alias("x"), keys.alias("y")
-    needed, near = alike("x", "y")
-    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    possible = (F.col("x.word") == F.col("y.word")) & near & (left + F.least("x.at", "y.at") >= needed)
-    # The last condition follows from the others; with it both sides have the same columns and share one shuffle.
-    pairs = x.join(y, possible & (F.col("x.place") < F.col("y.before")) & (F.col("x.before") <= F.col("y.place")))
-    return pairs.select(F.col("y.line_id").alias("later"), F.col("x.line_id").alias("earlier")).distinct()
+    Summaries and then words of two bytes settle nearly all pairs, and only the rest is compared in full.
+    """
+    later = lines.select(F.col("id").alias("later"), F.struct("size", "odd").alias("y"))
+    earlier = lines.select(F.col("id").alias("earlier"), F.struct("size", "odd").alias("x"))
+    near = pairs.join(later, "later").join(earlier, "earlier").where(_near("x", "y", threshold)).select("later", "earlier")
+    near = written(near, f"{folder}-near")
+    likely = written(_similar(near, lines.select("id", "short"), F.col("short"), threshold, f"{folder}-near"), f"{folder}-likely")
+    found = _similar(likely, lines.select("id", "line"), _hashes("line"), threshold, f"{folder}-likely")
+    return written(found.groupBy(F.col("later").alias("id")).agg(F.min("earlier").alias("match")), f"{folder}-matches")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1) -> DataFrame:
@@ -128,58 +145,35 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1
     """
     folder = run_dir(docs.sparkSession, "line-dedup")
     lines = _lines(docs, least_words)
-    unique = lines.groupBy("line_id").agg(
-        F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("line").alias("line")
-    )
-    # Four bytes for each word; the few pairs that look similar by these are compared in full.
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    short = F.transform(hashes, lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
-    unique = written(unique.withColumn("words", short), f"{folder}/lines")
-
-    frequencies = _frequencies(unique)
-
-    def rank(word: Column) -> Column:
-        level = F.get(frequencies, _group(word))
-        return F.shiftleft(level.cast("long"), 32).bitwiseOR(word.cast("long"))
-
-    size = F.size("words")
-    prefix = F.slice(
-        F.sort_array(F.transform("words", rank)), F.lit(1), (size - F.ceil(size * F.lit(threshold) - 1e-9) + 1).cast("int")
-    )
-    summaries = unique.select(
-        "line_id", "place", size.alias("size"), prefix.alias("prefix"),
-        F.struct(_parities("words", 0).alias("a"), _parities("words", 6).alias("b")).alias("odd"),
-        F.array(F.array_min("words"), F.array_max("words")).alias("ends"),
-    )
-    summaries = written(summaries, f"{folder}/summaries")
-    place = F.struct("place.doc_id", "place.line_no").alias("place")
-
-    def alike(x: str, y: str) -> tuple[Column, Column]:
-        """The words that two similar lines must share, and whether their sizes and summaries allow that."""
-        sizes = F.col(f"{x}.size") + F.col(f"{y}.size")
-        needed = sizes * (threshold / (1 + threshold)) - 1e-9
-        near = F.least(f"{x}.size", f"{y}.size") >= F.greatest(f"{x}.size", f"{y}.size") * threshold - 1e-9
-        for half in "a", "b":
-            near &= F.bit_count(F.col(f"{x}.odd.{half}").bitwiseXOR(F.col(f"{y}.odd.{half}"))) <= sizes - 2 * needed
-        return needed, near
-
-    # Many variants of one line mostly share their lowest or highest hash with an early one.
-    # Each is compared with the first such line; later on only lines before that match matter.
-    ends = summaries.select(F.explode("ends").alias("end"), F.struct(place, "line_id", "size", "odd").alias("line"))
-    firsts = ends.groupBy("end").agg(F.min("line").alias("first"))
-    same_end = ends.join(firsts, "end").where("first.line_id != line.line_id").where(alike("line", "first")[1])
-    same_end = same_end.select(F.col("line.line_id").alias("later"), F.col("first.line_id").alias("earlier")).distinct()
-    early = _matches(written(same_end, f"{folder}/same-end"), unique, hashes, threshold, f"{folder}/early")
-
-    keys = summaries.join(early, "line_id", "left").select(
-        "line_id", "size", "odd", place, F.coalesce("match", place).alias("before"), F.posexplode("prefix").alias("at", "word")
-    )
-    pairs = [written(_candidates(keys.where(F.pmod("word", F.lit(PASSES)) == n), alike), f"{folder}/pairs-{n}") for n in range(PASSES)]
-    pairs = written(reduce(DataFrame.union, pairs).distinct(), f"{folder}/pairs")
-    matches = _matches(pairs, unique, hashes, threshold, f"{folder}/late").union(early)
-    matches = matches.groupBy("line_id").agg(F.min("match").alias("match"))
-
-    known = unique.select("line_id", "place", "copies").join(matches, "line_id", "left")
-    known = known.where("copies > 1 or match is not null").select("line_id", F.least("place", "match").alias("match"))
-    found = lines.select("line_id", "place").join(known, "line_id").where("match < place")
+    places = written(lines.select("line_id", "place"), f"{folder}/places")
+    firsts = places.groupBy("line_id").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+    # Numbers in the order of the lines stand for them from here on.
+    firsts = written(firsts, f"{folder}/firsts").orderBy("place").withColumn("id", F.monotonically_increasing_id())
+    firsts = written(firsts, f"{folder}/numbers")
+
+    unique = lines.groupBy("line_id").agg(F.any_value("line").alias("line")).join(firsts.select("line_id", "id"), "line_id")
+    unique = unique.select("id", "line", _hashes("line").alias("words"))
+    short = F.transform("words", lambda word: (_group(word) - _GROUPS // 2).cast("smallint"))
+    unique = unique.select("id", "line", F.size("words").alias("size"), short.alias("short"), _parities("words").alias("odd"))
+    unique = written(unique, f"{folder}/lines")
+
+    group = Window.partitionBy("key")
+    shared = _keys(unique, threshold).withColumns({"first": F.min("id").over(group), "lines": F.count("*").over(group)})
+    shared = written(shared.where("id > first"), f"{folder}/shared")
+    pairs = shared.select(F.col("id").alias("later"), F.col("first").alias("earlier")).distinct()
+    early = _matches(pairs, unique, threshold, f"{folder}/early")
+
+    # Other lines of a group matter where they come before the match found so far.
+    known = unique.select("id", "size", "odd").join(early, "id", "left").select("id", "size", "odd", F.coalesce("match", "id").alias("before"))
+    others = written(shared.where("lines > 2").join(known, "id"), f"{folder}/others")
+    x, y = others.alias("x"), others.where("before > first").alias("y")
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.before")) & _near("x", "y", threshold))
+    pairs = pairs.select(F.col("y.id").alias("later"), F.col("x.id").alias("earlier")).distinct()
+    late = _matches(pairs, unique, threshold, f"{folder}/late")
+
+    matches = early.union(late).groupBy("id").agg(F.min("match").alias("match"))
+    matches = matches.join(firsts.select(F.col("id").alias("match"), F.col("place").alias("similar")), "match")
+    known = firsts.join(matches, "id", "left").where("copies > 1 or similar is not null")
+    known = known.select("line_id", F.least("place", "similar").alias("match"))
+    found = places.join(known, "line_id").where("match < place")
     return found.select("place.*", F.col("match.doc_id").alias("match_doc_id"), F.col("match.line_no").alias("match_line_no"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from curbside.llm import line_dedup
 from curbside.llm.line_dedup import repeated_lines
 
 
@@ -32,3 +35,24 @@ def test_equals_comparison_of_all_lines(spark):
     assert got == want and len(want) > 20
     assert sum(len(own) < 5 for place, own in placed if place in want) > 10
     assert repeated_lines(docs.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("threshold", [0.45, 0.65])
+def test_other_thresholds(spark, threshold):
+    rng = random.Random(7)
+    lines = [" ".join(f"w{rng.randrange(12)}" for _ in range(rng.randint(1, 12))) for _ in range(90)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = [set(line.split()) for line in lines]
+    alike = lambda a, b: len(a & b) >= threshold * len(a | b) - 1e-9
+    want = {i: next(j for j in range(i) if alike(own, sets[j])) for i, own in enumerate(sets) if any(alike(own, s) for s in sets[:i])}
+    assert {r.doc_id: r.match_doc_id for r in repeated_lines(docs, threshold).collect()} == want
+
+
+def test_lines_with_one_rare_word_in_common_are_not_compared(spark, monkeypatch):
+    lines = [" ".join(["rare", *(f"w{i}x{n}" for n in range(9))]) for i in range(40)]
+    compared = []
+    matches = line_dedup._matches
+    monkeypatch.setattr(line_dedup, "_matches", lambda pairs, *rest: compared.append(pairs.count()) or matches(pairs, *rest))
+    docs = spark.createDataFrame([(0, "\n".join([*lines, lines[0] + " more"]))], "doc_id long, text string")
+    assert [(r.line_no, r.match_line_no) for r in repeated_lines(docs).collect()] == [(40, 0)]
+    assert sum(compared) < 5
