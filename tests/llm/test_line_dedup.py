@@ -56,3 +56,34 @@ def test_lines_with_one_rare_word_in_common_are_not_compared(spark, monkeypatch)
     docs = spark.createDataFrame([(0, "\n".join([*lines, lines[0] + " more"]))], "doc_id long, text string")
     assert [(r.line_no, r.match_line_no) for r in repeated_lines(docs).collect()] == [(40, 0)]
     assert sum(compared) < 5
+
+
+def test_runs_of_common_words_are_longer_and_lose_no_similar_line(spark):
+    rng = random.Random(8)
+    names = [f"w{n}" for n in range(40)]
+    lines = [" ".join(rng.sample(names, rng.randint(8, 20))) for _ in range(300)]
+    lines += [" ".join(w for w in line.split() if rng.random() > 0.1) + " new" for line in lines[:60]]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = [set(line.split()) for line in lines]
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b) - 1e-9
+    want = {i: next(j for j in range(i) if alike(own, sets[j])) for i, own in enumerate(sets) if any(alike(own, s) for s in sets[:i])}
+    assert {r.doc_id: r.match_doc_id for r in repeated_lines(docs).collect()} == want and len(want) > 20
+
+
+def test_lines_of_a_large_group_that_are_not_similar_are_not_compared_in_full(spark, monkeypatch):
+    rng = random.Random(9)
+    names = [f"w{n}" for n in range(70)]
+    lines = []
+    for i in range(120):
+        # Variants of one line, each with 5 words of its own: any two differ in up to 20 words, where 15 may differ.
+        own = set(rng.sample(range(70), 5))
+        lines.append(" ".join(f"x{i}y{n}" if n in own else name for n, name in enumerate(names)))
+    compared = []
+    matches = line_dedup._matches
+    monkeypatch.setattr(line_dedup, "_matches", lambda pairs, *rest: compared.append(pairs.count()) or matches(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = [set(line.split()) for line in lines]
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b) - 1e-9
+    want = {i: next(j for j in range(i) if alike(own, sets[j])) for i, own in enumerate(sets) if any(alike(own, s) for s in sets[:i])}
+    assert {r.doc_id: r.match_doc_id for r in repeated_lines(docs).collect()} == want
+    assert compared[1] < 120 * 119 / 2 / 5
